@@ -35,6 +35,11 @@ def add_new_members(dim: DataFrame | None, candidates: DataFrame, natural_key: l
     if dim is None:
         return assign_surrogate_keys(candidates.distinct(), natural_key, key_col, 0, buckets)
     current_max = dim.agg(F.max(key_col)).first()[0] or 0
-    unseen = candidates.distinct().join(dim.select(*natural_key), natural_key, "left_anti")
+    cond = None
+    for c in natural_key:  # NULL-safe, so a NULL natural key is one member, not a new one per load
+        e = F.col(f"c.{c}").eqNullSafe(F.col(f"d.{c}"))
+        cond = e if cond is None else cond & e
+    unseen = (candidates.distinct().alias("c")
+              .join(dim.select(*natural_key).alias("d"), cond, "left_anti"))
     added = assign_surrogate_keys(unseen, natural_key, key_col, current_max, buckets)
     return dim.unionByName(added.select(*dim.columns))
