@@ -221,3 +221,28 @@ def customer_change_stream(spark: SparkSession, base: str, start_version: int =
     run_available(stream, f"{history_dir}/ckpt", fmt="parquet", path=f"{history_dir}/consumed")
     consumed = spark.read.schema(schema).parquet(f"{history_dir}/consumed")
     return consumed.withColumn("_commit_version", F.col("_commit_version").cast("long")).select(*h.columns)
+
+
+# Operation codes of a database transaction log: delete, insert, before and after image of an update.
+DB_LOG_OPERATIONS = {1: "DELETE", 2: "NEW", 3: None, 4: "UPDATE"}
+
+
+def changes_from_db_log(log: DataFrame, lsn_times: DataFrame, lsn: str = "start_lsn",
+                        op: str = "operation_code", commit_time: str = "tran_end_time") -> DataFrame:
+    """A change feed from a transaction log: commit times joined through the log sequence number.
+
+    Before-images of updates carry no new state and are dropped; the commit time (then the
+    sequence number) orders the changes.
+    """
+    codes = F.create_map(*[x for k, v in DB_LOG_OPERATIONS.items() if v for x in (F.lit(k), F.lit(v))])
+    joined = log.join(lsn_times.select(lsn, commit_time), lsn)
+    return (joined.withColumn("operation", codes[F.col(op)])
+            .filter(F.col("operation").isNotNull())
+            .withColumn("timestamp", F.unix_seconds(F.col(commit_time))))
+
+
+def apply_db_log(log: DataFrame, lsn_times: DataFrame) -> DataFrame:
+    """Current customer table after applying a transaction log's changes in commit order."""
+    feed = changes_from_db_log(log, lsn_times)
+    cur = cdc.scd1(feed, KEYS, ["timestamp", "start_lsn"], F.col("operation") == "DELETE")
+    return cur.select(*KEYS, *VALUE_COLS)
