@@ -412,3 +412,162 @@ def profile_as_of_workout(spark: SparkSession, base: str) -> DataFrame:
 def tracker_bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Batch view of the bronze table: envelope plus UTC date and ISO week part."""
     return bronze_rows(_log(spark, base), read_table(spark, base, "calendar_parts"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Independent statements of what the jobs above return, over the tables as views.
+
+_BPM_ROWS = """
+  SELECT TRY_CAST(json_extract(decode(value), '$.device_id') AS BIGINT) AS device_id,
+         TRY_STRPTIME(json_extract_string(decode(value), '$.time'), '%Y-%m-%d %H:%M:%S') AS time,
+         TRY_CAST(json_extract(decode(value), '$.heartrate') AS DOUBLE) AS heartrate,
+         "partition", "offset", make_timestamp(timestamp * 1000) AS arrival_ts
+  FROM tracker_log WHERE topic = 'bpm'"""
+
+_WORKOUT_ROWS = """
+  SELECT TRY_CAST(json_extract(decode(value), '$.user_id') AS BIGINT) AS user_id,
+         TRY_CAST(json_extract(decode(value), '$.workout_id') AS BIGINT) AS workout_id,
+         TRY_CAST(json_extract(decode(value), '$.session_id') AS BIGINT) AS session_id,
+         json_extract_string(decode(value), '$.action') AS action,
+         make_timestamp(CAST(floor(TRY_CAST(json_extract_string(decode(value), '$.timestamp') AS DECIMAL(38,12))
+                                   * 1000000) AS BIGINT)) AS time,
+         "partition", "offset"
+  FROM tracker_log WHERE topic = 'workout'"""
+
+_USER_ROWS = """
+  SELECT TRY_CAST(json_extract(v, '$.user_id') AS BIGINT) AS user_id,
+         json_extract_string(v, '$.update_type') AS update_type,
+         make_timestamp(CAST(floor(TRY_CAST(json_extract_string(v, '$.timestamp') AS DECIMAL(38,12))
+                                   * 1000000) AS BIGINT)) AS time,
+         CASE WHEN regexp_full_match(json_extract_string(v, '$.dob'), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+              THEN CAST(TRY_STRPTIME(json_extract_string(v, '$.dob'), '%m/%d/%Y') AS DATE) END AS dob,
+         json_extract_string(v, '$.sex') AS sex, json_extract_string(v, '$.gender') AS gender,
+         json_extract_string(v, '$.first_name') AS first_name, json_extract_string(v, '$.last_name') AS last_name,
+         json_extract_string(v, '$.address.street_address') AS street_address,
+         json_extract_string(v, '$.address.city') AS city, json_extract_string(v, '$.address.state') AS state,
+         TRY_CAST(json_extract(v, '$.address.zip') AS INTEGER) AS zip, "offset"
+  FROM (SELECT decode(value) AS v, "offset" FROM tracker_log WHERE topic = 'user_info')"""
+
+BPM_TOPIC_PARSE_SQL = _BPM_ROWS
+
+WORKOUT_TOPIC_PARSE_SQL = _WORKOUT_ROWS
+
+USER_INFO_TOPIC_PARSE_SQL = _USER_ROWS
+
+DEVICE_HEARTRATE_AVERAGE_SQL = f"""
+  SELECT device_id, avg(heartrate) AS avg_heartrate, count(*) AS readings
+  FROM ({_BPM_ROWS}) WHERE device_id IS NOT NULL AND heartrate IS NOT NULL GROUP BY device_id"""
+
+BPM_QUARANTINE_SQL = f"""
+  SELECT device_id, time, heartrate, "partition", "offset" FROM ({_BPM_ROWS})
+  WHERE NOT coalesce(heartrate IS NOT NULL AND device_id IS NOT NULL AND device_id > 110000, false)"""
+
+BPM_SILVER_KEYS_SQL = f"""
+  SELECT DISTINCT device_id, time FROM ({_BPM_ROWS})
+  WHERE heartrate IS NOT NULL AND device_id IS NOT NULL AND device_id > 110000"""
+
+_SESSIONS = f"""
+  WITH f AS (SELECT * FROM ({_WORKOUT_ROWS}) WHERE user_id IS NOT NULL AND session_id IS NOT NULL
+             AND time IS NOT NULL AND action IN ('start', 'stop')),
+  starts AS (SELECT user_id, session_id, min(time) AS st FROM f WHERE action = 'start' GROUP BY ALL),
+  wid AS (SELECT f.user_id, f.session_id, min(f.workout_id) AS wid FROM f JOIN starts
+          ON f.user_id = starts.user_id AND f.session_id = starts.session_id AND f.time = starts.st
+          WHERE f.action = 'start' GROUP BY ALL),
+  stops AS (SELECT user_id, session_id, min(time) AS et FROM f WHERE action = 'stop' GROUP BY ALL)
+  SELECT s.user_id, s.session_id, w.wid AS workout_id, s.st AS start_time, p.et AS end_time,
+         p.et IS NULL AS in_progress
+  FROM starts s JOIN wid w ON s.user_id = w.user_id AND s.session_id = w.session_id
+  LEFT JOIN stops p ON s.user_id = p.user_id AND s.session_id = p.session_id"""
+
+WORKOUT_SESSIONS_SQL = _SESSIONS
+
+_READINGS = f"""
+  SELECT DISTINCT device_id, time, heartrate FROM ({_BPM_ROWS}) WHERE device_id > 110000 AND heartrate > 0"""
+
+WORKOUT_BPM_SQL = f"""
+  WITH r AS ({_READINGS}), o AS (SELECT DISTINCT device_id, user_id FROM device_registry),
+  s AS (SELECT * FROM ({_SESSIONS}) WHERE NOT in_progress)
+  SELECT s.user_id, s.workout_id, s.session_id, r.device_id, r.time, r.heartrate
+  FROM r JOIN o ON r.device_id = o.device_id
+  JOIN s ON s.user_id = o.user_id AND r.time BETWEEN s.start_time AND s.end_time"""
+
+BPM_DAILY_AVG_SQL = f"""
+  WITH r AS ({_READINGS}), o AS (SELECT DISTINCT device_id, user_id FROM device_registry)
+  SELECT o.user_id, CAST(r.time AS DATE) AS date, avg(heartrate) AS avg_heartrate, count(*) AS readings
+  FROM r JOIN o ON r.device_id = o.device_id GROUP BY ALL"""
+
+_EVENTS = f"""
+  SELECT * FROM ({_USER_ROWS}) WHERE user_id IS NOT NULL AND time IS NOT NULL
+  AND update_type IN ('new', 'update', 'delete')"""
+
+_CURRENT = f"""
+  SELECT user_id, dob, sex, gender, first_name, last_name, street_address, city, state, zip, time AS updated
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY time DESC, "offset" DESC) AS rn
+        FROM ({_EVENTS})) WHERE rn = 1 AND update_type <> 'delete'"""
+
+TRACKER_USERS_SCD1_SQL = _CURRENT
+
+TRACKER_USERS_SCD2_SQL = f"""
+  WITH one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, time ORDER BY "offset" DESC) AS rn
+                              FROM ({_EVENTS})) WHERE rn = 1),
+  nxt AS (SELECT *, lead(time) OVER (PARTITION BY user_id ORDER BY time) AS valid_to FROM one)
+  SELECT user_id, time AS valid_from, valid_to, valid_to IS NULL AS is_current, dob, sex, gender, first_name,
+         last_name, street_address, city, state, zip, update_type
+  FROM nxt WHERE update_type <> 'delete'"""
+
+USER_PII_LOOKUP_SQL = """
+  SELECT sha256(CAST(user_id AS VARCHAR) || 'BEANS') AS alt_id, device_id, mac_address, user_id,
+         make_timestamp(CAST(min(registration_timestamp) * 1000000 AS BIGINT)) AS registered
+  FROM device_registry GROUP BY device_id, mac_address, user_id"""
+
+USER_AGE_BINS_SQL = f"""
+  WITH c AS ({_CURRENT}),
+  a AS (SELECT *, year(DATE '2024-09-01') - year(dob)
+                  - CASE WHEN (9 < month(dob)) OR (9 = month(dob) AND 1 < day(dob)) THEN 1 ELSE 0 END AS age FROM c)
+  SELECT user_id, CASE WHEN dob IS NULL THEN 'invalid age' WHEN age < 18 THEN 'under 18'
+                       WHEN age < 25 THEN '18-25' WHEN age < 35 THEN '25-35' WHEN age < 45 THEN '35-45'
+                       WHEN age < 55 THEN '45-55' WHEN age < 65 THEN '55-65' WHEN age < 75 THEN '65-75'
+                       WHEN age < 85 THEN '75-85' WHEN age < 95 THEN '85-95' ELSE '95+' END AS age_band,
+         gender, city, state FROM a"""
+
+ERASURE_REQUESTS_SQL = f"""
+  SELECT sha256(CAST(user_id AS VARCHAR) || 'BEANS') AS alt_id, min(time) AS requested,
+         CAST(CAST(min(time) AS DATE) + INTERVAL 30 DAY AS DATE) AS deadline, 'requested' AS status
+  FROM ({_USER_ROWS}) WHERE update_type = 'delete' AND user_id IS NOT NULL AND time IS NOT NULL
+  GROUP BY user_id"""
+
+USER_INFO_PAYLOAD_DEDUP_SQL = """
+  SELECT key, value, topic, "partition", "offset", timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY value ORDER BY timestamp, "offset", "partition") AS rn
+    FROM tracker_log WHERE topic = 'user_info') WHERE rn = 1"""
+
+WORKOUT_DEVICE_ENRICH_SQL = f"""
+  SELECT w.user_id, w.session_id, w.action, w.time, w."offset", d.device_id, d.mac_address
+  FROM ({_WORKOUT_ROWS}) w JOIN (SELECT DISTINCT device_id, mac_address, user_id FROM device_registry) d
+  ON w.user_id = d.user_id"""
+
+PROFILE_AS_OF_WORKOUT_SQL = f"""
+  WITH s AS ({_SESSIONS}), h AS ({TRACKER_USERS_SCD2_SQL})
+  SELECT s.user_id, s.session_id, s.start_time, h.gender, h.city, h.state, h.dob
+  FROM s LEFT JOIN h ON s.user_id = h.user_id AND h.valid_from <= s.start_time
+   AND (h.valid_to IS NULL OR s.start_time < h.valid_to)"""
+
+TRACKER_BRONZE_INGEST_SQL = """
+  SELECT t.key, t.value, t.topic, t."partition", t."offset", t.timestamp,
+         CAST(make_timestamp(t.timestamp * 1000) AS DATE) AS date, c.week_part
+  FROM tracker_log t LEFT JOIN calendar_parts c ON CAST(make_timestamp(t.timestamp * 1000) AS DATE) = c.date"""
+
+TRACKER_RULE_QUARANTINE_SQL = f"""
+  WITH b AS (SELECT 'bpm' AS topic, "partition", "offset",
+               list_filter(['device_id_not_null', 'device_id_valid_range', 'heartrate_not_null'],
+                 lambda x, i: NOT coalesce([device_id IS NOT NULL, device_id > 110000, heartrate IS NOT NULL][i], false))
+               AS failed_rules FROM ({_BPM_ROWS})),
+  w AS (SELECT 'workout' AS topic, "partition", "offset",
+               list_filter(['action_not_null', 'user_id_not_null', 'workout_id_not_null'],
+                 lambda x, i: NOT [action IS NOT NULL, user_id IS NOT NULL, workout_id IS NOT NULL][i]) AS failed_rules
+        FROM ({_WORKOUT_ROWS})),
+  u AS (SELECT 'user_info' AS topic, CAST(NULL AS BIGINT) AS "partition", "offset",
+               list_filter(['update_type_not_null', 'user_id_not_null'],
+                 lambda x, i: NOT [update_type IS NOT NULL, user_id IS NOT NULL][i]) AS failed_rules
+        FROM ({_USER_ROWS}))
+  SELECT *, len(failed_rules) > 0 AS is_quarantined FROM (SELECT * FROM b UNION ALL SELECT * FROM w UNION ALL SELECT * FROM u)"""
