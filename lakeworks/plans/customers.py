@@ -246,3 +246,129 @@ def apply_db_log(log: DataFrame, lsn_times: DataFrame) -> DataFrame:
     feed = changes_from_db_log(log, lsn_times)
     cur = cdc.scd1(feed, KEYS, ["timestamp", "start_lsn"], F.col("operation") == "DELETE")
     return cur.select(*KEYS, *VALUE_COLS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Stated literally: a snapshot per version, then differences between consecutive snapshots.
+
+_CLEAN = f"""
+  SELECT * FROM customer_cdc WHERE customer_id IS NOT NULL AND operation IS NOT NULL
+  AND (regexp_matches(email, '{EMAIL_PATTERN}') OR operation = 'DELETE')"""
+
+_COLS = "customer_id, name, email, address, city, state, zip_code, timestamp"
+
+
+def _snapshot_sql(version: int) -> str:
+    return f"""
+  SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY timestamp DESC) AS rn
+                        FROM ({_CLEAN}) WHERE timestamp < {HISTORY_EPOCH} + ({version} + 1) * {DAY})
+  WHERE rn = 1 AND operation <> 'DELETE'"""
+
+
+_SNAPS = f"""
+  c AS ({_CLEAN}),
+  vmax AS (SELECT CAST(greatest(0, floor((max(timestamp) - {HISTORY_EPOCH}) / {DAY})) AS BIGINT) AS m FROM c),
+  v AS (SELECT range AS v FROM range(0, (SELECT m FROM vmax) + 1)),
+  e AS (SELECT v.v, c.* FROM v JOIN c ON c.timestamp < {HISTORY_EPOCH} + (v.v + 1) * {DAY}),
+  snap AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY v, customer_id ORDER BY timestamp DESC)
+                                        AS rn FROM e) WHERE rn = 1 AND operation <> 'DELETE'),
+  diff AS (SELECT coalesce(a.v, b.v + 1) AS v, coalesce(a.customer_id, b.customer_id) AS customer_id,
+                  a.customer_id IS NOT NULL AS now, b.customer_id IS NOT NULL AS was,
+                  (a.name IS DISTINCT FROM b.name OR a.email IS DISTINCT FROM b.email
+                   OR a.address IS DISTINCT FROM b.address OR a.city IS DISTINCT FROM b.city
+                   OR a.state IS DISTINCT FROM b.state OR a.zip_code IS DISTINCT FROM b.zip_code
+                   OR a.timestamp IS DISTINCT FROM b.timestamp) AS changed,
+                  a.name AS an, a.email AS ae, a.address AS aa, a.city AS ac, a.state AS ast, a.zip_code AS az,
+                  a.timestamp AS ats, b.name AS bn, b.email AS be, b.address AS ba, b.city AS bc, b.state AS bst,
+                  b.zip_code AS bz, b.timestamp AS bts
+           FROM snap a FULL JOIN snap b ON a.customer_id = b.customer_id AND a.v = b.v + 1),
+  hist AS (SELECT customer_id, CAST(v AS BIGINT) AS _commit_version,
+                  CASE WHEN now AND NOT was THEN 'insert' WHEN was AND NOT now THEN 'delete' ELSE 'update' END
+                    AS _change_type,
+                  make_timestamp(({HISTORY_EPOCH} + (v + 1) * {DAY}) * 1000000) AS _commit_timestamp,
+                  CASE WHEN now THEN an ELSE bn END AS name, CASE WHEN now THEN ae ELSE be END AS email,
+                  CASE WHEN now THEN aa ELSE ba END AS address, CASE WHEN now THEN ac ELSE bc END AS city,
+                  CASE WHEN now THEN ast ELSE bst END AS state, CASE WHEN now THEN az ELSE bz END AS zip_code,
+                  CASE WHEN now THEN ats ELSE bts END AS timestamp
+           FROM diff WHERE v <= (SELECT m FROM vmax) AND (now <> was OR (now AND changed)))"""
+
+CUSTOMER_CDC_CLEAN_SQL = _CLEAN
+
+EXPECT_FAIL_GATE_SQL = """
+  SELECT 'valid_id' AS rule, count(*) FILTER (WHERE customer_id IS NULL) AS failed_rows FROM customer_cdc"""
+
+CUSTOMERS_SCD1_SQL = f"""
+  SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY timestamp DESC) AS rn
+                        FROM ({_CLEAN})) WHERE rn = 1 AND operation <> 'DELETE'"""
+
+CUSTOMERS_SCD2_SQL = f"""
+  WITH c AS (SELECT DISTINCT * FROM ({_CLEAN})),
+  one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, timestamp ORDER BY operation) AS rn
+                         FROM c) WHERE rn = 1),
+  n AS (SELECT *, lead(timestamp) OVER (PARTITION BY customer_id ORDER BY timestamp) AS valid_to FROM one)
+  SELECT customer_id, name, email, address, city, state, zip_code, timestamp AS valid_from, valid_to
+  FROM n WHERE operation <> 'DELETE'"""
+
+CUSTOMER_HISTORY_SQL = f"WITH {_SNAPS} SELECT * FROM hist"
+
+SNAPSHOT_AS_OF_SQL = _snapshot_sql(45)
+
+CHANGE_FEED_SQL = f"""
+  WITH a AS ({_snapshot_sql(30)}), b AS ({_snapshot_sql(60)}),
+  j AS (SELECT a.customer_id AS ak, b.customer_id AS bk, a AS ar, b AS br FROM a FULL JOIN b ON a.customer_id = b.customer_id)
+  SELECT bk AS customer_id, 'insert' AS _change_type, CAST(60 AS BIGINT) AS _commit_version, br.name, br.email,
+         br.address, br.city, br.state, br.zip_code, br.timestamp FROM j WHERE ak IS NULL
+  UNION ALL
+  SELECT ak, 'delete', 60, ar.name, ar.email, ar.address, ar.city, ar.state, ar.zip_code, ar.timestamp
+  FROM j WHERE bk IS NULL
+  UNION ALL
+  SELECT ak, 'update_preimage', 60, ar.name, ar.email, ar.address, ar.city, ar.state, ar.zip_code, ar.timestamp
+  FROM j WHERE ak IS NOT NULL AND bk IS NOT NULL AND ar IS DISTINCT FROM br
+  UNION ALL
+  SELECT bk, 'update_postimage', 60, br.name, br.email, br.address, br.city, br.state, br.zip_code, br.timestamp
+  FROM j WHERE ak IS NOT NULL AND bk IS NOT NULL AND ar IS DISTINCT FROM br"""
+
+CHANGE_AUDIT_SQL = f"""
+  WITH {_SNAPS}
+  SELECT a.customer_id, CAST(a.v AS BIGINT) AS _commit_version, b.email AS old_email, a.email AS new_email
+  FROM snap a JOIN snap b ON a.customer_id = b.customer_id AND a.v = b.v + 1
+  WHERE a.email IS DISTINCT FROM b.email"""
+
+HISTORY_SUMMARY_SQL = f"""
+  WITH {_SNAPS}
+  SELECT h._commit_version, count(*) FILTER (WHERE _change_type = 'insert') AS inserted,
+         count(*) FILTER (WHERE _change_type = 'update') AS updated,
+         count(*) FILTER (WHERE _change_type = 'delete') AS deleted,
+         (SELECT count(*) FROM snap s WHERE s.v = h._commit_version) AS rows_after
+  FROM hist h GROUP BY h._commit_version"""
+
+HISTORY_RETENTION_SQL = f"""
+  WITH {_SNAPS}, hz AS (SELECT m - 7 AS h FROM vmax),
+  last_old AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY _commit_version DESC) AS rn
+                              FROM hist WHERE _commit_version <= (SELECT h FROM hz)) WHERE rn = 1)
+  SELECT * EXCLUDE (rn) FROM last_old WHERE _change_type <> 'delete'
+  UNION ALL SELECT * FROM hist WHERE _commit_version > (SELECT h FROM hz)"""
+
+SNAPSHOT_RESTORE_SQL = _snapshot_sql(30)
+
+TABLE_SYNC_SQL = CUSTOMERS_SCD1_SQL
+
+CUSTOMER_CHANGED_ONLY_MERGE_SQL = f"""
+  WITH a AS ({_snapshot_sql(30)}), b AS ({_snapshot_sql(60)})
+  SELECT b.customer_id, CASE WHEN a.customer_id IS NULL THEN 'insert' ELSE 'update' END AS action,
+         b.name, b.email, b.address, b.city, b.state, b.zip_code, b.timestamp
+  FROM b LEFT JOIN a ON a.customer_id = b.customer_id
+  WHERE a.customer_id IS NULL OR (a.name, a.email, a.address, a.city, a.state, a.zip_code, a.timestamp)
+        IS DISTINCT FROM (b.name, b.email, b.address, b.city, b.state, b.zip_code, b.timestamp)"""
+
+CUSTOMER_UPSERT_SQL = f"""
+  WITH a AS ({_snapshot_sql(30)}), b AS ({_snapshot_sql(60)})
+  SELECT * FROM b UNION ALL SELECT * FROM a WHERE customer_id NOT IN (SELECT customer_id FROM b)"""
+
+CUSTOMER_SAFE_EXTRACT_SQL = f"""
+  SELECT customer_id, name,
+         CASE WHEN length(email) <= 2 THEN email ELSE repeat('*', length(email) - 2) || right(email, 2) END
+           AS email_masked, 'REDACTED' AS address, city, state
+  FROM ({CUSTOMERS_SCD1_SQL}) WHERE state IN ('QA')"""
+
+CUSTOMER_CHANGE_STREAM_SQL = f"WITH {_SNAPS} SELECT * FROM hist WHERE _commit_version >= 40"

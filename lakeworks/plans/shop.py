@@ -153,3 +153,69 @@ def revenue_running_totals(spark: SparkSession, base: str, target: str | None =
 
     run_available(running_totals(stream), f"{target}_ckpt", overwrite, output_mode="complete")
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+SHOP_EVENTS_EXTRACT_SQL = """
+  SELECT user_id, device, event_name, make_timestamp(event_timestamp) AS event_ts,
+         make_timestamp(event_previous_timestamp) AS previous_ts, traffic_source,
+         make_timestamp(user_first_touch_timestamp) AS first_touch_ts, geo.city AS city, geo.state AS state,
+         ecommerce.purchase_revenue_in_usd AS revenue, ecommerce.total_item_quantity AS total_item_quantity,
+         ecommerce.unique_items AS unique_items, CAST(coalesce(len(items), 0) AS INTEGER) AS item_count
+  FROM shop_events"""
+
+SHOP_ITEM_LINES_SQL = """
+  SELECT user_id, event_name, make_timestamp(event_timestamp) AS event_ts, CAST(pos - 1 AS INTEGER) AS pos,
+         it.item_id, it.item_name, it.coupon, it.price_in_usd, it.quantity, it.item_revenue_in_usd
+  FROM (SELECT user_id, event_name, event_timestamp, unnest(items) AS it, generate_subscripts(items, 1) AS pos
+        FROM shop_events WHERE len(items) > 0)"""
+
+ITEM_REVENUE_BY_PRODUCT_SQL = """
+  WITH p AS (SELECT DISTINCT * FROM shop_events WHERE event_name = 'finalize'),
+  e AS (SELECT row_number() OVER () AS eid, items FROM p),
+  l AS (SELECT eid, unnest(items) AS it FROM e)
+  SELECT pr.item_id, pr.name, pr.category, sum(it.quantity) AS units, sum(it.item_revenue_in_usd) AS revenue,
+         count(DISTINCT eid) AS purchases
+  FROM l JOIN products pr ON l.it.item_id = pr.item_id GROUP BY pr.item_id, pr.name, pr.category"""
+
+CLICKPATHS_SQL = ("SELECT user_id, "
+                  + ", ".join(f"nullif(count(*) FILTER (WHERE event_name = '{e}'), 0) AS \"{e}\"" for e in CLICKPATH_EVENTS)
+                  + """, count(*) FILTER (WHERE event_name = 'finalize') AS purchases,
+  sum(ecommerce.purchase_revenue_in_usd) FILTER (WHERE event_name = 'finalize') AS revenue
+  FROM shop_events GROUP BY user_id HAVING count(*) FILTER (WHERE event_name = 'finalize') > 0""")
+
+CART_HISTORY_SQL = """
+  WITH n AS (SELECT user_id, list_sort(list_distinct(list(event_name))) AS eh FROM shop_events GROUP BY user_id),
+  i AS (SELECT user_id, list_sort(list_distinct(list(iid))) AS ch
+        FROM (SELECT user_id, unnest(items).item_id AS iid FROM shop_events) WHERE iid IS NOT NULL GROUP BY user_id)
+  SELECT n.user_id, n.eh AS event_history, coalesce(i.ch, CAST([] AS VARCHAR[])) AS cart_history
+  FROM n LEFT JOIN i ON n.user_id = i.user_id"""
+
+PURCHASE_ITEM_FILTERS_SQL = """
+  SELECT user_id, make_timestamp(event_timestamp) AS event_ts,
+         list_transform(list_filter(items, lambda x: x.coupon IS NOT NULL), lambda x: x.item_id) AS coupon_items,
+         list_transform(items, lambda x: upper(x.item_name)) AS item_names_upper,
+         coalesce(list_bool_or(list_transform(items, lambda x: x.quantity >= 3)), false) AS has_bulk
+  FROM shop_events WHERE event_name = 'finalize'"""
+
+SHOPPER_FIRST_TOUCH_SQL = """
+  SELECT user_id, make_timestamp(max(user_first_touch_timestamp)) AS first_touch,
+         CAST(make_timestamp(max(user_first_touch_timestamp)) AS DATE) AS first_touch_date
+  FROM shop_events GROUP BY user_id"""
+
+SHOP_NULL_COUNTS_SQL = """
+  SELECT count(*) AS rows, count(*) FILTER (WHERE user_first_touch_timestamp IS NULL) AS null_first_touch,
+         count(*) FILTER (WHERE event_previous_timestamp IS NULL) AS null_previous,
+         count(*) FILTER (WHERE geo.city IS NULL) AS null_city, count(DISTINCT user_id) AS users,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_events)) AS distinct_events,
+         count(DISTINCT {'u': user_id, 't': event_timestamp}) AS user_times
+  FROM shop_events"""
+
+REVENUE_RUNNING_TOTALS_SQL = """
+  SELECT traffic_source, count(*) FILTER (WHERE event_name = 'finalize') AS purchases,
+         sum(ecommerce.purchase_revenue_in_usd) FILTER (WHERE event_name = 'finalize') AS revenue
+  FROM shop_events GROUP BY traffic_source HAVING count(*) FILTER (WHERE event_name = 'finalize') > 0"""
+
+ACTIVE_USERS_EXACT_SQL = """
+  SELECT traffic_source, count(DISTINCT user_id) AS active_users FROM shop_events GROUP BY traffic_source"""
