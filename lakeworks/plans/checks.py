@@ -167,3 +167,82 @@ def lineage_audit_report(spark: SparkSession, base: str, log_path: str | None =
     return runs.select("run_id", "run_time", F.explode("inputs").alias("input_dataset"),
                        F.col("dataset").alias("output_dataset"), "user",
                        F.lit("update").alias("action"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CHECK_UNIQUE_KEYS_SQL = """
+  SELECT 'order_id' AS check_name, CAST(order_id AS VARCHAR) AS key_value, count(*) AS occurrences
+  FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'mac_address', lower(mac_address), count(DISTINCT device_id) FROM device_registry
+  GROUP BY lower(mac_address) HAVING count(DISTINCT device_id) > 1"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+  SELECT order_status, count(*) AS occurrences FROM order_status
+  WHERE order_status IS NOT NULL AND order_status NOT IN ('placed', 'preparing', 'on the way', 'delivered', 'canceled')
+  GROUP BY order_status"""
+
+CHECK_RELATIONSHIPS_SQL = """
+  SELECT order_id, count(*) AS orphan_rows FROM order_status
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+  GROUP BY order_id"""
+
+CHECK_TEMPORAL_ORDER_SQL = """
+  WITH c AS (SELECT customer_id, min(timestamp) AS created FROM customer_cdc WHERE operation = 'NEW' GROUP BY ALL),
+  o AS (SELECT DISTINCT * FROM shop_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL)
+  SELECT c.customer_id, c.created, count(*) AS early_orders FROM o JOIN c ON o.customer_id = c.customer_id
+  WHERE o.order_timestamp < c.created GROUP BY ALL"""
+
+CHECK_ROW_COUNTS_SQL = """
+  WITH a AS (SELECT count(DISTINCT order_id) AS a FROM shop_orders),
+  b AS (SELECT count(DISTINCT order_id) AS b FROM order_status)
+  SELECT a, b, abs(a - b) AS abs_diff, CAST(abs(a - b) AS DOUBLE) / nullif(a, 0) AS rel_diff FROM a, b"""
+
+CHECK_AGGREGATE_BOUNDS_SQL = """
+  WITH s AS (SELECT max(trip_distance) AS m, count(DISTINCT VendorID) AS v,
+                    count(*) FILTER (WHERE passenger_count IS NULL) / count(*) AS n FROM taxi_trips)
+  SELECT 'max_trip_distance' AS check_name, CAST(m AS DOUBLE) AS value, m <= 200 AS passed FROM s
+  UNION ALL SELECT 'distinct_vendors', CAST(v AS DOUBLE), v = 2 FROM s
+  UNION ALL SELECT 'null_passenger_share', n, n <= 0.05 FROM s"""
+
+TABLE_CONSTRAINTS_SQL = """
+  SELECT 'dropoff_after_pickup' AS constraint_name,
+         count(*) FILTER (WHERE NOT coalesce(tpep_dropoff_datetime >= tpep_pickup_datetime, true)) AS violations
+  FROM taxi_trips
+  UNION ALL SELECT 'vendor_not_null', count(*) FILTER (WHERE VendorID IS NULL) FROM taxi_trips
+  UNION ALL SELECT 'passengers_positive', count(*) FILTER (WHERE NOT coalesce(passenger_count > 0, true)) FROM taxi_trips"""
+
+TABLE_COLUMN_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values, CAST(min({c}) AS DOUBLE) AS min_value, "
+    f"CAST(max({c}) AS DOUBLE) AS max_value FROM taxi_trips" for c in TRIP_NUMERIC_COLS)
+
+QUALITY_REPORT_SQL = """
+  WITH b AS (SELECT TRY_CAST(json_extract(decode(value), '$.device_id') AS BIGINT) AS device_id,
+                    TRY_CAST(json_extract(decode(value), '$.heartrate') AS DOUBLE) AS heartrate
+             FROM tracker_log WHERE topic = 'bpm')
+  SELECT 'bpm_silver' AS dataset, 'heartrate_not_null' AS rule, count(*) FILTER (WHERE heartrate IS NOT NULL),
+         count(*) FILTER (WHERE heartrate IS NULL) FROM b
+  UNION ALL SELECT 'bpm_silver', 'device_id_not_null', count(*) FILTER (WHERE device_id IS NOT NULL),
+         count(*) FILTER (WHERE device_id IS NULL) FROM b
+  UNION ALL SELECT 'bpm_silver', 'device_id_valid_range', count(*) FILTER (WHERE device_id > 110000),
+         count(*) FILTER (WHERE NOT coalesce(device_id > 110000, false)) FROM b
+  UNION ALL SELECT 'customer_cdc_clean', 'valid_id', count(*) FILTER (WHERE customer_id IS NOT NULL),
+         count(*) FILTER (WHERE customer_id IS NULL) FROM customer_cdc
+  UNION ALL SELECT 'customer_cdc_clean', 'valid_operation', count(*) FILTER (WHERE operation IS NOT NULL),
+         count(*) FILTER (WHERE operation IS NULL) FROM customer_cdc
+  UNION ALL SELECT 'customer_cdc_clean', 'valid_name', count(*) FILTER (WHERE coalesce(name IS NOT NULL OR operation = 'DELETE', false)),
+         count(*) FILTER (WHERE NOT coalesce(name IS NOT NULL OR operation = 'DELETE', false)) FROM customer_cdc
+  UNION ALL SELECT 'customer_cdc_clean', 'valid_address',
+         count(*) FILTER (WHERE coalesce((address IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND zip_code IS NOT NULL) OR operation = 'DELETE', false)),
+         count(*) FILTER (WHERE NOT coalesce((address IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND zip_code IS NOT NULL) OR operation = 'DELETE', false))
+         FROM customer_cdc
+  UNION ALL SELECT 'customer_cdc_clean', 'valid_email',
+         count(*) FILTER (WHERE coalesce(regexp_matches(email, '^([a-zA-Z0-9_\\-\\.]+)@([a-zA-Z0-9_\\-\\.]+)\\.([a-zA-Z]{2,5})$') OR operation = 'DELETE', false)),
+         count(*) FILTER (WHERE NOT coalesce(regexp_matches(email, '^([a-zA-Z0-9_\\-\\.]+)@([a-zA-Z0-9_\\-\\.]+)\\.([a-zA-Z]{2,5})$') OR operation = 'DELETE', false))
+         FROM customer_cdc
+  UNION ALL SELECT 'taxi_trips_silver', 'valid_total_amount', count(*) FILTER (WHERE total_amount > 0),
+         count(*) FILTER (WHERE NOT coalesce(total_amount > 0, false)) FROM taxi_trips
+  UNION ALL SELECT 'taxi_trips_silver', 'valid_trip_distance', count(*) FILTER (WHERE trip_distance > 0),
+         count(*) FILTER (WHERE NOT coalesce(trip_distance > 0, false)) FROM taxi_trips"""

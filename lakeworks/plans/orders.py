@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.time import utc_date_from_seconds
 from lakeworks.operators.keys import add_new_members
 from lakeworks.operators.merge import Clause, merge_clauses, merge_insert_only
+from lakeworks.plans.customers import CUSTOMERS_SCD1_SQL as _CUSTOMERS
 from lakeworks.plans.customers import clean_feed, current_rows
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table
@@ -180,3 +181,80 @@ def customer_month_retention(spark: SparkSession, base: str) -> DataFrame:
     june_only = june.subtract(july).withColumn("segment", F.lit("june_only"))
     july_only = july.subtract(june).withColumn("segment", F.lit("july_only"))
     return both.unionByName(june_only).unionByName(july_only)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+_SILVER = """
+  SELECT *, CAST(make_timestamp(order_timestamp * 1000000) AS DATE) AS order_date
+  FROM (SELECT DISTINCT * FROM shop_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL)"""
+
+ORDER_NOTIFICATIONS_SQL = f"""
+  WITH sub AS (SELECT DISTINCT order_id, customer_id FROM shop_orders WHERE notifications = 'Y'),
+  c AS ({_CUSTOMERS})
+  SELECT s.order_id, s.order_status, s.status_timestamp, sub.customer_id, c.email
+  FROM order_status s JOIN sub ON s.order_id = sub.order_id JOIN c ON sub.customer_id = c.customer_id
+  WHERE s.status_timestamp > {NOTIFY_AFTER}"""
+
+ORDERS_DAILY_CUSTOMER_SQL = f"""
+  SELECT o.customer_id, c.name, o.order_date, count(*) AS orders, sum(o.quantity) AS units
+  FROM ({_SILVER}) o JOIN ({_CUSTOMERS}) c ON o.customer_id = c.customer_id GROUP BY ALL"""
+
+ORDERS_BY_DATE_REFRESH_SQL = """
+  SELECT CAST(make_timestamp(order_timestamp * 1000000) AS DATE) AS order_date, count(*) AS total_daily_orders
+  FROM (SELECT DISTINCT * FROM shop_orders WHERE order_id IS NOT NULL) GROUP BY ALL"""
+
+CITY_SALES_SQL = f"""
+  WITH o AS (SELECT o.*, c.name, c.city FROM ({_SILVER}) o JOIN ({_CUSTOMERS}) c ON o.customer_id = c.customer_id),
+  l AS (SELECT city, order_date, customer_id, name, unnest(items) AS it FROM o)
+  SELECT city, order_date, customer_id, name, sum(it.subtotal) AS total_sales, sum(it.quantity) AS total_quantity,
+         count(DISTINCT it.item_id) AS product_count
+  FROM l GROUP BY city, order_date, customer_id, name"""
+
+ORDER_STATUS_MERGE_SQL = f"""
+  WITH r AS (SELECT order_id, lower(trim(order_status)) AS status, status_timestamp FROM order_status
+             WHERE order_id IS NOT NULL AND order_status IS NOT NULL),
+  ranked AS (SELECT *, CASE status WHEN 'placed' THEN 1 WHEN 'preparing' THEN 2 WHEN 'on the way' THEN 3
+                         WHEN 'delivered' THEN 4 WHEN 'canceled' THEN 5 ELSE 0 END AS sr FROM r),
+  t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY status_timestamp DESC, sr DESC)
+                       AS rn FROM ranked WHERE status_timestamp < {LOAD_CUTOFF}) WHERE rn = 1),
+  s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY status_timestamp DESC, sr DESC)
+                       AS rn FROM ranked WHERE status_timestamp >= {LOAD_CUTOFF}) WHERE rn = 1)
+  SELECT t.order_id, CASE WHEN s.status_timestamp > t.status_timestamp THEN s.status ELSE t.status END AS status,
+         CASE WHEN s.status_timestamp > t.status_timestamp THEN s.status_timestamp ELSE t.status_timestamp END
+           AS status_timestamp
+  FROM t LEFT JOIN s ON t.order_id = s.order_id WHERE s.status IS DISTINCT FROM 'canceled'
+  UNION ALL
+  SELECT s.order_id, s.status, s.status_timestamp FROM s
+  WHERE s.order_id NOT IN (SELECT order_id FROM t) AND s.status <> 'canceled'"""
+
+DIM_DATE_SQL = """
+  SELECT d AS order_date, CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month,
+         CAST(year(d) AS INTEGER) AS year, strftime(d, '%b-%Y') AS mmmyyyy, strftime(d, '%Y%m') AS yyyymm
+  FROM (SELECT DISTINCT CAST(make_timestamp(order_timestamp * 1000000) AS DATE) AS d FROM shop_orders
+        WHERE order_id IS NOT NULL)"""
+
+DIM_CUSTOMER_MEMBERS_SQL = f"""
+  SELECT o.customer_id, c.name FROM (SELECT DISTINCT customer_id FROM shop_orders
+                                     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL) o
+  LEFT JOIN ({_CUSTOMERS}) c ON o.customer_id = c.customer_id"""
+
+DIM_PRODUCT_MEMBERS_SQL = """
+  SELECT i.item_id, p.name, p.category FROM (SELECT DISTINCT unnest(items).item_id AS item_id FROM shop_orders) i
+  LEFT JOIN products p ON i.item_id = p.item_id"""
+
+FACT_SALES_LINES_SQL = f"""
+  SELECT order_id, CAST(pos AS INTEGER) AS line, customer_id, it.item_id AS item_id, order_date, it.quantity AS quantity,
+         it.subtotal AS subtotal
+  FROM (SELECT order_id, customer_id, order_date, unnest(items) AS it, generate_subscripts(items, 1) AS pos
+        FROM ({_SILVER}))"""
+
+CUSTOMER_MONTH_RETENTION_SQL = """
+  WITH d AS (SELECT customer_id, CAST(make_timestamp(order_timestamp * 1000000) AS DATE) AS d FROM shop_orders
+             WHERE customer_id IS NOT NULL),
+  j AS (SELECT customer_id FROM d WHERE year(d) = 2024 AND month(d) = 6),
+  k AS (SELECT customer_id FROM d WHERE year(d) = 2024 AND month(d) = 7)
+  (SELECT customer_id, 'both' AS segment FROM j INTERSECT SELECT customer_id, 'both' FROM k)
+  UNION ALL (SELECT customer_id, 'june_only' FROM j EXCEPT SELECT customer_id, 'june_only' FROM k)
+  UNION ALL (SELECT customer_id, 'july_only' FROM k EXCEPT SELECT customer_id, 'july_only' FROM j)"""

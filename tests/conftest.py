@@ -46,11 +46,11 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int = 6):
+def _norm(v, digits: int | None = None):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0 or math.isinf(v):
+        if digits is None or v == 0 or math.isinf(v):
             return v
         return round(v, digits - int(math.floor(math.log10(abs(v)))) - 1)
     if isinstance(v, dt.datetime):
@@ -69,7 +69,7 @@ def _norm(v, digits: int = 6):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _norm(x, 5) if x is not None else 0) for x in row)
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -81,8 +81,16 @@ def rows_of_sql(base: str, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(df, base: str, sql: str) -> None:
     got, want = rows_of_spark(df), rows_of_sql(base, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n sql   {w}"
+        assert close(g, w), f"first difference:\n spark {g}\n sql   {w}"
