@@ -569,3 +569,89 @@ def churn_score_traffic_split(spark: SparkSession, base: str, out_dir: str | Non
         "prediction", F.when(F.col("probability_yes") > 0.5, "Yes").otherwise("No"))
     answers.withColumn("request_time", F.current_timestamp()).write.mode("append").parquet(f"{out_dir}/captured")
     return spark.read.parquet(f"{out_dir}/captured").drop("request_time")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CHURN_PROFILE_SUMMARY_SQL = """
+  WITH l AS (SELECT * FROM (SELECT Churn, SeniorCitizen, tenure, MonthlyCharges, TotalCharges FROM subscribers)
+             UNPIVOT INCLUDE NULLS (value FOR column_name IN (SeniorCitizen, tenure, MonthlyCharges, TotalCharges))),
+  g AS (SELECT column_name, value, unnest(['all', Churn]) AS grp FROM l)
+  SELECT column_name, grp AS "group", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS stddev,
+         min(value) AS min, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3, max(value) AS max
+  FROM g GROUP BY column_name, grp"""
+
+CHURN_PROFILE_FREQUENCIES_SQL = f"""
+  WITH l AS (SELECT * FROM (SELECT Churn, MonthlyCharges, {", ".join(CATEGORICAL)} FROM subscribers)
+             UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(CATEGORICAL)})))
+  SELECT column_name, value, count(*) AS rows, avg(CASE WHEN Churn = 'Yes' THEN 1.0 ELSE 0.0 END) AS churn_rate,
+         avg(MonthlyCharges) AS avg_monthly
+  FROM l GROUP BY column_name, value"""
+
+_TEXT_COLS = [KEY, "gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
+              "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies",
+              "Contract", "PaperlessBilling", "PaymentMethod", TARGET]
+
+CHURN_PROFILE_MISSING_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, "
+    + (f"count(*) FILTER (WHERE {c} IS NULL OR lower(trim({c})) IN ('', 'none', 'null'))" if c in _TEXT_COLS
+       else f"count(*) FILTER (WHERE {c} IS NULL)")
+    + f" AS missing, " + (f"count(*) FILTER (WHERE {c} IS NULL OR lower(trim({c})) IN ('', 'none', 'null'))"
+                          if c in _TEXT_COLS else f"count(*) FILTER (WHERE {c} IS NULL)")
+    + " / count(*) AS missing_share FROM subscribers"
+    for c in [KEY, "gender", "SeniorCitizen", "Partner", "Dependents", "tenure", "PhoneService", "MultipleLines",
+              "InternetService", "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV",
+              "StreamingMovies", "Contract", "PaperlessBilling", "PaymentMethod", "MonthlyCharges", "TotalCharges",
+              TARGET])
+
+_VARS = NUMERIC + ["churn"]
+_SQL_COL = {v: v for v in NUMERIC} | {"churn": "churn_label"}
+CHURN_CORRELATION_SQL = ("WITH s AS (SELECT *, CASE WHEN Churn = 'Yes' THEN 1.0 WHEN Churn = 'No' THEN 0.0 END "
+                         "AS churn_label FROM subscribers) " + " UNION ALL ".join(
+                             f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN count({_SQL_COL[x]} + {_SQL_COL[y]}) >= 2 "
+                             f"AND var_pop(CASE WHEN {_SQL_COL[y]} IS NOT NULL THEN {_SQL_COL[x]} END) > 0 "
+                             f"AND var_pop(CASE WHEN {_SQL_COL[x]} IS NOT NULL THEN {_SQL_COL[y]} END) > 0 "
+                             f"THEN corr({_SQL_COL[x]}, {_SQL_COL[y]}) END AS corr FROM s" for x in _VARS for y in _VARS))
+
+_MARKED = ", ".join(f"CASE WHEN lower(trim({c})) IN ('', 'none', 'null') THEN NULL ELSE {c} END AS {c}"
+                    if c in _TEXT_COLS else c
+                    for c in [KEY, "gender", "SeniorCitizen", "Partner", "Dependents", "tenure", "PhoneService",
+                              "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
+                              "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies", "Contract",
+                              "PaperlessBilling", "PaymentMethod", "MonthlyCharges", "TotalCharges", TARGET])
+
+# The cleaned table of the test data, whose only sparse column is StreamingTV.
+CHURN_CLEAN_FEATURES_SQL = f"""
+  SELECT * EXCLUDE (StreamingTV) FROM (
+    SELECT * REPLACE (CASE WHEN TotalCharges IS NULL AND tenure = 0 THEN 0.0 ELSE TotalCharges END AS TotalCharges)
+    FROM (SELECT {_MARKED} FROM (SELECT DISTINCT * FROM subscribers))
+    WHERE tenure IS NULL OR tenure BETWEEN 0 AND 72)"""
+
+_RULE = f"""
+  SELECT Churn AS actual, CASE WHEN Contract = 'Month-to-month' AND tenure < 12 THEN 'Yes' ELSE 'No' END AS predicted
+  FROM ({CHURN_CLEAN_FEATURES_SQL})"""
+
+CHURN_EVAL_CONFUSION_SQL = f"SELECT actual, predicted, count(*) AS rows FROM ({_RULE}) GROUP BY ALL"
+
+CHURN_EVAL_CLASSIFICATION_SQL = f"""
+  WITH c AS (SELECT count(*) FILTER (WHERE actual = predicted) / count(*) AS accuracy,
+                    count(*) FILTER (WHERE actual = 'Yes' AND predicted = 'Yes') AS tp,
+                    count(*) FILTER (WHERE predicted = 'Yes') AS pp, count(*) FILTER (WHERE actual = 'Yes') AS ap
+             FROM ({_RULE})),
+  m AS (SELECT accuracy, tp / nullif(pp, 0) AS p, tp / nullif(ap, 0) AS r FROM c)
+  SELECT accuracy, p AS precision, r AS recall, 2 * p * r / nullif(p + r, 0) AS f1 FROM m"""
+
+CHURN_EVAL_AUC_SQL = f"""
+  WITH s AS (SELECT MonthlyCharges / (tenure + 1) AS score, Churn = 'Yes' AS pos FROM ({CHURN_CLEAN_FEATURES_SQL})
+             WHERE tenure IS NOT NULL AND MonthlyCharges IS NOT NULL),
+  r AS (SELECT *, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS ar FROM s),
+  t AS (SELECT sum(ar) FILTER (WHERE pos) AS rs, count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE NOT pos) AS n
+        FROM r)
+  SELECT (rs - p * (p + 1) / 2.0) / (p * n) AS auc, p AS positives, n AS negatives FROM t"""
+
+CHARGES_EVAL_REGRESSION_SQL = f"""
+  WITH d AS (SELECT TotalCharges AS y, MonthlyCharges * tenure AS p FROM ({CHURN_CLEAN_FEATURES_SQL})
+             WHERE tenure IS NOT NULL AND MonthlyCharges IS NOT NULL AND TotalCharges IS NOT NULL)
+  SELECT 1 - sum((y - p) ^ 2) / (var_pop(y) * count(*)) AS r2, avg((y - p) ^ 2) AS mse, sqrt(avg((y - p) ^ 2)) AS rmse,
+         avg(CASE WHEN y <> 0 THEN abs(y - p) / abs(y) END) AS mape FROM d"""

@@ -132,13 +132,15 @@ def sync_index(index: DataFrame | None, source_chunks: DataFrame, encoder=None)
     joined = src.join(cur, "chunk_id", "left")
     changed = joined.filter(F.col("__old_hash").isNull() | (F.col("__old_hash") != F.col("content_hash"))).drop("__old_hash")
     kept = index.join(src.select("chunk_id", "content_hash"), ["chunk_id", "content_hash"], "left_semi")
-    return kept.unionByName(embed(changed, "chunk_text", encoder).select(*kept.columns)), {"mode": "incremental"}
+    kept = kept.select(*index.columns)
+    return kept.unionByName(embed(changed, "chunk_text", encoder).select(*index.columns)), {"mode": "incremental"}
 
 
 def vector_sync(spark: SparkSession, base: str, index_dir: str | None = None) -> DataFrame:
     """Embedding index synced from the documents twice; the second run finds nothing to change."""
     index_dir = index_dir or scratch_path(spark, "vector_index")
-    src = _chunk_table(spark, base)
+    _chunk_table(spark, base).write.mode("overwrite").parquet(f"{index_dir}/chunks")
+    src = spark.read.parquet(f"{index_dir}/chunks")  # chunk once; both syncs read the stored chunks
     first, _ = sync_index(None, src)
     first.write.mode("overwrite").parquet(f"{index_dir}/v1")
     second, _ = sync_index(spark.read.parquet(f"{index_dir}/v1"), src)
@@ -248,3 +250,22 @@ def answer_evaluate(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     relevance = F.size(F.array_intersect(ans, ctx_t)) / F.greatest(F.size(ans), F.lit(1))
     return j.select("conv_id", "turn", token_f1("answer", "reference").alias("answer_similarity"),
                     F.when(F.col("context").isNotNull(), relevance).alias("context_relevance"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+DOC_CLEAN_SQL = r"""
+  SELECT doc_id, c AS clean_text, CAST(len(regexp_extract_all(c, '\S+')) AS INTEGER) AS n_words
+  FROM (SELECT doc_id, regexp_replace(regexp_replace(text, '\r\n|\n|\r', ' ', 'g'), '[ \t]+\.', '.', 'g') AS c
+        FROM documents)"""
+
+VECTOR_TOPK_SQL = """
+  WITH v AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+             WHERE embedding IS NOT NULL AND len(embedding) > 0
+               AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x)))
+               AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * x)) > 0),
+  p AS (SELECT a.vec_id AS q, b.vec_id AS c,
+               list_dot_product(a.e, b.e) / (sqrt(list_dot_product(a.e, a.e)) * sqrt(list_dot_product(b.e, b.e))) AS s
+        FROM v a JOIN v b ON a.vec_id <> b.vec_id AND len(a.e) = len(b.e))
+  SELECT q AS query_id, CAST(rk AS INTEGER) AS rank, c AS vec_id, s AS score
+  FROM (SELECT *, row_number() OVER (PARTITION BY q ORDER BY s DESC, c) AS rk FROM p) WHERE rk <= 5"""
