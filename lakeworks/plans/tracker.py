@@ -414,6 +414,45 @@ def tracker_bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
     return bronze_rows(_log(spark, base), read_table(spark, base, "calendar_parts"))
 
 
+WORKOUT_RULES = [Rule("valid_user_id", "user_id IS NOT NULL"), Rule("valid_workout_id", "workout_id IS NOT NULL")]
+
+
+def workouts_silver_rows(workouts: DataFrame, watermark: str = "30 seconds") -> DataFrame:
+    """Valid workout messages, one per (user_id, time); a stream bounds the dedup state by a watermark."""
+    valid = workouts.filter(all_pass(WORKOUT_RULES))
+    if valid.isStreaming:
+        valid = valid.withWatermark("time", watermark)
+    return valid.dropDuplicates(["user_id", "time"]).select("user_id", "workout_id", "time", "action", "session_id")
+
+
+def workouts_silver(spark: SparkSession, base: str) -> DataFrame:
+    """Workout messages with a user and workout id, deduplicated on user and time."""
+    return workouts_silver_rows(workout_rows(_log(spark, base)))
+
+
+def workouts_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Workout messages breaking a validity rule, kept aside with the names of the rules they break."""
+    w = workout_rows(_log(spark, base))
+    return (w.filter(~all_pass(WORKOUT_RULES))
+            .select("user_id", "workout_id", "session_id", "action", "time", "partition", "offset",
+                    failed_rule_names(WORKOUT_RULES).alias("failed_rules")))
+
+
+def workout_bpm_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per completed session: readings, mean, minimum and maximum heart rate, and duration in minutes."""
+    log = _log(spark, base)
+    sess = sessions(workout_rows(log)).filter(~F.col("in_progress"))
+    readings = readings_in_sessions(clean_readings(bpm_rows(log)),
+                                    device_owners(read_table(spark, base, "device_registry")), sess)
+    agg = (readings.groupBy("user_id", "session_id")
+           .agg(F.count(F.lit(1)).alias("readings"), F.avg("heartrate").alias("avg_heartrate"),
+                F.min("heartrate").alias("min_heartrate"), F.max("heartrate").alias("max_heartrate")))
+    dur = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60_000_000.0)
+    return (sess.join(agg, ["user_id", "session_id"])
+            .select("user_id", "session_id", "workout_id", "start_time", "end_time", dur.alias("duration_min"),
+                    "readings", "avg_heartrate", "min_heartrate", "max_heartrate"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Independent statements of what the jobs above return, over the tables as views.
 
@@ -571,3 +610,21 @@ TRACKER_RULE_QUARANTINE_SQL = f"""
                  lambda x, i: NOT [update_type IS NOT NULL, user_id IS NOT NULL][i]) AS failed_rules
         FROM ({_USER_ROWS}))
   SELECT *, len(failed_rules) > 0 AS is_quarantined FROM (SELECT * FROM b UNION ALL SELECT * FROM w UNION ALL SELECT * FROM u)"""
+
+WORKOUTS_SILVER_KEYS_SQL = f"""
+  SELECT DISTINCT user_id, time FROM ({_WORKOUT_ROWS}) WHERE user_id IS NOT NULL AND workout_id IS NOT NULL"""
+
+WORKOUTS_QUARANTINE_SQL = f"""
+  SELECT user_id, workout_id, session_id, action, time, "partition", "offset",
+         list_filter(['valid_user_id', 'valid_workout_id'],
+                     lambda x, i: NOT [user_id IS NOT NULL, workout_id IS NOT NULL][i]) AS failed_rules
+  FROM ({_WORKOUT_ROWS}) WHERE user_id IS NULL OR workout_id IS NULL"""
+
+WORKOUT_BPM_SUMMARY_SQL = f"""
+  WITH s AS (SELECT * FROM ({_SESSIONS}) WHERE NOT in_progress), r AS ({WORKOUT_BPM_SQL})
+  SELECT s.user_id, s.session_id, s.workout_id, s.start_time, s.end_time,
+         (epoch_us(s.end_time) - epoch_us(s.start_time)) / 60000000.0 AS duration_min,
+         count(*) AS readings, avg(r.heartrate) AS avg_heartrate, min(r.heartrate) AS min_heartrate,
+         max(r.heartrate) AS max_heartrate
+  FROM s JOIN r ON s.user_id = r.user_id AND s.session_id = r.session_id
+  GROUP BY s.user_id, s.session_id, s.workout_id, s.start_time, s.end_time"""

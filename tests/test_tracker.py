@@ -26,6 +26,8 @@ CASES = [
     (tracker.profile_as_of_workout, tracker.PROFILE_AS_OF_WORKOUT_SQL),
     (tracker.tracker_bronze_ingest, tracker.TRACKER_BRONZE_INGEST_SQL),
     (tracker.tracker_rule_quarantine, tracker.TRACKER_RULE_QUARANTINE_SQL),
+    (tracker.workouts_quarantine, tracker.WORKOUTS_QUARANTINE_SQL),
+    (tracker.workout_bpm_summary, tracker.WORKOUT_BPM_SUMMARY_SQL),
 ]
 
 
@@ -58,3 +60,18 @@ def test_erasure_removes_every_subject(spark, odd, tmp_path):
         t = spark.read.parquet(f"{tmp_path}/{name}")
         left = t.select(tracker.pseudonym("user_id").alias("a")).distinct().collect()
         assert not ({r[0] for r in left} & reqs), name
+
+
+def test_workouts_silver_keys(spark, odd):
+    got = tracker.workouts_silver(spark, odd).select("user_id", "time")
+    assert rows_of_spark(got) == rows_of_sql(odd, tracker.WORKOUTS_SILVER_KEYS_SQL)
+
+
+def test_silver_stream_with_watermark_equals_batch(spark, odd, tmp_path):
+    """One landed file is one micro-batch, so no row is behind the watermark."""
+    from lakeworks.streaming.runner import run_available, table_stream
+    stream = tracker.bpm_rows(table_stream(spark, odd, "tracker_log"))
+    out = str(tmp_path / "silver")
+    run_available(tracker.bpm_silver_rows(stream), str(tmp_path / "ckpt"), fmt="parquet", path=out)
+    got = spark.read.parquet(out).select("device_id", "time")
+    assert rows_of_spark(got) == rows_of_sql(odd, tracker.BPM_SILVER_KEYS_SQL)
