@@ -24,19 +24,22 @@ from lakeworks.operators import cdc
 from lakeworks.operators.joins import asof_join, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, rule_counts
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.tables import read_table, spread_for_cpu
 
 # Envelope schema of the landed log, declared rather than inferred.
 ENVELOPE_DDL = "key BINARY, value BINARY, topic STRING, partition BIGINT, offset BIGINT, timestamp BIGINT"
 
-# Topic-to-schema configuration of the message bodies. Epoch seconds are read as
-# decimals so they keep every digit until they are truncated to microseconds.
-TOPIC_SCHEMAS = {
-    "bpm": "device_id BIGINT, time STRING, heartrate DOUBLE",
-    "workout": "user_id BIGINT, workout_id BIGINT, timestamp DECIMAL(38,12), action STRING, session_id BIGINT",
-    "user_info": ("user_id BIGINT, update_type STRING, timestamp DECIMAL(38,12), dob STRING, sex STRING, "
-                  "gender STRING, first_name STRING, last_name STRING, "
-                  "address STRUCT<street_address: STRING, city: STRING, state: STRING, zip: INT>"),
+# Topic-to-schema configuration of the message bodies: field name and type, in order.
+# Epoch seconds are read as decimals so they keep every digit until they are truncated
+# to microseconds; nested objects are parsed with their declared struct type.
+TOPIC_FIELDS = {
+    "bpm": [("device_id", "bigint"), ("time", "string"), ("heartrate", "double")],
+    "workout": [("user_id", "bigint"), ("workout_id", "bigint"), ("timestamp", "decimal(38,12)"),
+                ("action", "string"), ("session_id", "bigint")],
+    "user_info": [("user_id", "bigint"), ("update_type", "string"), ("timestamp", "decimal(38,12)"),
+                  ("dob", "string"), ("sex", "string"), ("gender", "string"), ("first_name", "string"),
+                  ("last_name", "string"),
+                  ("address", "struct<street_address: string, city: string, state: string, zip: int>")],
 }
 
 # Validity rules of each topic, stored as data (name, condition, tag, topic).
@@ -61,9 +64,27 @@ ERASURE_DAYS = 30
 # ---------------------------------------------------------------- demultiplexing
 
 def topic_body(log: DataFrame, topic: str) -> DataFrame:
-    """Rows of one topic with the JSON body parsed by the configured schema into ``v``."""
-    return (log.filter(F.col("topic") == topic)
-            .withColumn("v", F.from_json(F.col("value").cast("string"), TOPIC_SCHEMAS[topic])))
+    """Rows of one topic with the configured fields of the JSON body as typed columns in ``v``.
+
+    The body is tokenised once per row (``json_tuple`` is a generator, so later filters on
+    the fields cannot be pushed below it and re-parse the text). Values that are missing,
+    JSON null or not parsable as the declared type become NULL.
+    """
+    fields = TOPIC_FIELDS[topic]
+    names = [n for n, _ in fields]
+    raw = [f"__j_{n}" for n in names]
+    rows = log.filter(F.col("topic") == topic)
+    keep = [c for c in rows.columns if c not in ("value",)]
+    tupled = rows.select(*keep, F.json_tuple(F.col("value").cast("string"), *names).alias(*raw))
+    typed = []
+    for (name, dtype), r in zip(fields, raw):
+        if dtype.startswith("struct"):
+            typed.append(F.from_json(F.col(r), dtype).alias(name))
+        elif dtype == "string":
+            typed.append(F.col(r).alias(name))
+        else:
+            typed.append(F.col(r).try_cast(dtype).alias(name))
+    return tupled.select(*keep, F.struct(*typed).alias("v"))
 
 
 def bpm_rows(log: DataFrame) -> DataFrame:
@@ -234,7 +255,7 @@ def close_requests(requests: DataFrame, processed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "tracker_log")
+    return spread_for_cpu(read_table(spark, base, "tracker_log"))
 
 
 def bpm_topic_parse(spark: SparkSession, base: str) -> DataFrame:
