@@ -97,9 +97,19 @@ def load_customers_gated(spark: SparkSession, base: str, target: str) -> None:
     current_rows(feed).write.mode("overwrite").parquet(target)
 
 
-def customers_scd1(spark: SparkSession, base: str) -> DataFrame:
-    """Current customers: latest change per customer wins; deletes remove."""
-    return current_rows(clean_feed(_feed(spark, base)))
+def customers_scd1(spark: SparkSession, base: str, log_dir: str | None = None) -> DataFrame:
+    """Current customers, applied per micro-batch: latest change per customer wins; deletes remove.
+
+    Validated changes are appended to a change log per micro-batch and folded by sequence,
+    so delete markers remain and an older change that arrives later cannot revive a row.
+    """
+    from lakeworks.streaming.pipelines import apply_changes_stream, current_from_log
+    from lakeworks.streaming.runner import table_stream
+    log_dir = log_dir or scratch_path(spark, "customer_changes")
+    apply_changes_stream(spark, clean_feed(table_stream(spark, base, "customer_cdc")),
+                         f"{log_dir}/changes", f"{log_dir}/_ckpt")
+    cur = current_from_log(spark, f"{log_dir}/changes", KEYS, ["timestamp"], F.col("operation") == "DELETE")
+    return cur.select(*KEYS, *VALUE_COLS)
 
 
 def customers_scd2(spark: SparkSession, base: str) -> DataFrame:

@@ -49,8 +49,16 @@ def gold_daily_customer(silver: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")))
 
 
-def orders_daily_customer(spark: SparkSession, base: str) -> DataFrame:
-    """Orders enriched with the current customer, then order count and units per customer and day."""
+def orders_daily_customer(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Bronze, silver and gold orders as three checkpointed incremental steps; gold holds daily
+    order count and units per customer with the customer's current name."""
+    from lakeworks.streaming.pipelines import orders_medallion
+    root = root or scratch_path(spark, "orders_medallion")
+    return orders_medallion(spark, base, root, lambda s: _customers(s, base))
+
+
+def orders_daily_customer_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Batch form of ``orders_daily_customer``."""
     silver = silver_orders(_orders(spark, base)).join(
         _customers(spark, base).select("customer_id", "name"), "customer_id")
     return gold_daily_customer(silver).select("customer_id", "name", "order_date", "orders", "units")

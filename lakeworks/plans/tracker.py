@@ -24,6 +24,7 @@ from lakeworks.operators import cdc
 from lakeworks.operators.joins import asof_join, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, rule_counts
+from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table, spread_for_cpu
 
 # Envelope schema of the landed log, declared rather than inferred.
@@ -317,14 +318,33 @@ def workout_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions(workout_rows(_log(spark, base)))
 
 
-def workout_bpm(spark: SparkSession, base: str) -> DataFrame:
-    """Clean readings attached to the completed sessions of the device's owner."""
+def workout_bpm_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Batch form of ``workout_bpm`` over the whole log."""
     log = _log(spark, base)
     readings = clean_readings(bpm_rows(log))
     owners = device_owners(read_table(spark, base, "device_registry"))
     return readings_in_sessions(readings, owners, sessions(workout_rows(log)))
 
 
+def workout_bpm(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Clean readings attached to the owner's completed sessions; each micro-batch joins the newest
+    sessions and registry, read again for that batch."""
+    from lakeworks.streaming.pipelines import fresh_dimension_sink, read_batches
+    from lakeworks.streaming.runner import run_available, table_stream
+    out_dir = out_dir or scratch_path(spark, "workout_bpm")
+
+    def newest(s: SparkSession) -> dict:
+        return {"owners": device_owners(read_table(s, base, "device_registry")),
+                "sessions": sessions(workout_rows(_log(s, base)))}
+
+    def attach(batch: DataFrame, dims: dict) -> DataFrame:
+        return readings_in_sessions(clean_readings(batch), dims["owners"], dims["sessions"])
+    readings = bpm_rows(table_stream(spark, base, "tracker_log")).filter(F.col("device_id").isNotNull())
+    run_available(readings, f"{out_dir}/_ckpt", fresh_dimension_sink(newest, attach, f"{out_dir}/rows"))
+    return read_batches(spark, f"{out_dir}/rows").select(
+        "user_id", "workout_id", "session_id", "device_id", "time", "heartrate")
+
+
 def bpm_daily_avg(spark: SparkSession, base: str) -> DataFrame:
     """Mean heart rate and reading count per user and UTC day."""
     readings = clean_readings(bpm_rows(_log(spark, base)))
@@ -333,9 +353,16 @@ def bpm_daily_avg(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.avg("heartrate").alias("avg_heartrate"), F.count(F.lit(1)).alias("readings")))
 
 
-def tracker_users_scd1(spark: SparkSession, base: str) -> DataFrame:
-    """Current profile per user; a user whose last event is a delete has no row."""
-    return users_current(user_info_rows(_log(spark, base)))
+def tracker_users_scd1(spark: SparkSession, base: str, log_dir: str | None = None) -> DataFrame:
+    """Current profile per user, applied per micro-batch; a user whose last event is a delete has no row."""
+    from lakeworks.streaming.pipelines import apply_changes_stream, current_from_log
+    from lakeworks.streaming.runner import table_stream
+    log_dir = log_dir or scratch_path(spark, "tracker_profile_changes")
+    events = profile_events(user_info_rows(table_stream(spark, base, "tracker_log")))
+    apply_changes_stream(spark, events, f"{log_dir}/changes", f"{log_dir}/_ckpt")
+    cur = current_from_log(spark, f"{log_dir}/changes", ["user_id"], ["time", "offset"],
+                           F.col("update_type") == "delete")
+    return cur.select("user_id", *PROFILE_FIELDS, F.col("time").alias("updated"))
 
 
 def tracker_users_scd2(spark: SparkSession, base: str) -> DataFrame:
@@ -410,12 +437,23 @@ def user_info_payload_dedup(spark: SparkSession, base: str) -> DataFrame:
     return first.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def workout_device_enrich(spark: SparkSession, base: str) -> DataFrame:
-    """Workout messages joined to every device registered to the user."""
-    w = workout_rows(_log(spark, base)).filter(F.col("user_id").isNotNull())
-    devices = read_table(spark, base, "device_registry").select("device_id", "mac_address", "user_id").distinct()
-    return (w.join(devices, "user_id")
-            .select("user_id", "session_id", "action", "time", "offset", "device_id", "mac_address"))
+def workout_device_enrich(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Streamed workout messages joined to every device registered to the user; the registry
+    is read again for each micro-batch and unmatched messages are not retried."""
+    from lakeworks.streaming.pipelines import fresh_dimension_sink, read_batches
+    from lakeworks.streaming.runner import run_available, table_stream
+    out_dir = out_dir or scratch_path(spark, "workout_devices")
+
+    def registry(s: SparkSession) -> DataFrame:
+        return read_table(s, base, "device_registry").select("device_id", "mac_address", "user_id").distinct()
+
+    def enrich(batch: DataFrame, devices: DataFrame) -> DataFrame:
+        return (batch.join(devices, "user_id")
+                .select("user_id", "session_id", "action", "time", "offset", "device_id", "mac_address"))
+    w = workout_rows(table_stream(spark, base, "tracker_log")).filter(F.col("user_id").isNotNull())
+    run_available(w, f"{out_dir}/_ckpt", fresh_dimension_sink(registry, enrich, f"{out_dir}/rows"))
+    return read_batches(spark, f"{out_dir}/rows").select(
+        "user_id", "session_id", "action", "time", "offset", "device_id", "mac_address")
 
 
 def profile_as_of_workout(spark: SparkSession, base: str) -> DataFrame:
@@ -430,9 +468,12 @@ def profile_as_of_workout(spark: SparkSession, base: str) -> DataFrame:
                          *[F.when(ok, F.col(c)).alias(c) for c in ["gender", "city", "state", "dob"]])
 
 
-def tracker_bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Batch view of the bronze table: envelope plus UTC date and ISO week part."""
-    return bronze_rows(_log(spark, base), read_table(spark, base, "calendar_parts"))
+def tracker_bronze_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Landed log files streamed into the bronze table (partitioned by topic and week) and read back."""
+    from lakeworks.streaming.pipelines import ingest_log, read_bronze
+    target = target or scratch_path(spark, "tracker_bronze")
+    ingest_log(spark, base, "tracker_log", read_table(spark, base, "calendar_parts"), target, f"{target}_ckpt")
+    return read_bronze(spark, target)
 
 
 WORKOUT_RULES = [Rule("valid_user_id", "user_id IS NOT NULL"), Rule("valid_workout_id", "workout_id IS NOT NULL")]
