@@ -61,3 +61,13 @@ def safe_extract(df: DataFrame, principal_groups: set[str], privileged_group: st
     for c, const in redacted.items():
         out = out.withColumn(c, F.lit(const))
     return out
+
+
+MASK_FUNCTION = "mask_all_but_last_two"
+
+
+def register_sql_functions(spark) -> None:
+    """Register the masking rule as a SQL function, so views and SQL reports can call it."""
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {MASK_FUNCTION}(x STRING) RETURNS STRING
+                  RETURN CASE WHEN length(x) <= 2 THEN x
+                              ELSE concat(repeat('*', length(x) - 2), right(x, 2)) END""")

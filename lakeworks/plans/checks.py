@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +48,35 @@ def check_unique_keys(spark: SparkSession, base: str) -> DataFrame:
     return orders.unionByName(macs)
 
 
+def _views(spark: SparkSession, base: str, *names: str) -> dict[str, str]:
+    """Register tables as session views under unique names; returns table name -> view name."""
+    suffix = uuid.uuid4().hex[:8]
+    out = {}
+    for n in names:
+        view = f"{n}_{suffix}"
+        read_table(spark, base, n).createOrReplaceTempView(view)
+        out[n] = view
+    return out
+
+
 def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
-    """Non-null status values outside the accepted set, with counts."""
-    st = read_table(spark, base, "order_status")
-    return (st.filter(F.col("order_status").isNotNull() & ~F.col("order_status").isin(ACCEPTED_STATUSES))
-            .groupBy("order_status").agg(F.count(F.lit(1)).alias("occurrences")))
+    """Non-null status values outside the accepted set, with counts (a data test written as SQL)."""
+    v = _views(spark, base, "order_status")
+    accepted = ", ".join(f"'{s}'" for s in ACCEPTED_STATUSES)
+    return spark.sql(f"""
+        WITH statuses AS (SELECT order_status FROM {v['order_status']} WHERE order_status IS NOT NULL)
+        SELECT order_status, count(*) AS occurrences FROM statuses
+        WHERE order_status NOT IN ({accepted}) GROUP BY order_status""")
 
 
 def check_relationships(spark: SparkSession, base: str) -> DataFrame:
-    """Status rows whose order id matches no order."""
-    st = read_table(spark, base, "order_status").filter(F.col("order_id").isNotNull())
-    orders = read_table(spark, base, "shop_orders").select("order_id").filter(F.col("order_id").isNotNull())
-    return (st.join(orders, "order_id", "left_anti")
-            .groupBy("order_id").agg(F.count(F.lit(1)).alias("orphan_rows")))
+    """Status rows whose order id matches no order (NOT EXISTS, planned as an anti join)."""
+    v = _views(spark, base, "order_status", "shop_orders")
+    return spark.sql(f"""
+        SELECT s.order_id, count(*) AS orphan_rows FROM {v['order_status']} s
+        WHERE s.order_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM {v['shop_orders']} o WHERE o.order_id = s.order_id)
+        GROUP BY s.order_id""")
 
 
 def check_temporal_order(spark: SparkSession, base: str) -> DataFrame:

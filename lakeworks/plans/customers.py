@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import cdc, history as hist
 from lakeworks.operators.merge import assert_unique_keys, merge_changed_only, merge_upsert
-from lakeworks.operators.privacy import safe_extract
 from lakeworks.operators.quality import Rule, append_rule_counts, apply_expectations, new_run_id, rule_counts
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table
@@ -212,11 +211,20 @@ def customer_upsert(spark: SparkSession, base: str, target_version: int = 30,
 
 def customer_safe_extract(spark: SparkSession, base: str, allowed_states: list[str] | None = None,
                           principal_groups: set[str] | None = None) -> DataFrame:
-    """Customer extract for a non-privileged principal: masked emails, redacted addresses, allowed states."""
+    """Customer extract for a non-privileged principal: masked emails, redacted addresses, allowed states.
+
+    The mask is the SQL function registered by ``register_sql_functions``; a member of the
+    privileged group sees every row unmasked.
+    """
+    from lakeworks.operators.privacy import MASK_FUNCTION, register_sql_functions
+    register_sql_functions(spark)
     cur = current_rows(clean_feed(_feed(spark, base)))
-    out = safe_extract(cur, principal_groups or set(), "admins", "state", allowed_states or ["QA"],
-                       masked={"email": "email_masked"}, redacted={"address": "REDACTED"})
-    return out.select("customer_id", "name", "email_masked", "address", "city", "state")
+    if "admins" in (principal_groups or set()):
+        return cur.select("customer_id", "name", F.col("email").alias("email_masked"), "address", "city", "state")
+    allowed = allowed_states or ["QA"]
+    return (cur.filter(F.col("state").isin(allowed))
+            .select("customer_id", "name", F.expr(f"{MASK_FUNCTION}(email)").alias("email_masked"),
+                    F.lit("REDACTED").alias("address"), "city", "state"))
 
 
 def customer_change_stream(spark: SparkSession, base: str, start_version: int = 40,

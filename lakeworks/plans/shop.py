@@ -67,15 +67,17 @@ def item_revenue_by_product(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clickpaths(spark: SparkSession, base: str) -> DataFrame:
-    """Per-user event counts pivoted into one column per event name, for users who purchased."""
+    """Per-user event counts pivoted into one column per event name, for users who purchased.
+
+    One pivot aggregation computes the count and the revenue of every listed event name;
+    a missing (user, event) cell is NULL. Purchases and revenue are the finalize cells.
+    """
     ev = _events(spark, base)
-    is_fin = F.col("event_name") == "finalize"
-    counts = [F.nullif(F.count_if(F.col("event_name") == e), F.lit(0)).alias(e) for e in CLICKPATH_EVENTS]
-    agg = ev.groupBy("user_id").agg(
-        *counts,
-        F.count_if(is_fin).alias("purchases"),
-        F.sum(F.when(is_fin, F.col("ecommerce.purchase_revenue_in_usd"))).alias("revenue"))
-    return agg.filter(F.col("purchases") > 0)
+    cells = (ev.groupBy("user_id").pivot("event_name", CLICKPATH_EVENTS)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("ecommerce.purchase_revenue_in_usd").alias("rev")))
+    return (cells.filter(F.col("finalize_n") > 0)
+            .select("user_id", *[F.col(f"{e}_n").alias(e) for e in CLICKPATH_EVENTS],
+                    F.col("finalize_n").alias("purchases"), F.col("finalize_rev").alias("revenue")))
 
 
 def cart_history(spark: SparkSession, base: str) -> DataFrame:
@@ -136,11 +138,18 @@ def active_users_approx(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(name).orderBy(F.desc("active_users"))
 
 
+RUNNING_TOTALS_SQL = """
+  SELECT traffic_source,
+         count_if(event_name = 'finalize') AS purchases,
+         sum(CASE WHEN event_name = 'finalize' THEN ecommerce.purchase_revenue_in_usd END) AS revenue
+  FROM {view} GROUP BY traffic_source"""
+
+
 def running_totals(df: DataFrame) -> DataFrame:
-    is_fin = F.col("event_name") == "finalize"
-    return df.groupBy("traffic_source").agg(
-        F.count_if(is_fin).alias("purchases"),
-        F.sum(F.when(is_fin, F.col("ecommerce.purchase_revenue_in_usd"))).alias("revenue"))
+    """Running totals written as SQL over a (streaming) view of the events."""
+    view = f"shop_events_{uuid.uuid4().hex[:8]}"
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(RUNNING_TOTALS_SQL.format(view=view))
 
 
 def revenue_running_totals(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
