@@ -144,3 +144,46 @@ def category_orders(df: DataFrame, cols: list[str], impute: dict) -> dict:
         if r["v"] is not None:
             out[r["c"]].append(r["v"])
     return out
+
+
+def drop_sparse_rows(df: DataFrame, min_non_null: int, cols: list[str] | None = None) -> DataFrame:
+    """Keep rows with at least ``min_non_null`` non-null values among ``cols``."""
+    return df.dropna(thresh=min_non_null, subset=cols)
+
+
+def fill_by_type(df: DataFrame, text: str | None = None, number: float | None = None,
+                 flag: bool | None = None) -> DataFrame:
+    """Constant fill per column type: text, numeric and boolean columns."""
+    out = df
+    if text is not None:
+        out = out.fillna(text, subset=[f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)])
+    if number is not None:
+        out = out.fillna(number, subset=[f.name for f in df.schema.fields
+                                         if isinstance(f.dataType, T.NumericType)])
+    if flag is not None:
+        out = out.fillna(flag, subset=[f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)])
+    return out
+
+
+def drop_rare_categories(df: DataFrame, col: str, min_share: float) -> DataFrame:
+    """Remove rows whose value of ``col`` holds less than ``min_share`` of the rows; NULLs are kept."""
+    n = df.count()
+    rare = (df.filter(F.col(col).isNotNull()).groupBy(col).count()
+            .filter(F.col("count") < min_share * n).select(col))
+    return df.join(rare, col, "left_anti")
+
+
+def one_hot(df: DataFrame, index_col: str, size: int, out: str) -> DataFrame:
+    """Index to an indicator array of ``size`` slots (an index outside the slots gives all zeros)."""
+    return df.withColumn(out, F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                                          lambda i: F.when(i == F.col(index_col).cast("int"), 1.0).otherwise(0.0)))
+
+
+def robust_scale(df: DataFrame, cols: list[str], relative_error: float = 0.001) -> DataFrame:
+    """Centre on the median and divide by the inter-quartile range (quantiles from ``approxQuantile``)."""
+    qs = df.approxQuantile(cols, [0.25, 0.5, 0.75], relative_error)
+    out = df
+    for c, (q1, med, q3) in zip(cols, qs):
+        iqr = (q3 - q1) or 1.0
+        out = out.withColumn(f"{c}_robust", (F.col(c) - F.lit(med)) / F.lit(iqr))
+    return out

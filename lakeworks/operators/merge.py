@@ -120,3 +120,17 @@ def merge_changed_only(target: DataFrame, source: DataFrame, keys: list[str]) ->
     merged = merge_clauses(target, source.select(*target.columns), keys, clauses, with_action=True)
     return (merged.filter(F.col("__action").isin("update", "insert"))
             .withColumnRenamed("__action", "action"))
+
+
+def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
+    """UPDATE ... SET ... WHERE: assign expressions on rows where ``condition`` is TRUE (NULL leaves the row)."""
+    hit = F.coalesce(condition, F.lit(False))
+    return df.select(*[F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+                       for c in df.columns])
+
+
+def delete_where(df: DataFrame, condition: Column | None = None) -> DataFrame:
+    """DELETE ... WHERE: drop rows where ``condition`` is TRUE; a NULL condition keeps the row."""
+    if condition is None:
+        return df.limit(0)
+    return df.filter(~F.coalesce(condition, F.lit(False)))

@@ -126,3 +126,32 @@ def append_with_schema(spark: SparkSession, df: DataFrame, path: str, evolve: bo
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """INSERT OVERWRITE of single partitions: replace only the partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def scan_binary(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """One row per file: path, modificationTime, length and content (read only when selected)."""
+    r = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    return r.load(folder)
+
+
+def export_files(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:
+    """Export as CSV (with a header) or JSON lines, appending or overwriting."""
+    w = df.write.mode(mode)
+    if fmt == "csv":
+        w = w.option("header", True)
+    w.format(fmt).save(path)
+
+
+def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Register files as a named table at their location; dropping the table leaves the files."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name)
