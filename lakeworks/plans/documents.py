@@ -59,6 +59,11 @@ def _chunk_series(texts: pd.Series) -> pd.Series:
 chunk_udf = F.pandas_udf(_chunk_series, CHUNK_TYPE)
 
 
+def register_sql_udfs(spark: SparkSession) -> None:
+    """Make the chunker callable from SQL as ``chunk_document(text)``."""
+    spark.udf.register("chunk_document", chunk_udf)
+
+
 def chunks(clean: DataFrame) -> DataFrame:
     """One row per chunk; the packing runs per document inside Arrow batches."""
     return (clean.select("doc_id", F.explode(chunk_udf("clean_text")).alias("c"))
