@@ -37,7 +37,7 @@ from lakeworks.operators.features import (
     text_columns,
 )
 from lakeworks.operators.merge import assert_unique_keys
-from lakeworks.session import scratch_path
+from lakeworks.session import checkpoint_root, scratch_path
 from lakeworks.sources.tables import read_table
 
 KEY, TARGET = "customerID", "Churn"
@@ -115,7 +115,10 @@ class Prepared:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.cleaned, self.dropped = clean(_raw(spark, base))
+        cleaned, self.dropped = clean(_raw(spark, base))
+        checkpoint_root(spark)
+        # Cut the lineage once: every fit below reads the cleaned rows several times.
+        self.cleaned = cleaned.checkpoint()
         self.encoder = fit_encoder(self.cleaned)
         self.encoded = encode(self.cleaned, self.encoder)
         self.split = splits(self.cleaned)

@@ -126,32 +126,46 @@ def _two_loads(orders: DataFrame, cutoff: int):
     return first, orders
 
 
-def customer_dimension(orders: DataFrame, customers: DataFrame, cutoff: int = LOAD_CUTOFF) -> DataFrame:
+def _persisted(df: DataFrame, path: str | None) -> DataFrame:
+    """Write a load's result and read it back, so the next load starts from stored keys."""
+    if path is None:
+        return df
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def customer_dimension(orders: DataFrame, customers: DataFrame, cutoff: int = LOAD_CUTOFF,
+                       store: str | None = None) -> DataFrame:
     o = orders.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
     dim = None
-    for load in _two_loads(o, cutoff):
+    for i, load in enumerate(_two_loads(o, cutoff)):
         dim = add_new_members(dim, load.select("customer_id"), ["customer_id"], "customer_key")
+        dim = _persisted(dim, f"{store}/load{i}" if store else None)
     names = customers.select("customer_id", "name")
     return dim.join(names, "customer_id", "left").select("customer_key", "customer_id", "name")
 
 
-def product_dimension(orders: DataFrame, products: DataFrame, cutoff: int = LOAD_CUTOFF) -> DataFrame:
+def product_dimension(orders: DataFrame, products: DataFrame, cutoff: int = LOAD_CUTOFF,
+                      store: str | None = None) -> DataFrame:
     dim = None
-    for load in _two_loads(orders, cutoff):
+    for i, load in enumerate(_two_loads(orders, cutoff)):
         items = load.select(F.explode("items.item_id").alias("item_id"))
         dim = add_new_members(dim, items, ["item_id"], "product_key")
+        dim = _persisted(dim, f"{store}/load{i}" if store else None)
     return (dim.join(products.select("item_id", "name", "category"), "item_id", "left")
             .select("product_key", "item_id", "name", "category"))
 
 
 def dim_customer_incremental(spark: SparkSession, base: str) -> DataFrame:
     """Customer dimension after two incremental loads; existing surrogate keys never change."""
-    return customer_dimension(_orders(spark, base), _customers(spark, base))
+    return customer_dimension(_orders(spark, base), _customers(spark, base),
+                              store=scratch_path(spark, "dim_customer"))
 
 
 def dim_product_incremental(spark: SparkSession, base: str) -> DataFrame:
     """Product dimension for ordered items after two incremental loads."""
-    return product_dimension(_orders(spark, base), read_table(spark, base, "products"))
+    return product_dimension(_orders(spark, base), read_table(spark, base, "products"),
+                             store=scratch_path(spark, "dim_product"))
 
 
 def fact_rows(orders: DataFrame, cust_dim: DataFrame, prod_dim: DataFrame) -> DataFrame:
@@ -170,8 +184,8 @@ def fact_rows(orders: DataFrame, cust_dim: DataFrame, prod_dim: DataFrame) -> Da
 def fact_sales_load(spark: SparkSession, base: str, cutoff: int = LOAD_CUTOFF) -> DataFrame:
     """Order-line facts loaded twice (early orders, then all) with an insert-only merge on the grain."""
     orders = _orders(spark, base)
-    cust = customer_dimension(orders, _customers(spark, base), cutoff)
-    prod = product_dimension(orders, read_table(spark, base, "products"), cutoff)
+    cust = customer_dimension(orders, _customers(spark, base), cutoff, scratch_path(spark, "dim_customer"))
+    prod = product_dimension(orders, read_table(spark, base, "products"), cutoff, scratch_path(spark, "dim_product"))
     fact = None
     for load in _two_loads(orders, cutoff):
         rows = fact_rows(load, cust, prod)
