@@ -31,12 +31,26 @@ def passes(rule: Rule) -> Column:
 
 
 def all_pass(rules: list[Rule]) -> Column:
+    """TRUE exactly when every rule is TRUE (NULL counts as failing): for flags and counts."""
     cond = F.lit(True)
     for r in rules:
         cond = cond & passes(r)
     return cond
 
 
+def keep_passing(rules: list[Rule]) -> Column:
+    """Filter condition keeping rows where every rule is TRUE.
+
+    A filter already drops rows whose condition is NULL, so the bare predicates are used;
+    unlike a NULL-safe wrapper, they can be pushed into the Parquet scan.
+    """
+    cond = None
+    for r in rules:
+        e = F.expr(r.condition)
+        cond = e if cond is None else cond & e
+    return cond if cond is not None else F.lit(True)
+
+
 def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per rule: rule, passed_records, failed_records (a single pass over ``df``)."""
     aggs = []
@@ -66,7 +80,7 @@ def apply_expectations(df: DataFrame, rules: list[Rule]) -> DataFrame:
     if fail_rules:
         check_or_raise(df, fail_rules)
     drop_rules = [r for r in rules if r.action == "drop"]
-    return df.filter(all_pass(drop_rules)) if drop_rules else df
+    return df.filter(keep_passing(drop_rules)) if drop_rules else df
 
 
 def check_or_raise(df: DataFrame, rules: list[Rule]) -> DataFrame:

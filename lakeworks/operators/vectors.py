@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.session import ship_by_value
+from lakeworks.session import checkpoint_root, ship_by_value
 
 TOPK_SCHEMA = "query_id long, vec_id long, score double"
 
@@ -61,7 +61,13 @@ def topk_cosine(queries: DataFrame, candidates: DataFrame, k: int = 5, block_row
     """Best ``k`` candidates per query by cosine similarity (ties by smaller candidate id).
 
     Both inputs are (id, vec, dim) as returned by ``usable``; only vectors of equal length meet.
+    They are checkpointed first (cutting the lineage of the encoders that produced them), so
+    sizing the blocks and scoring them read the stored vectors instead of recomputing them.
     """
+    checkpoint_root(queries.sparkSession)
+    same = queries is candidates
+    queries = queries.checkpoint()
+    candidates = queries if same else candidates.checkpoint()
     nq, nc = queries.count(), candidates.count()
     bq, bc = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nc / block_rows))
     qx = queries.select(F.lit(0).alias("role"), "id", "vec", "dim",

@@ -23,7 +23,7 @@ from lakeworks.functions.time import (
 from lakeworks.operators import cdc
 from lakeworks.operators.joins import asof_join, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
-from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, rule_counts
+from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table, spread_for_cpu
 
@@ -133,7 +133,7 @@ def bronze_rows(log: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def bpm_valid(bpm: DataFrame) -> DataFrame:
     """Rows passing every heart-rate rule, flagged, before deduplication."""
-    return (bpm.filter(all_pass(BPM_RULES))
+    return (bpm.filter(keep_passing(BPM_RULES))
             .withColumn("bpm_check", F.when(F.col("heartrate") <= 0, F.lit("Negative BPM")).otherwise(F.lit("OK"))))
 
 
@@ -481,7 +481,7 @@ WORKOUT_RULES = [Rule("valid_user_id", "user_id IS NOT NULL"), Rule("valid_worko
 
 def workouts_silver_rows(workouts: DataFrame, watermark: str = "30 seconds") -> DataFrame:
     """Valid workout messages, one per (user_id, time); a stream bounds the dedup state by a watermark."""
-    valid = workouts.filter(all_pass(WORKOUT_RULES))
+    valid = workouts.filter(keep_passing(WORKOUT_RULES))
     if valid.isStreaming:
         valid = valid.withWatermark("time", watermark)
     return valid.dropDuplicates(["user_id", "time"]).select("user_id", "workout_id", "time", "action", "session_id")
