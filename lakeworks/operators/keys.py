@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def assign_surrogate_keys(rows: DataFrame, natural_key: list[str], key_col: str,
-                          start_after: int = 0, buckets: int = 64) -> DataFrame:
+                          start_after: int = 0, buckets: int = 1024) -> DataFrame:
     """Give every row a unique ``key_col`` greater than ``start_after``.
 
     Rows are spread over hash buckets of the natural key; each bucket numbers its rows by
     the natural key, and a bucket's offset is the row count of the buckets before it. Only
     the per-bucket counts (``buckets`` numbers) reach the driver, so no task or driver
-    ever holds all rows, and the result is the same on every run.
+    ever holds all rows, and the result is the same on every run. Many small buckets keep
+    each numbering window small however large a load is.
     """
     b = F.pmod(F.xxhash64(*[F.col(c) for c in natural_key]), F.lit(buckets)).cast("int")
     tagged = rows.withColumn("__bucket", b)
@@ -30,7 +31,7 @@ def assign_surrogate_keys(rows: DataFrame, natural_key: list[str], key_col: str,
 
 
 def add_new_members(dim: DataFrame | None, candidates: DataFrame, natural_key: list[str],
-                    key_col: str, buckets: int = 64) -> DataFrame:
+                    key_col: str, buckets: int = 1024) -> DataFrame:
     """Incremental dimension load: unseen natural keys get new keys above the current maximum."""
     if dim is None:
         return assign_surrogate_keys(candidates.distinct(), natural_key, key_col, 0, buckets)

@@ -120,9 +120,14 @@ def customers_scd2(spark: SparkSession, base: str) -> DataFrame:
                        F.col("valid_to").cast("long").alias("valid_to"))
 
 
-def customer_history(spark: SparkSession, base: str) -> DataFrame:
-    """Change rows of the customer table, one version per day of the feed."""
-    return _history(spark, base)
+def customer_history(spark: SparkSession, base: str, history_dir: str | None = None) -> DataFrame:
+    """Change rows of the customer table, one version per day of the feed, written by one job
+    into a history table partitioned by version and read back."""
+    history_dir = history_dir or scratch_path(spark, "customer_history")
+    h = _history(spark, base)
+    h.write.mode("overwrite").partitionBy("_commit_version").parquet(history_dir)
+    stored = spark.read.parquet(history_dir)
+    return stored.withColumn("_commit_version", F.col("_commit_version").cast("long")).select(*h.columns)
 
 
 def snapshot_as_of(spark: SparkSession, base: str, version: int = 45) -> DataFrame:

@@ -282,14 +282,20 @@ def device_heartrate_average(spark: SparkSession, base: str) -> DataFrame:
                                         F.count(F.lit(1)).alias("readings"))
 
 
-def bpm_silver(spark: SparkSession, base: str) -> DataFrame:
-    """Validated, flagged readings deduplicated on (device_id, time)."""
-    return bpm_silver_rows(bpm_rows(_log(spark, base)))
+def bpm_silver(spark: SparkSession, base: str, run_log: str | None = None) -> DataFrame:
+    """Validated, flagged readings deduplicated on (device_id, time); rule counts go to the run log."""
+    from lakeworks.operators.quality import append_rule_counts, new_run_id
+    bpm = bpm_rows(_log(spark, base))
+    append_rule_counts(bpm_rule_counts(bpm), run_log or scratch_path(spark, "run_log"), new_run_id(),
+                       "bpm_silver", ["tracker_log"])
+    return bpm_silver_rows(bpm)
 
 
-def bpm_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Heart-rate messages failing any rule, repeats kept."""
-    return bpm_quarantine_rows(bpm_rows(_log(spark, base)))
+def bpm_quarantine(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Heart-rate messages failing any rule, repeats kept, written to their own table apart from silver."""
+    target = target or scratch_path(spark, "bpm_quarantine")
+    bpm_quarantine_rows(bpm_rows(_log(spark, base))).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def rule_table(spark: SparkSession) -> DataFrame:
@@ -310,7 +316,12 @@ def tracker_rule_quarantine(spark: SparkSession, base: str) -> DataFrame:
                                   else F.lit(None).cast("long")).alias("partition"),
                                  "offset", failed.alias("failed_rules")))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.withColumn("is_quarantined", F.size("failed_rules") > 0)
+    flagged = out.withColumn("is_quarantined", F.size("failed_rules") > 0)
+    target = scratch_path(spark, "tracker_flagged")
+    flagged.write.mode("overwrite").partitionBy("is_quarantined").parquet(target)  # one write, split by flag
+    stored = spark.read.parquet(target)
+    return stored.select("topic", "partition", "offset", "failed_rules",
+                         F.col("is_quarantined").cast("boolean").alias("is_quarantined"))
 
 
 def workout_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -370,9 +381,13 @@ def tracker_users_scd2(spark: SparkSession, base: str) -> DataFrame:
     return users_history(user_info_rows(_log(spark, base)))
 
 
-def user_pii_lookup(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
-    """Salted pseudonym per registered device owner, kept apart from analytic tables."""
-    return pii_lookup(read_table(spark, base, "device_registry"), salt)
+def user_pii_lookup(spark: SparkSession, base: str, salt: str = DEFAULT_SALT,
+                    restricted_dir: str | None = None) -> DataFrame:
+    """Salted pseudonym per registered device owner, written to a restricted location apart from
+    the analytic tables (grant access to that folder only to those who may re-identify users)."""
+    restricted_dir = restricted_dir or scratch_path(spark, "restricted/user_lookup")
+    pii_lookup(read_table(spark, base, "device_registry"), salt).write.mode("overwrite").parquet(restricted_dir)
+    return spark.read.parquet(restricted_dir)
 
 
 def user_age_bins(spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
