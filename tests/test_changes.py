@@ -61,3 +61,19 @@ def test_feature_transforms(spark):
     assert [r["v"] for r in oh] == [[0.0, 1.0, 0.0], [0.0, 0.0, 0.0]]
     scaled = robust_scale(spark.range(1, 101).select(F.col("id").cast("double").alias("x")), ["x"])
     assert abs(scaled.filter("x = 50").first()["x_robust"]) < 0.05
+
+
+def test_zorder_rewrite_keeps_rows_and_clusters(spark, sf001, tmp_path):
+    from lakeworks.operators.layout import zorder_key
+    from lakeworks.plans import taxi
+    silver = taxi.silver_rows(taxi._trips(spark, sf001))
+    table = str(tmp_path / "t")
+    taxi.write_silver(silver, f"{table}/v-initial")
+    taxi.publish(spark, table, f"{table}/v-initial")
+    new = taxi.rewrite_layout(spark, table, ["DOLocationID", "PULocationID"], 4, zorder=True)
+    rewritten = taxi.read_silver(spark, new)
+    before = taxi.read_silver(spark, f"{table}/v-initial")
+    assert rewritten.exceptAll(before).count() == 0 and before.exceptAll(rewritten).count() == 0
+    keys = zorder_key(spark.createDataFrame([(1, 1), (1, 2), (200, 200)], "a INT, b INT"), ["a", "b"])
+    z = [r["__z"] for r in keys.orderBy("a", "b").collect()]
+    assert z[0] <= z[1] < z[2]
