@@ -64,3 +64,11 @@ def test_scd2_intervals_never_overlap(spark, odd):
     bad = rows.alias("a").join(rows.alias("b"), "customer_id").filter(
         "a.valid_from < b.valid_from AND (a.valid_to IS NULL OR a.valid_to > b.valid_from)").count()
     assert bad == 0
+
+
+def test_retention_dry_run_lists_exactly_the_removed_rows(spark, sf001):
+    h = cu.customer_history(spark, sf001)
+    kept = cu.history_retention(spark, sf001)
+    removed = cu.history_retention(spark, sf001, dry_run=True)
+    assert kept.count() + removed.count() == h.count()
+    assert kept.unionByName(removed).exceptAll(h).count() == 0
