@@ -107,7 +107,8 @@ def workout_rows(log: DataFrame) -> DataFrame:
         "partition", "offset")
 
 
-def user_info_rows(log: DataFrame) -> DataFrame:
+def user_info_rows(log: DataFrame, with_partition: bool = False) -> DataFrame:
+    extra = ["partition"] if with_partition else []
     return topic_body(log, "user_info").select(
         F.col("v.user_id").alias("user_id"),
         F.col("v.update_type").alias("update_type"),
@@ -118,7 +119,7 @@ def user_info_rows(log: DataFrame) -> DataFrame:
         F.col("v.address.street_address").alias("street_address"),
         F.col("v.address.city").alias("city"), F.col("v.address.state").alias("state"),
         F.col("v.address.zip").alias("zip"),
-        "offset")
+        *extra, "offset")
 
 
 def bronze_rows(log: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -308,13 +309,11 @@ def tracker_rule_quarantine(spark: SparkSession, base: str) -> DataFrame:
     log = _log(spark, base)
     rules = rule_table(spark)
     parts = []
-    for topic, rows in (("bpm", bpm_rows(log)), ("workout", workout_rows(log)), ("user_info", user_info_rows(log))):
+    for topic, rows in (("bpm", bpm_rows(log)), ("workout", workout_rows(log)),
+                        ("user_info", user_info_rows(log, with_partition=True))):
         topic_rules = rules_from_table(rules, topic, "validity")
         failed = failed_rule_names(topic_rules)
-        parts.append(rows.select(F.lit(topic).alias("topic"),
-                                 (F.col("partition") if "partition" in rows.columns
-                                  else F.lit(None).cast("long")).alias("partition"),
-                                 "offset", failed.alias("failed_rules")))
+        parts.append(rows.select(F.lit(topic).alias("topic"), "partition", "offset", failed.alias("failed_rules")))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     flagged = out.withColumn("is_quarantined", F.size("failed_rules") > 0)
     target = scratch_path(spark, "tracker_flagged")
@@ -561,14 +560,14 @@ _USER_ROWS = """
          json_extract_string(v, '$.first_name') AS first_name, json_extract_string(v, '$.last_name') AS last_name,
          json_extract_string(v, '$.address.street_address') AS street_address,
          json_extract_string(v, '$.address.city') AS city, json_extract_string(v, '$.address.state') AS state,
-         TRY_CAST(json_extract(v, '$.address.zip') AS INTEGER) AS zip, "offset"
-  FROM (SELECT decode(value) AS v, "offset" FROM tracker_log WHERE topic = 'user_info')"""
+         TRY_CAST(json_extract(v, '$.address.zip') AS INTEGER) AS zip, "partition", "offset"
+  FROM (SELECT decode(value) AS v, "partition", "offset" FROM tracker_log WHERE topic = 'user_info')"""
 
 BPM_TOPIC_PARSE_SQL = _BPM_ROWS
 
 WORKOUT_TOPIC_PARSE_SQL = _WORKOUT_ROWS
 
-USER_INFO_TOPIC_PARSE_SQL = _USER_ROWS
+USER_INFO_TOPIC_PARSE_SQL = f'SELECT * EXCLUDE ("partition") FROM ({_USER_ROWS})'
 
 DEVICE_HEARTRATE_AVERAGE_SQL = f"""
   SELECT device_id, avg(heartrate) AS avg_heartrate, count(*) AS readings
@@ -682,7 +681,7 @@ TRACKER_RULE_QUARANTINE_SQL = f"""
                list_filter(['action_not_null', 'user_id_not_null', 'workout_id_not_null'],
                  lambda x, i: NOT [action IS NOT NULL, user_id IS NOT NULL, workout_id IS NOT NULL][i]) AS failed_rules
         FROM ({_WORKOUT_ROWS})),
-  u AS (SELECT 'user_info' AS topic, CAST(NULL AS BIGINT) AS "partition", "offset",
+  u AS (SELECT 'user_info' AS topic, "partition", "offset",
                list_filter(['update_type_not_null', 'user_id_not_null'],
                  lambda x, i: NOT [update_type IS NOT NULL, user_id IS NOT NULL][i]) AS failed_rules
         FROM ({_USER_ROWS}))
