@@ -123,3 +123,34 @@ def orders_medallion(spark: SparkSession, base: str, root: str, customers: Calla
     if not exists(spark, f"{root}/gold"):
         return spark.createDataFrame([], "customer_id BIGINT, name STRING, order_date DATE, orders BIGINT, units BIGINT")
     return spark.read.parquet(f"{root}/gold").select("customer_id", "name", "order_date", "orders", "units")
+
+
+# ---------------------------------------------------------------- keyed upserts per micro-batch
+
+def upsert_sink(target_dir: str, keys: list[str], initial: str | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink merging each micro-batch into a keyed table (matched rows replaced, new rows added).
+
+    Batch ``n`` reads the version written by the batch before it (or ``initial``) and writes
+    version ``n``; a replayed batch rewrites its own version from the same inputs, so the
+    merge is idempotent. Source keys within a batch must be unique.
+    """
+    from lakeworks.operators.merge import merge_upsert
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev_dir = f"{target_dir}/version={batch_id - 1}"
+        if batch_id > 0 and exists(spark, prev_dir):
+            prev = spark.read.parquet(prev_dir)
+        elif initial is not None:
+            prev = spark.read.parquet(initial)
+        else:
+            prev = batch.limit(0)
+        merge_upsert(prev, batch.select(*prev.columns), keys).write.mode("overwrite").parquet(
+            f"{target_dir}/version={batch_id}")
+    return sink
+
+
+def latest_version(spark: SparkSession, target_dir: str) -> DataFrame:
+    df = spark.read.parquet(target_dir)
+    last = df.agg(F.max("version")).first()[0]
+    return df.filter(F.col("version") == last).drop("version")

@@ -51,3 +51,27 @@ def test_cdc_applied_per_batch_equals_batch_fold(spark, odd, tmp_path):
             .agg(F.count_distinct(F.struct(*feed.columns)).alias("n")).filter("n > 1").select("customer_id"))
     got = cur.select(*customers.KEYS, *customers.VALUE_COLS).join(tied, "customer_id", "left_anti")
     assert rows_of_spark(got) == rows_of_spark(batch.join(tied, "customer_id", "left_anti"))
+
+
+def test_upsert_per_micro_batch_equals_batch_upsert(spark, sf001, tmp_path):
+    from lakeworks.operators import history as hist
+    from lakeworks.streaming.pipelines import latest_version, upsert_sink
+    from lakeworks.streaming.runner import run_available
+    h = customers.customer_history(spark, sf001)
+    target = hist.snapshot_as_of(h, customers.KEYS, 30).select(*customers.KEYS, *customers.VALUE_COLS)
+    source = hist.snapshot_as_of(h, customers.KEYS, 60).select(*customers.KEYS, *customers.VALUE_COLS)
+    target.write.parquet(str(tmp_path / "initial"))
+    landing = tmp_path / "landing" / "updates.parquet"
+    source.repartitionByRange(3, "customer_id").write.parquet(str(landing))
+    stream = table_stream(spark, str(tmp_path / "landing"), "updates", max_files_per_trigger=1)
+    run_available(stream, str(tmp_path / "ckpt"), upsert_sink(str(tmp_path / "table"), customers.KEYS,
+                                                              str(tmp_path / "initial")))
+    got = latest_version(spark, str(tmp_path / "table"))
+    assert rows_of_spark(got) == rows_of_spark(customers.customer_upsert(spark, sf001))
+
+
+def test_raw_scoring_stream_equals_batch(spark, sf001, tmp_path):
+    from lakeworks.plans import churn
+    batch = churn.churn_score_raw(spark, sf001, out_dir=str(tmp_path / "b"))
+    stream = churn.churn_score_raw(spark, sf001, out_dir=str(tmp_path / "s"), stream=True)
+    assert rows_of_spark(stream) == rows_of_spark(batch)
