@@ -135,6 +135,32 @@ def write_with_constraints(df: DataFrame, path: str, constraints=TRIP_CONSTRAINT
     df.write.mode(mode).parquet(path)
 
 
+def add_constraint(spark: SparkSession, path: str, constraint: tuple[str, str, str]) -> list[tuple]:
+    """Declare a constraint on a stored table after checking its existing rows.
+
+    Raises (and declares nothing) when existing rows break it; otherwise returns the
+    table's constraints, which ``write_with_constraints`` enforces on every later write.
+    """
+    import json
+    existing = spark.read.parquet(path)
+    bad = constraint_violations(existing, [constraint]).first()["violations"]
+    if bad:
+        raise ConstraintViolation(f"{constraint[0]}: {bad} existing rows")
+    declared = declared_constraints(spark, path) + [constraint]
+    spark.createDataFrame([(json.dumps(declared),)], "value STRING").coalesce(1).write.mode("overwrite").text(
+        f"{path}_constraints")
+    return declared
+
+
+def declared_constraints(spark: SparkSession, path: str) -> list[tuple]:
+    import json
+
+    from lakeworks.sources.files import exists
+    if not exists(spark, f"{path}_constraints"):
+        return []
+    return [tuple(c) for c in json.loads(spark.read.text(f"{path}_constraints").first()[0])]
+
+
 def table_constraints(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the incoming trips breaking each declared constraint."""
     return constraint_violations(read_table(spark, base, "taxi_trips"))

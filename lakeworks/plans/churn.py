@@ -208,9 +208,13 @@ def churn_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- preparation jobs
 
-def churn_clean_features(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned churn records (dropped sparse columns are reported by ``dropped_columns``)."""
-    return clean(_raw(spark, base))[0]
+def churn_clean_features(spark: SparkSession, base: str, report_dir: str | None = None) -> DataFrame:
+    """Cleaned churn records; the dropped sparse columns and their missing share go to a report table."""
+    cleaned, dropped = clean(_raw(spark, base))
+    rows = [(c, float(share)) for c, share in dropped.items()]
+    spark.createDataFrame(rows, "column_name STRING, missing_share DOUBLE").write.mode("overwrite").parquet(
+        report_dir or scratch_path(spark, "churn_dropped_columns"))
+    return cleaned
 
 
 def dropped_columns(spark: SparkSession, base: str) -> dict:

@@ -77,10 +77,10 @@ def snapshot(spark: SparkSession, base: str, version: int) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def customer_cdc_clean(spark: SparkSession, base: str, run_log: str | None = None) -> DataFrame:
-    """Changes passing the drop rules; every rule's counts are appended to the run log when one is named."""
+    """Changes passing the drop rules; every rule's passed and failed counts are appended to the run log."""
     feed = _feed(spark, base)
-    if run_log:
-        append_rule_counts(feed_rule_counts(feed), run_log, new_run_id(), "customer_cdc_clean", ["customer_cdc"])
+    append_rule_counts(feed_rule_counts(feed), run_log or scratch_path(spark, "run_log"), new_run_id(),
+                       "customer_cdc_clean", ["customer_cdc"])
     return clean_feed(feed)
 
 

@@ -68,3 +68,13 @@ def test_constrained_write_is_refused(spark, sf001, tmp_path):
     with pytest.raises(checks.ConstraintViolation):
         checks.write_with_constraints(checks.read_table(spark, sf001, "taxi_trips"), str(tmp_path / "t"))
     assert not (tmp_path / "t").exists()
+
+
+def test_adding_a_constraint_checks_existing_rows(spark, sf001, tmp_path):
+    path = str(tmp_path / "trips")
+    checks.read_table(spark, sf001, "taxi_trips").filter("VendorID IS NOT NULL").write.parquet(path)
+    declared = checks.add_constraint(spark, path, ("vendor_not_null", "not_null", "VendorID"))
+    assert declared == [("vendor_not_null", "not_null", "VendorID")]
+    with pytest.raises(checks.ConstraintViolation):
+        checks.add_constraint(spark, path, ("passengers_positive", "check", "passenger_count > 0"))
+    assert checks.declared_constraints(spark, path) == declared
