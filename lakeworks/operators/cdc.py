@@ -34,17 +34,25 @@ def scd1(events: DataFrame, keys: list[str], order: list[str], is_delete: Column
 
 def scd2(events: DataFrame, keys: list[str], seq: str, is_delete: Column,
          valid_from: str = "valid_from", valid_to: str = "valid_to",
-         tie_order: list[str] | None = None) -> DataFrame:
+         tie_order: list[str] | None = None, bucket: Column | None = None) -> DataFrame:
     """One row per non-delete change with a half-open interval [valid_from, valid_to).
 
     Events are first reduced to one per (key, sequence) -- the greatest ``tie_order`` wins --
     then each interval closes at the key's next change of any kind. A delete closes the
     previous interval and opens none. The current row has a NULL ``valid_to``.
+
+    With ``bucket`` (an expression of the sequence, such as its day) the next change is
+    found per (key, bucket) and across bucket boundaries from per-bucket summaries, so a
+    key with a large share of the changes does not fall into one task.
     """
     one = latest_per_key(events, keys + [seq], tie_order or [seq]) if tie_order else \
         events.dropDuplicates(keys + [seq])
-    w = Window.partitionBy(*keys).orderBy(F.col(seq))
-    with_next = (one.withColumn("__del", F.coalesce(is_delete, F.lit(False)))
-                 .withColumn(valid_to, F.lead(F.col(seq)).over(w))
-                 .withColumn(valid_from, F.col(seq)))
+    flagged = one.withColumn("__del", F.coalesce(is_delete, F.lit(False)))
+    if bucket is not None:
+        from lakeworks.operators.joins import next_in_sequence
+        with_next = next_in_sequence(flagged, keys, seq, valid_to, bucket).withColumn(valid_from, F.col(seq))
+    else:
+        w = Window.partitionBy(*keys).orderBy(F.col(seq))
+        with_next = (flagged.withColumn(valid_to, F.lead(F.col(seq)).over(w))
+                     .withColumn(valid_from, F.col(seq)))
     return with_next.filter(~F.col("__del")).drop("__del")

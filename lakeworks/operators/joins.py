@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,55 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def next_in_sequence(df: DataFrame, keys: list[str], seq: str, out: str, bucket: Column) -> DataFrame:
+    """Add ``out`` = the key's next ``seq`` value, without a window over a whole key.
+
+    Rows are ordered within (key, bucket) groups; the last row of a group takes the first
+    value of the key's next non-empty bucket, found by a window over one summary row per
+    bucket. A key holding a third of all rows is thus spread over its buckets.
+    """
+    b = df.withColumn("__b", bucket)
+    inner = Window.partitionBy(*keys, "__b").orderBy(seq)
+    b = b.withColumn("__next_in", F.lead(seq).over(inner))
+    per_bucket = Window.partitionBy(*keys).orderBy("__b")
+    firsts = (b.groupBy(*keys, "__b").agg(F.min(seq).alias("__first"))
+              .withColumn("__next_first", F.lead("__first").over(per_bucket))
+              .drop("__first"))
+    joined = b.join(firsts, [*keys, "__b"])
+    return joined.withColumn(out, F.coalesce("__next_in", "__next_first")).drop("__b", "__next_in", "__next_first")
+
+
+def asof_join_bucketed(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+                       right_cols: list[str], bucket_seconds: int = 86_400) -> DataFrame:
+    """As-of join that spreads a hot key over time buckets.
+
+    Within a (key, bucket) group the last right row at or before each left row is carried
+    forward as in ``asof_join``; a left row with none in its own bucket takes the last
+    right row of the key's earlier buckets, found from one summary row per bucket.
+    Right sorts before left at equal times.
+    """
+    def bucket_of(c):
+        return F.floor(F.unix_micros(F.col(c)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    payload_type = right.select(F.struct(*right_cols)).schema[0].dataType
+    lcols = left.columns
+    l2 = left.select(*lcols, F.col(left_time).alias("__t"), F.lit(1).alias("__side"),
+                     F.lit(None).cast(payload_type).alias("__r"), bucket_of(left_time).alias("__b"))
+    r2 = right.select(*[F.col(key) if c == key else F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols],
+                      F.col(right_time).alias("__t"), F.lit(0).alias("__side"),
+                      F.struct(*right_cols).alias("__r"), bucket_of(right_time).alias("__b"))
+    both = l2.unionByName(r2)
+    inner = (Window.partitionBy(key, "__b").orderBy("__t", "__side")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lefts = both.withColumn("__r", F.last("__r", ignorenulls=True).over(inner)).filter(F.col("__side") == 1)
+    # One summary row per (key, bucket): the bucket's last right row, if any. Carrying the
+    # latest summary from strictly earlier buckets gives the fallback for each bucket.
+    last_right = r2.groupBy(key, "__b").agg(F.max_by("__r", "__t").alias("__last"))
+    left_buckets = lefts.select(key, "__b").distinct().withColumn("__last", F.lit(None).cast(payload_type))
+    timeline = (last_right.unionByName(left_buckets)
+                .groupBy(key, "__b").agg(F.first("__last", ignorenulls=True).alias("__last")))
+    earlier = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    fallback = timeline.withColumn("__prev", F.last("__last", ignorenulls=True).over(earlier)).drop("__last")
+    out = lefts.join(fallback, [key, "__b"], "left").withColumn("__r", F.coalesce("__r", "__prev"))
+    return out.select(*lcols, *[F.col(f"__r.{c}").alias(c) for c in right_cols])

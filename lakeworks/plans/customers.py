@@ -114,7 +114,8 @@ def customers_scd1(spark: SparkSession, base: str, log_dir: str | None = None) -
 def customers_scd2(spark: SparkSession, base: str) -> DataFrame:
     """Customer history, one row per non-delete change, with [valid_from, valid_to)."""
     clean = clean_feed(_feed(spark, base)).dropDuplicates()
-    rows = cdc.scd2(clean, KEYS, "timestamp", F.col("operation") == "DELETE")
+    rows = cdc.scd2(clean, KEYS, "timestamp", F.col("operation") == "DELETE",
+                    bucket=F.floor(F.col("timestamp") / DAY))  # spreads a busy customer over days
     return rows.select(*KEYS, "name", "email", "address", "city", "state", "zip_code",
                        F.col("valid_from").cast("long").alias("valid_from"),
                        F.col("valid_to").cast("long").alias("valid_to"))

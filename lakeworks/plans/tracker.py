@@ -21,7 +21,7 @@ from lakeworks.functions.time import (
     utc_date_from_millis,
 )
 from lakeworks.operators import cdc
-from lakeworks.operators.joins import asof_join, interval_join
+from lakeworks.operators.joins import asof_join_bucketed, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
 from lakeworks.session import scratch_path
@@ -206,7 +206,8 @@ def users_current(users: DataFrame) -> DataFrame:
 
 def users_history(users: DataFrame) -> DataFrame:
     ev = profile_events(users)
-    hist = cdc.scd2(ev, ["user_id"], "time", F.col("update_type") == "delete", tie_order=["offset"])
+    day = F.floor(F.unix_micros("time") / F.lit(86_400_000_000))  # spreads a busy user over days
+    hist = cdc.scd2(ev, ["user_id"], "time", F.col("update_type") == "delete", tie_order=["offset"], bucket=day)
     return hist.select("user_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
                        *PROFILE_FIELDS, "update_type")
 
@@ -475,8 +476,8 @@ def profile_as_of_workout(spark: SparkSession, base: str) -> DataFrame:
     log = _log(spark, base)
     sess = sessions(workout_rows(log)).select("user_id", "session_id", "start_time")
     hist = users_history(user_info_rows(log))
-    joined = asof_join(sess, hist, "user_id", "start_time", "valid_from",
-                       ["valid_from", "valid_to", "gender", "city", "state", "dob"])
+    joined = asof_join_bucketed(sess, hist, "user_id", "start_time", "valid_from",
+                                ["valid_from", "valid_to", "gender", "city", "state", "dob"])
     ok = F.col("valid_to").isNull() | (F.col("start_time") < F.col("valid_to"))
     return joined.select("user_id", "session_id", "start_time",
                          *[F.when(ok, F.col(c)).alias(c) for c in ["gender", "city", "state", "dob"]])

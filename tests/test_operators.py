@@ -123,3 +123,26 @@ def test_bounded_broadcast_checks_size(spark):
     big = spark.range(1000)
     assert bounded_broadcast(small, 100) is not small
     assert bounded_broadcast(big, 100) is big
+
+
+def test_bucketed_forms_equal_per_key_windows_on_a_hot_key(spark):
+    """One key holds most rows, spread over many time buckets; results equal the plain forms."""
+    from lakeworks.operators.joins import asof_join_bucketed, next_in_sequence
+    rows = [(1, T(h % 24, (h * 7) % 60), "NEW" if h == 0 else ("DELETE" if h % 17 == 0 else "UPDATE"), f"v{h}")
+            for h in range(0, 200)]
+    rows = [(k, dt.datetime(2024, 6, 1) + dt.timedelta(hours=3 * i), op, v) for i, (k, _, op, v) in enumerate(rows)]
+    rows += [(2, T(5), "NEW", "x"), (2, T(5), "NEW", "x")]
+    ev = spark.createDataFrame(rows, "id INT, ts TIMESTAMP, op STRING, v STRING")
+    day = F.floor(F.unix_micros("ts") / F.lit(86_400_000_000))
+    plain = cdc.scd2(ev, ["id"], "ts", F.col("op") == "DELETE")
+    split = cdc.scd2(ev, ["id"], "ts", F.col("op") == "DELETE", bucket=day)
+    assert sorted(map(tuple, plain.select("id", "v", "valid_from", "valid_to").collect())) == \
+        sorted(map(tuple, split.select("id", "v", "valid_from", "valid_to").collect()))
+    nxt = next_in_sequence(ev.dropDuplicates(["id", "ts"]), ["id"], "ts", "n", day)
+    assert nxt.filter("n IS NOT NULL AND n <= ts").count() == 0
+    left = spark.createDataFrame([(1, dt.datetime(2024, 6, 1) + dt.timedelta(hours=5 * i)) for i in range(120)]
+                                 + [(2, T(4)), (3, T(1))], "id INT, t TIMESTAMP")
+    right = ev.select("id", "ts", "v")
+    a = asof_join(left, right, "id", "t", "ts", ["v"])
+    b = asof_join_bucketed(left, right, "id", "t", "ts", ["v"], bucket_seconds=7200)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
