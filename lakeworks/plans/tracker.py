@@ -21,7 +21,7 @@ from lakeworks.functions.time import (
     utc_date_from_millis,
 )
 from lakeworks.operators import cdc
-from lakeworks.operators.joins import asof_join_bucketed, interval_join
+from lakeworks.operators.joins import asof_join_bucketed, bounded_broadcast, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
 from lakeworks.session import scratch_path
@@ -123,10 +123,11 @@ def user_info_rows(log: DataFrame, with_partition: bool = False) -> DataFrame:
 
 
 def bronze_rows(log: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Envelope plus UTC date and ISO week part; the small fixed calendar is broadcast."""
-    cal = calendar.select(F.col("date").alias("__cal_date"), "week_part")
+    """Envelope plus UTC date and ISO week part; the calendar (one row per day) is broadcast
+    after its size is checked."""
+    cal = bounded_broadcast(calendar.select(F.col("date").alias("__cal_date"), "week_part"))
     dated = log.withColumn("date", utc_date_from_millis("timestamp"))
-    return (dated.join(F.broadcast(cal), dated["date"] == cal["__cal_date"], "left")
+    return (dated.join(cal, dated["date"] == cal["__cal_date"], "left")
             .select("key", "value", "topic", "partition", "offset", "timestamp", "date", "week_part"))
 
 
