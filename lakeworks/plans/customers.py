@@ -84,6 +84,15 @@ def customer_cdc_clean(spark: SparkSession, base: str, run_log: str | None = Non
     return clean_feed(feed)
 
 
+def customer_cdc_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Change rows that break a dropping rule, kept aside with the names of the rules they break."""
+    from lakeworks.operators.quality import failed_rule_names, keep_passing
+    drop_rules = [r for r in CDC_RULES if r.action == "drop"]
+    feed = _feed(spark, base)
+    passing = F.coalesce(keep_passing(drop_rules), F.lit(False))
+    return feed.filter(~passing).withColumn("failed_rules", failed_rule_names(drop_rules))
+
+
 def expect_fail_gate(spark: SparkSession, base: str) -> DataFrame:
     """Violation report of the gate rule; ``load_customers_gated`` raises when it is positive."""
     counts = rule_counts(_feed(spark, base), [GATE_RULE])
@@ -396,3 +405,12 @@ CUSTOMER_SAFE_EXTRACT_SQL = f"""
   FROM ({CUSTOMERS_SCD1_SQL}) WHERE state IN ('QA')"""
 
 CUSTOMER_CHANGE_STREAM_SQL = f"WITH {_SNAPS} SELECT * FROM hist WHERE _commit_version >= 40"
+
+CUSTOMER_CDC_QUARANTINE_SQL = f"""
+  SELECT *, list_filter(['valid_email', 'valid_id', 'valid_operation'],
+                        lambda x, i: NOT coalesce([regexp_matches(email, '{EMAIL_PATTERN}') OR operation = 'DELETE',
+                                                   customer_id IS NOT NULL, operation IS NOT NULL][i], false))
+           AS failed_rules
+  FROM customer_cdc
+  WHERE NOT coalesce(customer_id IS NOT NULL AND operation IS NOT NULL
+                     AND (regexp_matches(email, '{EMAIL_PATTERN}') OR operation = 'DELETE'), false)"""

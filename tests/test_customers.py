@@ -25,6 +25,7 @@ CASES = [
     (cu.customer_upsert, cu.CUSTOMER_UPSERT_SQL),
     (cu.customer_safe_extract, cu.CUSTOMER_SAFE_EXTRACT_SQL),
     (cu.customer_change_stream, cu.CUSTOMER_CHANGE_STREAM_SQL),
+    (cu.customer_cdc_quarantine, cu.CUSTOMER_CDC_QUARANTINE_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (taxi.taxi_summary_by_route, taxi.TAXI_SUMMARY_BY_ROUTE_SQL),
     (taxi.taxi_layout_rewrite, taxi.TAXI_LAYOUT_REWRITE_SQL),
     (taxi.taxi_zone_filter, taxi.TAXI_ZONE_FILTER_SQL),
+    (taxi.taxi_trips_rejected, taxi.TAXI_TRIPS_REJECTED_SQL),
     (checks.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
     (checks.check_accepted_values, checks.CHECK_ACCEPTED_VALUES_SQL),
     (checks.check_relationships, checks.CHECK_RELATIONSHIPS_SQL),
