@@ -250,10 +250,10 @@ def erase_subjects(tables: dict[str, DataFrame], subjects: DataFrame, subject_de
 
 def close_requests(requests: DataFrame, processed: DataFrame) -> DataFrame:
     """Merge the processed pseudonyms into the request table: matched requests become 'deleted'."""
-    done = processed.select("alt_id").distinct().withColumn("__hit", F.lit(True))
-    return (requests.join(done, "alt_id", "left")
-            .withColumn("status", F.when(F.col("__hit"), F.lit("deleted")).otherwise(F.col("status")))
-            .drop("__hit"))
+    from lakeworks.operators.merge import Clause, merge_clauses
+    done = processed.select("alt_id").distinct()
+    return merge_clauses(requests, done, ["alt_id"],
+                         [Clause("matched", "update", None, {"status": F.lit("deleted")})])
 
 
 # ---------------------------------------------------------------- jobs
@@ -425,8 +425,9 @@ def erasure_propagate(spark: SparkSession, base: str, out_dir: str | None = None
     """Erase requested subjects from every dependent table, then close the requests.
 
     Pseudonyms are resolved against every user id the tables hold before any lookup row
-    is removed. When ``out_dir`` is given, the cleaned tables are written there.
+    is removed; the cleaned tables, history included, are written to ``out_dir``.
     """
+    out_dir = out_dir or scratch_path(spark, "erased")
     log = _log(spark, base)
     requests = erasure_request_rows(user_info_rows(log))
     tables = erasure_dependents(spark, base)
@@ -437,9 +438,8 @@ def erasure_propagate(spark: SparkSession, base: str, out_dir: str | None = None
     subjects = subjects_of(requests, candidates)
     devices = (tables["user_pii_lookup"].join(subjects, "user_id", "left_semi").select("device_id").distinct())
     cleaned = erase_subjects(tables, subjects, devices)
-    if out_dir:
-        for name, df in cleaned.items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    for name, df in cleaned.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     processed = subjects.withColumn("alt_id", pseudonym("user_id"))
     return close_requests(requests, processed)
 
