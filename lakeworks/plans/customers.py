@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import cdc, history as hist
-from lakeworks.operators.merge import assert_unique_keys, merge_changed_only, merge_upsert
+from lakeworks.operators.merge import merge_changed_only, merge_upsert
 from lakeworks.operators.quality import Rule, append_rule_counts, apply_expectations, new_run_id, rule_counts
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table

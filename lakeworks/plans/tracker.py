@@ -27,9 +27,6 @@ from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table, spread_for_cpu
 
-# Envelope schema of the landed log, declared rather than inferred.
-ENVELOPE_DDL = "key BINARY, value BINARY, topic STRING, partition BIGINT, offset BIGINT, timestamp BIGINT"
-
 # Topic-to-schema configuration of the message bodies: field name and type, in order.
 # Epoch seconds are read as decimals so they keep every digit until they are truncated
 # to microseconds; nested objects are parsed with their declared struct type.
