@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.text import chunk_words, clean_text, split_words, tokens, word_count
+from lakeworks.operators.keys import assign_surrogate_keys
 from lakeworks.operators.vectors import topk_cosine, usable
 from lakeworks.session import scratch_path, ship_by_value
 from lakeworks.sources.tables import read_table
@@ -161,9 +162,8 @@ def vector_topk(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
 
 def _search(spark: SparkSession, base: str, k: int, encoder=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     qs = read_table(spark, base, "benchmark")
-    ch = _chunk_table(spark, base)
-    ch_ids = ch.select("chunk_id", "doc_id", "chunk_no", "chunk_text").withColumn(
-        "cid", F.xxhash64("chunk_id"))
+    ch = _chunk_table(spark, base).select("chunk_id", "doc_id", "chunk_no", "chunk_text")
+    ch_ids = assign_surrogate_keys(ch, ["doc_id", "chunk_no"], "cid")  # unique ids, no hash collisions
     q_emb = usable(embed(qs, "text", encoder), "item_id", "embedding")
     c_emb = usable(embed(ch_ids, "chunk_text", encoder), "cid", "embedding")
     hits = topk_cosine(q_emb, c_emb, k)
@@ -239,8 +239,8 @@ def answer_evaluate(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     w = Window.partitionBy("conv_id").orderBy("turn")
     pairs = (conv.withColumn("next_role", F.lead("role").over(w)).withColumn("next_text", F.lead("text").over(w))
              .filter((F.col("role") == "user") & (F.col("next_role") == "assistant"))
-             .select("conv_id", "turn", F.col("text").alias("question"), F.col("next_text").alias("answer"))
-             .withColumn("qid", F.xxhash64("conv_id", "turn")))
+             .select("conv_id", "turn", F.col("text").alias("question"), F.col("next_text").alias("answer")))
+    pairs = assign_surrogate_keys(pairs, ["conv_id", "turn"], "qid")
     bench = read_table(spark, base, "benchmark")
     hits = topk_cosine(usable(hashed_embedding(pairs, "question"), "qid", "embedding"),
                        usable(hashed_embedding(bench, "text"), "item_id", "embedding"), k)
