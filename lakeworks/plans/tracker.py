@@ -24,7 +24,7 @@ from lakeworks.operators import cdc
 from lakeworks.operators.joins import asof_join_bucketed, bounded_broadcast, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
-from lakeworks.session import scratch_path
+from lakeworks.session import checkpoint_root, scratch_path
 from lakeworks.sources.tables import read_table, spread_for_cpu
 
 # Topic-to-schema configuration of the message bodies: field name and type, in order.
@@ -421,21 +421,26 @@ def erasure_dependents(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 def erasure_propagate(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Erase requested subjects from every dependent table, then close the requests.
 
-    Pseudonyms are resolved against every user id the tables hold before any lookup row
-    is removed; the cleaned tables, history included, are written to ``out_dir``.
+    The dependent tables are stored first, as they stand before erasure; pseudonyms are
+    resolved against every user id those tables hold before any lookup row is removed,
+    and the cleaned tables, history included, are written to ``out_dir``.
     """
     out_dir = out_dir or scratch_path(spark, "erased")
-    log = _log(spark, base)
-    requests = erasure_request_rows(user_info_rows(log))
-    tables = erasure_dependents(spark, base)
+    stored_dir = scratch_path(spark, "erasure_inputs")
+    requests = erasure_request_rows(user_info_rows(_log(spark, base)))
+    tables = {}
+    for name, df in erasure_dependents(spark, base).items():
+        df.write.mode("overwrite").parquet(f"{stored_dir}/{name}")
+        tables[name] = spark.read.parquet(f"{stored_dir}/{name}")
     candidates = None
     for df in tables.values():
         ids = df.select("user_id")
         candidates = ids if candidates is None else candidates.unionByName(ids)
     subjects = subjects_of(requests, candidates)
-    devices = (tables["user_pii_lookup"].join(subjects, "user_id", "left_semi").select("device_id").distinct())
-    cleaned = erase_subjects(tables, subjects, devices)
-    for name, df in cleaned.items():
+    checkpoint_root(spark)
+    subjects = subjects.checkpoint()  # resolved once, before any lookup row is removed
+    devices = tables["user_pii_lookup"].join(subjects, "user_id", "left_semi").select("device_id").distinct()
+    for name, df in erase_subjects(tables, subjects, devices).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     processed = subjects.withColumn("alt_id", pseudonym("user_id"))
     return close_requests(requests, processed)
