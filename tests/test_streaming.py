@@ -75,3 +75,27 @@ def test_raw_scoring_stream_equals_batch(spark, sf001, tmp_path):
     batch = churn.churn_score_raw(spark, sf001, out_dir=str(tmp_path / "b"))
     stream = churn.churn_score_raw(spark, sf001, out_dir=str(tmp_path / "s"), stream=True)
     assert rows_of_spark(stream) == rows_of_spark(batch)
+
+
+def test_change_stream_restart_continues_after_the_last_version(spark, sf001, tmp_path):
+    from lakeworks.operators import history as hist
+    from lakeworks.streaming.runner import run_available
+    h = customers.history_rows(customers.clean_feed(read_table(spark, sf001, "customer_cdc")))
+    changes = str(tmp_path / "changes")
+    h.write.partitionBy("_commit_version").parquet(changes)
+    schema = spark.read.parquet(changes).schema
+    stream = spark.readStream.schema(schema).parquet(changes).filter(F.col("_commit_version") >= 40)
+    out, ckpt = str(tmp_path / "consumed"), str(tmp_path / "ckpt")
+    run_available(stream, ckpt, fmt="parquet", path=out)
+    first = spark.read.parquet(out).count()
+    latest = hist.last_version(h)
+    now = hist.snapshot_as_of(h, customers.KEYS, latest).select(*customers.KEYS, *customers.VALUE_COLS)
+    then = hist.snapshot_as_of(h, customers.KEYS, 30).select(*customers.KEYS, *customers.VALUE_COLS)
+    restore = hist.diff_snapshots(now, then, customers.KEYS, latest + 1, images=False).withColumn(
+        "_commit_timestamp", F.current_timestamp())
+    restore.select(*h.columns).write.mode("append").partitionBy("_commit_version").parquet(changes)
+    stream = spark.readStream.schema(schema).parquet(changes).filter(F.col("_commit_version") >= 40)
+    run_available(stream, ckpt, fmt="parquet", path=out)
+    consumed = spark.read.parquet(out)
+    assert consumed.count() == first + restore.count()
+    assert consumed.groupBy("customer_id", "_commit_version").count().filter("count > 1").count() == 0
