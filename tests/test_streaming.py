@@ -99,3 +99,25 @@ def test_change_stream_restart_continues_after_the_last_version(spark, sf001, tm
     consumed = spark.read.parquet(out)
     assert consumed.count() == first + restore.count()
     assert consumed.groupBy("customer_id", "_commit_version").count().filter("count > 1").count() == 0
+
+
+def test_enrichment_reads_the_registry_anew_and_does_not_retry(spark, odd, tmp_path):
+    base = tmp_path / "base"
+    log = read_table(spark, odd, "tracker_log")
+    registry = read_table(spark, odd, "device_registry")
+    workouts = tracker.workout_rows(log).filter("user_id IS NOT NULL")
+    user = workouts.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()["user_id"]
+    cut = 1720000000000
+    log.filter(F.col("timestamp") < cut).write.parquet(str(base / "tracker_log.parquet"))
+    registry.filter(F.col("user_id") != user).write.parquet(str(base / "device_registry.parquet"))
+    out = str(tmp_path / "enriched")
+    tracker.workout_device_enrich(spark, str(base), out_dir=out)
+    log.filter(F.col("timestamp") >= cut).write.mode("append").parquet(str(base / "tracker_log.parquet"))
+    registry.write.mode("overwrite").parquet(str(tmp_path / "registry_full"))
+    spark.read.parquet(str(tmp_path / "registry_full")).write.mode("overwrite").parquet(
+        str(base / "device_registry.parquet"))
+    got = tracker.workout_device_enrich(spark, str(base), out_dir=out).filter(F.col("user_id") == user)
+    late_offsets = (tracker.workout_rows(log.filter(F.col("timestamp") >= cut))
+                    .filter(F.col("user_id") == user).select("offset").distinct())
+    assert got.count() > 0
+    assert got.join(late_offsets, "offset", "left_anti").count() == 0
