@@ -81,3 +81,20 @@ def test_forest_quality_bound(spark):
     labels = churn.churn_clean_features(spark, base).select(churn.KEY, churn.label_col().alias("label"))
     auc = churn.auc_of(scored.join(labels, churn.KEY).withColumnRenamed("probability", "score"))
     assert auc >= 0.74
+
+
+def test_grid_has_twelve_settings_and_one_best(spark, sf001):
+    grid = churn.churn_tune_grid(spark, sf001).collect()
+    assert len(grid) == 12 and sum(r["is_best"] for r in grid) == 1
+    best = max(r["mean_auc"] for r in grid)
+    assert [r for r in grid if r["is_best"]][0]["mean_auc"] == best
+
+
+def test_search_trials_are_distinct_and_recorded(spark, sf001, tmp_path):
+    runs = str(tmp_path / "runs")
+    trials = churn.churn_tune_search(spark, sf001, runs_path=runs).collect()
+    assert [r["trial"] for r in trials] == [1, 2, 3, 4, 5]
+    depths = [r["max_depth"] for r in trials]
+    assert len(set(depths)) == 5
+    assert all(d is None or 5 <= d <= 50 for d in depths)
+    assert spark.read.parquet(runs).filter("experiment = 'churn_tune_search'").count() == 5
