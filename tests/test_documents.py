@@ -73,3 +73,22 @@ def test_second_sync_embeds_nothing_new(spark, sf001):
     first = first.cache()
     second, _ = docs.sync_index(first, src)
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
+
+
+def test_search_rerank_and_prompt_shapes(spark, sf001):
+    hits = docs.vector_text_search(spark, sf001).toPandas()
+    assert set(hits.groupby("item_id")["rank"].apply(lambda r: tuple(sorted(r)))) == {(1, 2, 3, 4, 5)}
+    for _, g in hits.sort_values(["item_id", "rank"]).groupby("item_id"):
+        assert list(g["score"]) == sorted(g["score"], reverse=True)
+    rr = docs.rerank(spark, sf001).toPandas()
+    assert rr.groupby("item_id").size().max() <= 3
+    prompts = docs.prompt_assemble(spark, sf001).toPandas()
+    questions = spark.read.parquet(f"{sf001}/benchmark.parquet").count()
+    assert len(prompts) == questions
+    assert all(q in p for q, p in zip(prompts["question"], prompts["prompt"]))
+
+
+def test_generator_answers_each_prompt(spark, sf001):
+    # a made-up generator for the test: echoes the prompt length
+    out = docs.prompt_assemble(spark, sf001, generator=lambda ps: [str(len(p)) for p in ps]).toPandas()
+    assert all(a == str(len(p)) for a, p in zip(out["answer"], out["prompt"]))
