@@ -92,3 +92,11 @@ def test_generator_answers_each_prompt(spark, sf001):
     # a made-up generator for the test: echoes the prompt length
     out = docs.prompt_assemble(spark, sf001, generator=lambda ps: [str(len(p)) for p in ps]).toPandas()
     assert all(a == str(len(p)) for a, p in zip(out["answer"], out["prompt"]))
+
+
+def test_answer_scores_are_shares(spark, sf001):
+    ev = docs.answer_evaluate(spark, sf001)
+    assert ev.filter("answer_similarity < 0 OR answer_similarity > 1 "
+                     "OR context_relevance < 0 OR context_relevance > 1").count() == 0
+    conv = spark.read.parquet(f"{sf001}/conversations.parquet")
+    assert ev.select("conv_id", "turn").distinct().count() == ev.count() <= conv.count()

@@ -79,3 +79,10 @@ def test_adding_a_constraint_checks_existing_rows(spark, sf001, tmp_path):
     with pytest.raises(checks.ConstraintViolation):
         checks.add_constraint(spark, path, ("passengers_positive", "check", "passenger_count > 0"))
     assert checks.declared_constraints(spark, path) == declared
+
+
+def test_lineage_has_an_edge_per_validated_dataset(spark, sf001, tmp_path):
+    edges = checks.lineage_audit_report(spark, sf001, log_path=str(tmp_path / "log"))
+    got = {(r["input_dataset"], r["output_dataset"]) for r in edges.collect()}
+    assert got == {("tracker_log", "bpm_silver"), ("customer_cdc", "customer_cdc_clean"),
+                   ("taxi_trips", "taxi_trips_silver")}
