@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import sharding
+from lakeworks.llm import quality, sharding
 from lakeworks.sources.tables import read_table
 
 SHARDS = 8
@@ -21,3 +21,10 @@ def shard_documents(spark: SparkSession, base: str) -> DataFrame:
     return placed.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    judged = quality.judge(read_table(spark, base, "documents").select("doc_id", "text", "lang", "source"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("row.doc_id", *[f"stats.{c}" for c in counts], "base_failed", "kept", "distance")
