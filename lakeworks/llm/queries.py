@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import quality, sharding, simhash
+from lakeworks.llm import language_id, quality, sharding, simhash
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table
 
@@ -39,3 +39,13 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return simhash.clusters(spark.read.parquet(path), "doc_id").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    part = F.crc32(F.col("doc_id").cast("string")) % 4
+    model = language_id.fit(docs.filter(part != 2))
+    return docs.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"),
+                       language_id.identified(model, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
