@@ -15,7 +15,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.session import scratch_path
+from lakeworks.session import stored
 
 WHITE = " \t\n\x0b\f\r"
 WINDOW = 5
@@ -138,33 +138,33 @@ def estimates(rows: DataFrame, group: list[str]) -> DataFrame:
                              F.array(*diagonal).alias("root"))
     for _ in range(STEPS):
         # A step's few rows are stored, or the next step would repeat all steps before it.
-        far = rows.join(found.checkpoint(), group).withColumn("d", _distance(x, F.col("centre"), F.col("root")))
+        far = rows.join(stored(found, "estimates"), group).withColumn("d", _distance(x, F.col("centre"), F.col("root")))
         cut = far.groupBy(*group).agg(F.percentile_approx("d", CORE_SHARE).alias("cut"))
         found = _estimate(far.join(cut, group).filter("d <= cut"), group)
-    found = found.checkpoint()
+    found = stored(found, "estimates")
     far = rows.join(found, group).withColumn("d", _distance(x, F.col("centre"), F.col("root")))
     middle = far.groupBy(*group).agg(F.percentile_approx("d", 0.5).alias("middle"))
     # A core is narrower than its group; the median distance puts that right.
-    return found.join(middle, group).withColumn(
-        "scale", F.greatest(F.col("middle") / chi_square_quantile(0.5, p), F.lit(1.0))).drop("middle").checkpoint()
+    scale = F.greatest(F.col("middle") / chi_square_quantile(0.5, p), F.lit(1.0))
+    return stored(found.join(middle, group).withColumn("scale", scale).drop("middle"), "estimates")
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+          carry: list[str] | None = None) -> DataFrame:
     """The input's columns as struct ``row``, with ``stats``, ``base_failed``, ``distance`` and ``kept``.
 
+    ``carry`` names the columns to return, if not all: what is carried is stored once on the way.
+
     ``distance`` is the squared Mahalanobis distance within the row's language and source (null
     counts as a value of its own), divided by the group's scale. Rows that break a fixed limit are
     rejected and do not take part in the estimates. Repeated rows are judged alike; an empty table
     gives no rows.
     """
-    spark = docs.sparkSession
     key = lambda c: F.to_json(F.struct(F.col(f"row.`{c}`").cast("string").alias("v")))
-    path = scratch_path(spark, "text-statistics")
-    (with_statistics(docs, text)
-     .select("row", "stats", base_failed(F.col("stats")).alias("base_failed"), key(lang).alias("language"),
-             key(source).alias("origin"), _features(F.col("stats")).alias("x"))
-     .write.parquet(path))
-    rows, group = spark.read.parquet(path), ["language", "origin"]
+    row = F.struct(*[F.col(f"row.`{c}`") for c in (docs.columns if carry is None else carry)])
+    rows, group = stored(with_statistics(docs, text).select(
+        row.alias("row"), "stats", base_failed(F.col("stats")).alias("base_failed"), key(lang).alias("language"),
+        key(source).alias("origin"), _features(F.col("stats")).alias("x")), "text-statistics"), ["language", "origin"]
     found = estimates(rows.filter("not base_failed").select(*group, "x"), group)
     limit = chi_square_quantile(REJECT_BEYOND, len(FEATURES))
     distance = _distance(F.col("x"), F.col("centre"), F.col("root")) / F.col("scale")

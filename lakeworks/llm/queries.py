@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import language_id, quality, sharding, simhash
-from lakeworks.session import scratch_path
+from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
 SHARDS = 8
@@ -26,17 +26,15 @@ def shard_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    judged = quality.judge(read_table(spark, base, "documents").select("doc_id", "text", "lang", "source"))
+    judged = quality.judge(read_table(spark, base, "documents"), carry=["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("row.doc_id", *[f"stats.{c}" for c in counts], "base_failed", "kept", "distance")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document its near copies lead to."""
-    path = scratch_path(spark, "fingerprints")
-    (simhash.with_fingerprint(read_table(spark, base, "documents").select("doc_id", "text"))
-     .select("doc_id", "fingerprint").write.parquet(path))
-    return simhash.clusters(spark.read.parquet(path), "doc_id").select(
+    prints = simhash.with_fingerprint(read_table(spark, base, "documents")).select("doc_id", "fingerprint")
+    return simhash.clusters(stored(prints, "fingerprints"), "doc_id").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"))
 
