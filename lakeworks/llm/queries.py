@@ -5,10 +5,12 @@ Each takes a session and the folder, works on the whole table and returns its fu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import language_id, quality, sharding, simhash
+from lakeworks.llm import language_id, packing, quality, sharding, simhash
 from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
@@ -47,3 +49,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"),
                        language_id.identified(model, F.col("text")).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def packed_documents(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of every document stands in training sequences of 4,096 tokens."""
+    return packed(read_table(spark, base, "documents").select("doc_id", "text"), tokenizers)
+
+
+def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The places of the pieces, by document, with a checksum of their ids."""
+    found = packing.pack(docs, f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return found.select("row.doc_id", F.col("piece").cast("int").alias("piece"), "start", "length",
+                        F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
