@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import language_id, packing, quality, sharding, simhash
+from lakeworks.llm import language_id, licenses, packing, quality, sharding, simhash, url_reputation
 from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
@@ -61,3 +61,27 @@ def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     found = packing.pack(docs, f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return found.select("row.doc_id", F.col("piece").cast("int").alias("piece"), "start", "length",
                         F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def page_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict on every page's URL; a page's outcome is the quality label under its id, if it has one."""
+    labels = read_table(spark, base, "labels").groupBy(F.col("doc_id").alias("page_id")).agg(
+        (F.avg("quality") >= 0.5).alias("good"))
+    pages = read_table(spark, base, "pages").select("page_id", "url").join(labels, "page_id", "left")
+    return url_reputation.judge_urls(pages, URL_RULES).select(
+        "row.page_id", "host", "path", "rule", "verdict", "good_share")
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Licence phrases and statements of every document."""
+    found = licenses.find_licenses(read_table(spark, base, "documents"))
+    names = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts = F.col("places.start")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), names(F.col("places.label")).alias("base_labels"),
+        names(F.concat("places.label", "spans.label")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.part"), F.lit(0.0))).alias("score"))
