@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import language_id, licenses, packing, quality, sharding, simhash, url_reputation
+from lakeworks.llm import language_id, lexicon, licenses, packing, quality, sharding, simhash, url_reputation
 from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
@@ -85,3 +85,12 @@ def document_licenses(spark: SparkSession, base: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), names(F.col("places.label")).alias("base_labels"),
         names(F.concat("places.label", "spans.label")).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.part"), F.lit(0.0))).alias("score"))
+
+
+def document_round_trip(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids and of the text they decode to."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    found = lexicon.round_trip(docs, model, lexicon.build_lexicon(docs, model))
+    return found.select("row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
