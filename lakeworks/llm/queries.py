@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import language_id, lexicon, licenses, packing, quality, sharding, simhash, url_reputation
+from lakeworks.llm import language_id, lexicon, licenses, packing, quality, sharding, simhash, token_counts, url_reputation
 from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
@@ -94,3 +94,13 @@ def document_round_trip(spark: SparkSession, base: str, tokenizers: str | None =
     found = lexicon.round_trip(docs, model, lexicon.build_lexicon(docs, model))
     return found.select("row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+CONTEXT = 4096
+
+
+def document_token_counts(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return token_counts.count_tokens(read_table(spark, base, "documents"), model).withColumn(
+        "over_limit", F.col("n_tokens") > CONTEXT)
