@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import language_id, lexicon, licenses, packing, quality, sharding, simhash, token_counts, url_reputation
+from lakeworks.llm import embedding_links, language_id, lexicon, licenses, packing, quality, sharding, simhash, token_counts, url_reputation
 from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
@@ -104,3 +104,10 @@ def document_token_counts(spark: SparkSession, base: str, tokenizers: str | None
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     return token_counts.count_tokens(read_table(spark, base, "documents"), model).withColumn(
         "over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links of every embedding at a cosine of 0.9 or more, and the one that stands for its component."""
+    found = embedding_links.link_embeddings(read_table(spark, base, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("vec_id") == F.col("component"), F.lit(False)).alias("kept"))

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.llm.buckets import in_buckets, join_clusters, whole_buckets
 from lakeworks.llm.components import connected
 
 BITS = 64
@@ -91,10 +92,7 @@ def _forest(prints: np.ndarray, group: np.ndarray, radius: int) -> tuple[np.ndar
     """Links that join the same rows as all close pairs do: each row with the first of its cluster."""
     root = np.arange(len(prints))
     for a, b in close_pairs(prints, group, radius):
-        while len(apart := np.flatnonzero(root[a] != root[b])):
-            low, high = np.sort([root[a[apart[0]]], root[b[apart[0]]]])
-            root[root == high] = low
-            a, b = a[apart], b[apart]
+        join_clusters(root, a, b)
     moved = np.flatnonzero(root != np.arange(len(prints)))
     return prints[moved], prints[root[moved]]
 
@@ -114,14 +112,8 @@ def _compare(radius: int):
                 if len(i):
                     a, b = _forest(prints[i], group[i], radius)
                     yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
-        rest = None
-        for part in parts:
-            rows = part if rest is None else pd.concat([rest, part], ignore_index=True)
-            last = int(np.searchsorted(rows.bucket.to_numpy(), rows.bucket.iloc[-1])) if len(rows) else 0
-            rest = rows.iloc[last:]
-            yield from found(rows.iloc[:last]) if last else ()
-        if rest is not None and len(rest):
-            yield from found(rest)
+        for rows in whole_buckets(parts):
+            yield from found(rows)
     return links
 
 
@@ -138,18 +130,8 @@ def linked(prints: DataFrame, radius: int) -> DataFrame:
     distinct = prints.select("fingerprint").filter("fingerprint is not null").distinct().checkpoint()
     rows = distinct.select("fingerprint", F.posexplode(F.array(*[
         F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("bands", "key"))
-    large = (rows.groupBy("bands", "key").count().filter(F.col("count") > BLOCK)
-             .withColumn("blocks", F.ceil(F.col("count") / BLOCK)).drop("count"))
-    rows = rows.join(large, ["bands", "key"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    # A row of a cut bucket meets every other block once; rows of its own block come along each time.
-    other = F.when(F.col("blocks") > 1, F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != own)) \
-        .otherwise(F.array(F.lit(0).cast("bigint")))
-    rows = (rows.select("bands", "key", "fingerprint", own.alias("own"), F.explode(other).alias("other"))
-            .select(F.xxhash64("bands", "key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
-                    "fingerprint"))
-    edges = (rows.repartition("bucket").sortWithinPartitions("bucket")
-             .mapInPandas(_compare(radius), "a long, b long"))
+    edges = in_buckets(rows, ["bands", "key"], "fingerprint", BLOCK).select("bucket", "fingerprint").mapInPandas(
+        _compare(radius), "a long, b long")
     return connected(edges).withColumnRenamed("node", "fingerprint")
 
 
