@@ -59,16 +59,6 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     return joined.select(*lcols, *[F.col(f"{payload}.{c}").alias(c) for c in right_cols])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned unchanged
-    and joins by shuffle, where adaptive execution can still pick a broadcast at runtime.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def next_in_sequence(df: DataFrame, keys: list[str], seq: str, out: str, bucket: Column) -> DataFrame:
     """Add ``out`` = the key's next ``seq`` value, without a window over a whole key.
 

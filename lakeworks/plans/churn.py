@@ -38,6 +38,7 @@ from lakeworks.operators.features import (
 )
 from lakeworks.operators.merge import assert_unique_keys
 from lakeworks.session import checkpoint_root, scratch_path
+from lakeworks.sources.files import exists
 from lakeworks.sources.tables import read_table
 
 KEY, TARGET = "customerID", "Churn"
@@ -428,11 +429,10 @@ def churn_tune_search(spark: SparkSession, base: str, runs_path: str | None = No
                       seed: int = SEED) -> DataFrame:
     """Seeded budgeted search of tree depth by 3-fold F1 of the churn class; trials run in parallel."""
     prep = Prepared(spark, base)
-    space = [None] + list(range(5, 51))
+    space = list(range(5, 31))  # MLlib fits no deeper trees
     depths = random.Random(seed).sample(space, min(budget, len(space)))
     dt = DecisionTreeClassifier(seed=SEED, labelCol="label", featuresCol="features")
-    # MLlib trees stop at depth 30; an unlimited or deeper request is fitted at that limit.
-    grid = [{dt.maxDepth: min(d if d is not None else 30, 30)} for d in depths]
+    grid = [{dt.maxDepth: d} for d in depths]
     ev = MulticlassClassificationEvaluator(labelCol="label", metricName="fMeasureByLabel", metricLabel=1.0)
     cv = CrossValidator(estimator=Pipeline(stages=[assembler(prep.features), dt]), estimatorParamMaps=grid,
                         evaluator=ev, numFolds=3, seed=seed, parallelism=len(grid))
@@ -496,14 +496,24 @@ def scored_customers(model: PipelineModel, encoded: DataFrame) -> DataFrame:
                     F.when(F.col("probability_yes") > 0.5, "Yes").otherwise("No").alias("prediction"))
 
 
+def record_answers(answers: DataFrame, path: str) -> DataFrame:
+    """Append answers to a table under a new run id, and return those of this run as stored."""
+    run = uuid.uuid4().hex
+    answers.withColumn("run_id", F.lit(run)).write.mode("append").parquet(path)
+    return answers.sparkSession.read.parquet(path).filter(F.col("run_id") == run).drop("run_id")
+
+
 def churn_score_batch(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
-    """Every customer scored with the saved forest; predictions appended to a scored table."""
+    """Every customer scored with the saved forest; predictions appended to a scored table.
+
+    A forest is trained only if ``model_dir`` has none. Returns this run's predictions.
+    """
     model_dir = model_dir or scratch_path(spark, "churn_forest")
     prep = Prepared(spark, base)
-    model = train_forest(prep, f"{model_dir}/model")
+    saved = f"{model_dir}/model"
+    model = PipelineModel.load(saved) if exists(spark, saved) else train_forest(prep, saved)
     scored = scored_customers(model, prep.encoded)
-    scored.withColumn("scored_at", F.current_timestamp()).write.mode("append").parquet(f"{model_dir}/scored")
-    return spark.read.parquet(f"{model_dir}/scored").drop("scored_at")
+    return record_answers(scored.withColumn("scored_at", F.current_timestamp()), f"{model_dir}/scored").drop("scored_at")
 
 
 def serving_table(prep: Prepared, table_dir: str) -> DataFrame:
@@ -556,7 +566,8 @@ def churn_score_raw(spark: SparkSession, base: str, out_dir: str | None = None,
             scored = score_raw(spark, batch, encoder, model, drop)
             scored.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch={batch_id}")
         run_available(table_stream(spark, base, "subscribers"), f"{out_dir}/_ckpt", sink)
-    return spark.read.parquet(f"{out_dir}/predictions").select(KEY, "probability_yes", "prediction")
+    # A record that arrives again in a later micro-batch has the same answer.
+    return spark.read.parquet(f"{out_dir}/predictions").select(KEY, "probability_yes", "prediction").dropDuplicates([KEY])
 
 
 def churn_score_traffic_split(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -574,8 +585,7 @@ def churn_score_traffic_split(spark: SparkSession, base: str, out_dir: str | Non
         parts.append(part)
     answers = parts[0].unionByName(parts[1]).withColumn(
         "prediction", F.when(F.col("probability_yes") > 0.5, "Yes").otherwise("No"))
-    answers.withColumn("request_time", F.current_timestamp()).write.mode("append").parquet(f"{out_dir}/captured")
-    return spark.read.parquet(f"{out_dir}/captured").drop("request_time")
+    return record_answers(answers.withColumn("request_time", F.current_timestamp()), f"{out_dir}/captured").drop("request_time")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

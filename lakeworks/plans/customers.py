@@ -14,6 +14,7 @@ from lakeworks.operators import cdc, history as hist
 from lakeworks.operators.merge import merge_changed_only, merge_upsert
 from lakeworks.operators.quality import Rule, append_rule_counts, apply_expectations, new_run_id, rule_counts
 from lakeworks.session import scratch_path
+from lakeworks.sources.files import exists
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming.runner import run_available
 
@@ -130,12 +131,20 @@ def customers_scd2(spark: SparkSession, base: str) -> DataFrame:
                        F.col("valid_to").cast("long").alias("valid_to"))
 
 
+def store_versions(history: DataFrame, path: str) -> None:
+    """Append the versions that the history table at ``path`` does not have yet."""
+    spark = history.sparkSession
+    if exists(spark, f"{path}/_SUCCESS"):
+        history = history.filter(F.col("_commit_version") > hist.last_version(spark.read.parquet(path)))
+    history.write.mode("append").partitionBy("_commit_version").parquet(path)
+
+
 def customer_history(spark: SparkSession, base: str, history_dir: str | None = None) -> DataFrame:
     """Change rows of the customer table, one version per day of the feed, written by one job
     into a history table partitioned by version and read back."""
     history_dir = history_dir or scratch_path(spark, "customer_history")
     h = _history(spark, base)
-    h.write.mode("overwrite").partitionBy("_commit_version").parquet(history_dir)
+    store_versions(h, history_dir)
     stored = spark.read.parquet(history_dir)
     return stored.withColumn("_commit_version", F.col("_commit_version").cast("long")).select(*h.columns)
 
@@ -173,7 +182,7 @@ def history_retention(spark: SparkSession, base: str, retention_days: int = 7, d
 def snapshot_restore(spark: SparkSession, base: str, version: int = 30, history_dir: str | None = None) -> DataFrame:
     """Restore the table to ``version`` by appending a RESTORE version to the stored history."""
     history_dir = history_dir or scratch_path(spark, "customer_history")
-    _history(spark, base).write.mode("overwrite").partitionBy("_commit_version").parquet(f"{history_dir}/changes")
+    store_versions(_history(spark, base), f"{history_dir}/changes")
     stored = spark.read.parquet(f"{history_dir}/changes")
     latest = hist.last_version(stored)
     now = hist.snapshot_as_of(stored, KEYS, latest).select(*KEYS, *VALUE_COLS)
@@ -192,8 +201,9 @@ def table_sync(spark: SparkSession, base: str, start: int = 30, copy_dir: str |
     """Independent copy brought up to date by applying history since the copy's recorded version."""
     copy_dir = copy_dir or scratch_path(spark, "customer_copy")
     h = _history(spark, base)
-    hist.snapshot_as_of(h, KEYS, start).select(*KEYS, *VALUE_COLS).write.mode("overwrite").parquet(f"{copy_dir}/v{start}")
-    hist.write_sync_state(spark, f"{copy_dir}/_state", start)
+    if not exists(spark, f"{copy_dir}/_state"):
+        hist.snapshot_as_of(h, KEYS, start).select(*KEYS, *VALUE_COLS).write.mode("overwrite").parquet(f"{copy_dir}/v{start}")
+        hist.write_sync_state(spark, f"{copy_dir}/_state", start)
     for _ in range(2):  # a second run finds nothing new and leaves the copy unchanged
         synced = hist.read_sync_state(spark, f"{copy_dir}/_state")
         latest = hist.last_version(h)
@@ -236,7 +246,7 @@ def customer_safe_extract(spark: SparkSession, base: str, allowed_states: list[s
     cur = current_rows(clean_feed(_feed(spark, base)))
     if "admins" in (principal_groups or set()):
         return cur.select("customer_id", "name", F.col("email").alias("email_masked"), "address", "city", "state")
-    allowed = allowed_states or ["QA"]
+    allowed = ["QA"] if allowed_states is None else allowed_states
     return (cur.filter(F.col("state").isin(allowed))
             .select("customer_id", "name", F.expr(f"{MASK_FUNCTION}(email)").alias("email_masked"),
                     F.lit("REDACTED").alias("address"), "city", "state"))
@@ -247,7 +257,7 @@ def customer_change_stream(spark: SparkSession, base: str, start_version: int =
     """Stream the stored history from a starting version into a sink; a restart continues where it stopped."""
     history_dir = history_dir or scratch_path(spark, "customer_history_stream")
     h = _history(spark, base)
-    h.write.mode("overwrite").partitionBy("_commit_version").parquet(f"{history_dir}/changes")
+    store_versions(h, f"{history_dir}/changes")
     schema = spark.read.parquet(f"{history_dir}/changes").schema
     stream = (spark.readStream.schema(schema).parquet(f"{history_dir}/changes")
               .filter(F.col("_commit_version") >= start_version))

@@ -77,7 +77,7 @@ def with_chunk_id(ch: DataFrame) -> DataFrame:
 
 def hashed_embedding(df: DataFrame, text_col: str, out: str = "embedding", dims: int = EMBED_DIMS) -> DataFrame:
     """Default encoder: hashed term counts of the lower-cased tokens, computed in the JVM."""
-    tok = df.withColumn("__tok", tokens(F.col(text_col)))
+    tok = df.withColumn("__tok", F.coalesce(tokens(F.col(text_col)), F.array().cast("array<string>")))
     tf = HashingTF(inputCol="__tok", outputCol="__tf", numFeatures=dims).transform(tok)
     return tf.withColumn(out, vector_to_array("__tf", "float32")).drop("__tok", "__tf")
 
@@ -235,12 +235,12 @@ def answer_evaluate(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     reference. answer_similarity is token F1 with the reference; context_relevance the
     share of the answer's tokens found in the context.
     """
-    conv = read_table(spark, base, "conversations")
-    w = Window.partitionBy("conv_id").orderBy("turn")
+    conv = read_table(spark, base, "conversations").distinct()
+    w = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     pairs = (conv.withColumn("next_role", F.lead("role").over(w)).withColumn("next_text", F.lead("text").over(w))
              .filter((F.col("role") == "user") & (F.col("next_role") == "assistant"))
              .select("conv_id", "turn", F.col("text").alias("question"), F.col("next_text").alias("answer")))
-    pairs = assign_surrogate_keys(pairs, ["conv_id", "turn"], "qid")
+    pairs = assign_surrogate_keys(pairs, ["conv_id", "turn", "question", "answer"], "qid")
     bench = read_table(spark, base, "benchmark")
     hits = topk_cosine(usable(hashed_embedding(pairs, "question"), "qid", "embedding"),
                        usable(hashed_embedding(bench, "text"), "item_id", "embedding"), k)

@@ -188,7 +188,10 @@ def fact_sales_load(spark: SparkSession, base: str, cutoff: int = LOAD_CUTOFF) -
     prod = product_dimension(orders, read_table(spark, base, "products"), cutoff, scratch_path(spark, "dim_product"))
     fact = None
     for load in _two_loads(orders, cutoff):
+        # An order id with several versions gives one fact per line: the least by its values.
         rows = fact_rows(load, cust, prod)
+        values = [c for c in rows.columns if c not in ("order_id", "line")]
+        rows = rows.groupBy("order_id", "line").agg(F.min(F.struct(*values)).alias("v")).select("order_id", "line", "v.*")
         fact = rows if fact is None else merge_insert_only(fact, rows, ["order_id", "line"])
     return fact
 

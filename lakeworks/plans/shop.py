@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.time import utc_date
-from lakeworks.operators.joins import bounded_broadcast
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming.runner import run_available, table_stream
@@ -58,7 +57,7 @@ def item_revenue_by_product(spark: SparkSession, base: str) -> DataFrame:
     ev = _events(spark, base).filter(F.col("event_name") == "finalize").distinct()
     lines = ev.select(F.xxhash64(*ev.columns).alias("__h"), F.struct(*ev.columns).alias("__ev"),
                       F.explode("items").alias("it"))
-    products = bounded_broadcast(read_table(spark, base, "products").select("item_id", "name", "category"))
+    products = read_table(spark, base, "products").select("item_id", "name", "category")
     joined = lines.join(products, F.col("it.item_id") == products["item_id"])
     return (joined.groupBy("item_id", "name", "category")
             .agg(F.sum("it.quantity").alias("units"),

@@ -21,7 +21,7 @@ from lakeworks.functions.time import (
     utc_date_from_millis,
 )
 from lakeworks.operators import cdc
-from lakeworks.operators.joins import asof_join_bucketed, bounded_broadcast, interval_join
+from lakeworks.operators.joins import asof_join_bucketed, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
 from lakeworks.session import checkpoint_root, scratch_path
@@ -73,13 +73,19 @@ def topic_body(log: DataFrame, topic: str) -> DataFrame:
     raw = [f"__j_{n}" for n in names]
     rows = log.filter(F.col("topic") == topic)
     keep = [c for c in rows.columns if c not in ("value",)]
-    tupled = rows.select(*keep, F.json_tuple(F.col("value").cast("string"), *names).alias(*raw))
+    # json_tuple rounds numbers to doubles, so decimals are read from the body itself.
+    exact = ", ".join(f"{n} {t}" for n, t in fields if t.startswith("decimal"))
+    if exact:
+        rows = rows.withColumn("__exact", F.from_json(F.col("value").cast("string"), exact))
+    tupled = rows.select(*keep, *(["__exact"] if exact else []), F.json_tuple(F.col("value").cast("string"), *names).alias(*raw))
     typed = []
     for (name, dtype), r in zip(fields, raw):
         if dtype.startswith("struct"):
             typed.append(F.from_json(F.col(r), dtype).alias(name))
         elif dtype == "string":
             typed.append(F.col(r).alias(name))
+        elif dtype.startswith("decimal"):
+            typed.append(F.coalesce(F.col("__exact")[name], F.col(r).try_cast(dtype)).alias(name))
         else:
             typed.append(F.col(r).try_cast(dtype).alias(name))
     return tupled.select(*keep, F.struct(*typed).alias("v"))
@@ -122,7 +128,7 @@ def user_info_rows(log: DataFrame, with_partition: bool = False) -> DataFrame:
 def bronze_rows(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """Envelope plus UTC date and ISO week part; the calendar (one row per day) is broadcast
     after its size is checked."""
-    cal = bounded_broadcast(calendar.select(F.col("date").alias("__cal_date"), "week_part"))
+    cal = calendar.select(F.col("date").alias("__cal_date"), "week_part")
     dated = log.withColumn("date", utc_date_from_millis("timestamp"))
     return (dated.join(cal, dated["date"] == cal["__cal_date"], "left")
             .select("key", "value", "topic", "partition", "offset", "timestamp", "date", "week_part"))
@@ -442,8 +448,8 @@ def erasure_propagate(spark: SparkSession, base: str, out_dir: str | None = None
     devices = tables["user_pii_lookup"].join(subjects, "user_id", "left_semi").select("device_id").distinct()
     for name, df in erase_subjects(tables, subjects, devices).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    processed = subjects.withColumn("alt_id", pseudonym("user_id"))
-    return close_requests(requests, processed)
+    # Also those whose subject no table held.
+    return close_requests(requests, requests)
 
 
 def user_info_payload_dedup(spark: SparkSession, base: str) -> DataFrame:

@@ -31,7 +31,8 @@ def canonical(path: str) -> str:
 
 
 def canonical_col(c: F.Column) -> F.Column:
-    return F.regexp_replace(c, r"^file:/+", "/")
+    """The same spelling for the percent-encoded paths that Spark reports for rows."""
+    return F.regexp_replace(F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), r"^file:/+", "/")
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str | None = None) -> list[str]:
@@ -81,6 +82,30 @@ def read_csv_strict(spark: SparkSession, paths: str | list[str], schema: T.Struc
     return r.csv(paths)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Bytes of all files below a folder."""
+    jpath, fs = _fs(spark, folder)
+    return fs.getContentSummary(jpath).getLength()
+
+
+def _pointers(spark: SparkSession, table_dir: str) -> list[str]:
+    """Complete pointers of a table, oldest first."""
+    jpath, fs = _fs(spark, f"{table_dir}/_current")
+    found = [s.getPath().toString() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(p for p in found if exists(spark, f"{p}/_SUCCESS"))
+
+
+def point_to(spark: SparkSession, table_dir: str, folder: str) -> None:
+    """Make ``folder`` the table's current version by adding a pointer; earlier pointers stay readable."""
+    last = max((int(p.rsplit("/", 1)[1]) for p in _pointers(spark, table_dir)), default=0)
+    spark.createDataFrame([(folder,)], "value STRING").coalesce(1).write.text(f"{table_dir}/_current/{last + 1:012d}")
+
+
+def pointed_to(spark: SparkSession, table_dir: str) -> str:
+    """The folder that the newest complete pointer names."""
+    return spark.read.text(_pointers(spark, table_dir)[-1]).first()[0]
+
+
 def publish_load(spark: SparkSession, df: DataFrame, target: str) -> str:
     """Write ``df`` into a new folder and point ``target/_current`` at it only after the write succeeded.
 
@@ -89,12 +114,12 @@ def publish_load(spark: SparkSession, df: DataFrame, target: str) -> str:
     """
     folder = f"{target}/load-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(folder)
-    spark.createDataFrame([(folder,)], "value STRING").coalesce(1).write.mode("overwrite").text(f"{target}/_current")
+    point_to(spark, target, folder)
     return folder
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(spark.read.text(f"{target}/_current").first()[0])
+    return spark.read.parquet(pointed_to(spark, target))
 
 
 def check_append_schema(current: T.StructType, incoming: T.StructType, evolve: bool) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.sources.files import SchemaMismatch, exists
+from lakeworks.sources.files import SchemaMismatch, canonical_col, exists
 from lakeworks.streaming.runner import run_available
 
 RESCUE = "_rescued_data"
@@ -43,7 +43,10 @@ def resolve_schema(known: T.StructType, arriving: T.StructType, policy: str) ->
 
 
 def parse_with_rescue(lines: DataFrame, schema: T.StructType, text_col: str = "value") -> DataFrame:
-    """Typed columns for ``schema`` plus ``_rescued_data`` holding unknown and ill-typed fields as JSON."""
+    """Typed columns for ``schema`` plus ``_rescued_data`` holding unknown and ill-typed fields as JSON.
+
+    A line that is no JSON object is kept there as it is.
+    """
     raw = F.from_json(F.col(text_col), "map<string,string>")
     df = lines.withColumn("__m", raw)
     typed, failed = [], []
@@ -61,7 +64,8 @@ def parse_with_rescue(lines: DataFrame, schema: T.StructType, text_col: str = "v
     unknown = F.map_filter("__m", lambda k, _: ~F.array_contains(known, k))
     bad = F.map_from_entries(F.filter(F.array(*failed), lambda x: x.isNotNull()))
     rescued = F.map_concat(unknown, bad)
-    return df.select(*typed, F.when(F.size(rescued) > 0, F.to_json(rescued)).alias(RESCUE),
+    return df.select(*typed, F.when(F.col("__m").isNull(), F.col(text_col))
+                     .when(F.size(rescued) > 0, F.to_json(rescued)).alias(RESCUE),
                      *[c for c in lines.columns if c != text_col])
 
 
@@ -82,7 +86,7 @@ def ingest_run(spark: SparkSession, landing: str, target: str, checkpoint: str,
     arriving = with_hints(landed_schema(spark, landing), hints)
     schema = with_hints(resolve_schema(known, arriving, policy), hints)
     lines = (spark.readStream.option("recursiveFileLookup", True).text(landing)
-             .withColumn("source_file", F.col("_metadata.file_path")))
+             .withColumn("source_file", canonical_col(F.col("_metadata.file_path"))))
     parsed = parse_with_rescue(lines, schema)
     run_available(parsed, checkpoint, fmt="parquet", path=target)
     spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.mode("overwrite").text(
