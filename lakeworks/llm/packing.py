@@ -12,8 +12,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lakeworks.llm.word_encoding import WordEncoder
 
-GROUP_BYTES = 16 << 20  # text that is packed together, about: some 1,500 sequences of 4,096 tokens
-SLICE = 500             # documents encoded at once
+GROUP_BYTES = 8 << 20  # text that is packed together, about: some 700 sequences of 4,096 tokens
+SLICE = 300             # documents encoded at once
 
 
 class OpenBins:

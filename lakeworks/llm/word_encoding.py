@@ -11,7 +11,20 @@ from string import punctuation
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000  # words whose ids an encoder keeps before it starts afresh
+REMEMBERED = 400_000  # words whose ids an encoder keeps before it starts afresh
+
+PLAIN_BELOW = "\u0250"  # Latin letters up to here are composed already and lower-case one by one
+DOTTED_I = "\u0130"     # except this one
+
+
+def byte_letters() -> dict[int, int]:
+    """How byte-level models write bytes: visible characters as they are, the others from U+0100 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in seen]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = byte_letters()
 
 
 class WordEncoder:
@@ -31,7 +44,7 @@ class WordEncoder:
         return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids by word. ASCII letters need no normalising, so they go straight to the merges."""
+        """Ids by word. Latin letters need no normalising, so they go straight to the merges."""
         if self.tokenizer is None:
             self.tokenizer = Tokenizer.from_file(self.tokenizer_file)
             self.tokenizer.no_truncation()
@@ -40,11 +53,15 @@ class WordEncoder:
         ends = punctuation.encode()
         for word in words:
             letters = word.rstrip(ends)
-            if letters.isalpha():
+            plain = letters.decode()
+            if plain.isalpha() and max(plain) < PLAIN_BELOW and DOTTED_I not in plain:
                 mark = word[len(letters):]
                 if mark not in self.marks:
                     self.marks[mark] = self._whole([mark])[0]
-                found[word] = array("I", [t.id for t in merge(letters.decode().lower())]).tobytes() + self.marks[mark]
+                plain = plain.lower()
+                if not plain.isascii():
+                    plain = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+                found[word] = array("I", [t.id for t in merge(plain)]).tobytes() + self.marks[mark]
             else:
                 others.append(word)
         found.update(zip(others, self._whole(others)))
