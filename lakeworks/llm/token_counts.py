@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from lakeworks.llm.frequency import most_frequent
 from lakeworks.session import stored
 
 SPACE_MARK = "▁".encode()          # the model's own sign for a space; in a text it counts as one
@@ -62,8 +63,8 @@ def count_tokens(docs: DataFrame, model_file: str, id: str = "doc_id", text: str
     size, as a shuffle would send most of the corpus to a few tasks; the others by a shuffle.
     """
     counted = stored(counted_pre_tokens(docs, model_file, text), "pre-tokens")
-    top = (counted.filter(F.octet_length("part") <= LONGEST_SENT).orderBy(F.desc("times"), "part").limit(FREQUENT))
-    frequent = docs.sparkSession.sparkContext.broadcast({bytes(r["part"]): r["pieces"] for r in top.collect()})
+    top = most_frequent(counted.filter(F.octet_length("part") <= LONGEST_SENT), "times", FREQUENT)
+    frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(top["part"].to_pylist(), top["pieces"].to_pylist())))
 
     def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = frequent.value
