@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from lakeworks.llm.frequency import most_frequent
 from lakeworks.llm.word_encoding import WordEncoder
-from lakeworks.session import scratch_path
+from lakeworks.session import scratch_path, stored
 
-WORDS = 100_000   # most frequent words that are compiled
+WORDS = 150_000   # most frequent words that are compiled, at most
 SLICE = 500       # documents encoded at once
 
 
@@ -152,8 +153,8 @@ def frequent_words(docs: DataFrame, text: str, limit: int) -> list[bytes]:
             yield pd.DataFrame(several, columns=["word", "n"])
 
     counted = docs.select(F.col(f"`{text}`").cast("binary").alias("text")).dropna().mapInPandas(count, "word binary, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [bytes(r["word"]) for r in top.collect()]
+    total = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    return most_frequent(total, "n", limit)["word"].to_pylist()
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", limit: int = WORDS) -> str:
