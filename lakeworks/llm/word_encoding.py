@@ -11,7 +11,7 @@ from string import punctuation
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000  # words whose ids an encoder keeps before it starts afresh
+REMEMBERED = 200_000  # words whose ids an encoder keeps before it starts afresh
 
 PLAIN_BELOW = "\u0250"  # Latin letters up to here are composed already and lower-case one by one
 DOTTED_I = "\u0130"     # except this one
