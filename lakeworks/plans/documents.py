@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from lakeworks.functions.text import chunk_words, clean_text, split_words, tokens, word_count
 from lakeworks.operators.keys import assign_surrogate_keys
 from lakeworks.operators.vectors import topk_cosine, usable
-from lakeworks.session import scratch_path, ship_by_value
+from lakeworks.session import scratch_path, ship_by_value, stored
+from lakeworks.sources.files import exists, publish_load, read_published
 from lakeworks.sources.tables import read_table
 
 MAX_WORDS, OVERLAP = 500, 50
@@ -143,15 +144,16 @@ def sync_index(index: DataFrame | None, source_chunks: DataFrame, encoder=None)
 
 
 def vector_sync(spark: SparkSession, base: str, index_dir: str | None = None) -> DataFrame:
-    """Embedding index synced from the documents twice; the second run finds nothing to change."""
+    """Embedding index brought in step with the documents.
+
+    An index that ``index_dir`` holds already is updated: only new and changed chunks are embedded.
+    """
     index_dir = index_dir or scratch_path(spark, "vector_index")
-    _chunk_table(spark, base).write.mode("overwrite").parquet(f"{index_dir}/chunks")
-    src = spark.read.parquet(f"{index_dir}/chunks")  # chunk once; both syncs read the stored chunks
-    first, _ = sync_index(None, src)
-    first.write.mode("overwrite").parquet(f"{index_dir}/v1")
-    second, _ = sync_index(spark.read.parquet(f"{index_dir}/v1"), src)
-    second.write.mode("overwrite").parquet(f"{index_dir}/v2")
-    return spark.read.parquet(f"{index_dir}/v2").select("chunk_id", "doc_id", "chunk_no", "content_hash", "embedding")
+    index = read_published(spark, index_dir) if exists(spark, f"{index_dir}/_current") else None
+    synced, _ = sync_index(index, stored(_chunk_table(spark, base), "chunks"))
+    columns = ["chunk_id", "doc_id", "chunk_no", "content_hash", "embedding"]
+    publish_load(spark, synced.select(*columns), index_dir)
+    return read_published(spark, index_dir)
 
 
 def vector_topk(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
@@ -163,7 +165,8 @@ def vector_topk(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
 def _search(spark: SparkSession, base: str, k: int, encoder=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     qs = read_table(spark, base, "benchmark")
     ch = _chunk_table(spark, base).select("chunk_id", "doc_id", "chunk_no", "chunk_text")
-    ch_ids = assign_surrogate_keys(ch, ["doc_id", "chunk_no"], "cid")  # unique ids, no hash collisions
+    # Unique ids, no hash collisions. The chunks are read again for each step of the search.
+    ch_ids = stored(assign_surrogate_keys(ch, ["doc_id", "chunk_no"], "cid"), "chunks")
     q_emb = usable(embed(qs, "text", encoder), "item_id", "embedding")
     c_emb = usable(embed(ch_ids, "chunk_text", encoder), "cid", "embedding")
     hits = topk_cosine(q_emb, c_emb, k)

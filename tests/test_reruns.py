@@ -21,7 +21,7 @@ def rows(df) -> list[str]:
 
 @pytest.mark.parametrize("job, folder", [
     (customers.customer_history, "history_dir"), (customers.customer_change_stream, "history_dir"),
-    (customers.table_sync, "copy_dir"), (churn.churn_score_batch, "model_dir")])
+    (customers.table_sync, "copy_dir"), (churn.churn_score_batch, "model_dir"), (documents.vector_sync, "index_dir")])
 def test_second_run_changes_nothing(spark, base, tmp_path, job, folder):
     first = rows(job(spark, base, **{folder: str(tmp_path)}))
     assert first and rows(job(spark, base, **{folder: str(tmp_path)})) == first
