@@ -11,7 +11,7 @@ from string import punctuation
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 200_000  # words whose ids an encoder keeps before it starts afresh
+REMEMBERED = 400_000  # words whose ids an encoder keeps before it drops those not in use
 
 PLAIN_BELOW = "\u0250"  # Latin letters up to here are composed already and lower-case one by one
 DOTTED_I = "\u0130"     # except this one
@@ -59,9 +59,13 @@ class WordEncoder:
                 if mark not in self.marks:
                     self.marks[mark] = self._whole([mark])[0]
                 plain = plain.lower()
-                if not plain.isascii():
-                    plain = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
-                found[word] = array("I", [t.id for t in merge(plain)]).tobytes() + self.marks[mark]
+                bare = plain.encode()
+                ids = self.known.get(bare) or found.get(bare)
+                if ids is None:  # capitals and marks around a word don't change its merges
+                    if not plain.isascii():
+                        plain = bare.decode("latin-1").translate(BYTE_LETTERS)
+                    ids = found[bare] = array("I", [t.id for t in merge(plain)]).tobytes()
+                found[word] = ids + self.marks[mark]
             else:
                 others.append(word)
         found.update(zip(others, self._whole(others)))
@@ -70,10 +74,11 @@ class WordEncoder:
     def split(self, texts: list[bytes]) -> list[list[bytes]]:
         """Each text's runs without ASCII white space; afterwards ``known`` has the ids of them all."""
         words = [t.split() for t in texts]
+        here = set().union(*words)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = {w: self.known[w] for w in here & self.known.keys()}
             self.marks.clear()
-        self.known.update(self.encode(set().union(*words) - self.known.keys()))
+        self.known.update(self.encode(here - self.known.keys()))
         return words
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
