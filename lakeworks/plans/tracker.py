@@ -342,22 +342,18 @@ def workout_bpm_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def workout_bpm(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Clean readings attached to the owner's completed sessions; each micro-batch joins the newest
-    sessions and registry, read again for that batch."""
-    from lakeworks.streaming.pipelines import fresh_dimension_sink, read_batches
+    """Clean readings inside the completed sessions of the device's owner.
+
+    Readings are streamed into a table as they land and matched when the result is asked for, as a
+    session may be completed, and a reading sent again, long after a reading has arrived.
+    """
     from lakeworks.streaming.runner import run_available, table_stream
     out_dir = out_dir or scratch_path(spark, "workout_bpm")
-
-    def newest(s: SparkSession) -> dict:
-        return {"owners": device_owners(read_table(s, base, "device_registry")),
-                "sessions": sessions(workout_rows(_log(s, base)))}
-
-    def attach(batch: DataFrame, dims: dict) -> DataFrame:
-        return readings_in_sessions(clean_readings(batch), dims["owners"], dims["sessions"])
-    readings = bpm_rows(table_stream(spark, base, "tracker_log")).filter(F.col("device_id").isNotNull())
-    run_available(readings, f"{out_dir}/_ckpt", fresh_dimension_sink(newest, attach, f"{out_dir}/rows"))
-    return read_batches(spark, f"{out_dir}/rows").select(
-        "user_id", "workout_id", "session_id", "device_id", "time", "heartrate")
+    readings = bpm_rows(table_stream(spark, base, "tracker_log")).select("device_id", "time", "heartrate")
+    run_available(readings, f"{out_dir}/_ckpt", fmt="parquet", path=f"{out_dir}/readings")
+    landed = spark.read.schema(readings.schema).parquet(f"{out_dir}/readings")
+    return readings_in_sessions(clean_readings(landed), device_owners(read_table(spark, base, "device_registry")),
+                                sessions(workout_rows(_log(spark, base))))
 
 
 def bpm_daily_avg(spark: SparkSession, base: str) -> DataFrame:

@@ -91,14 +91,13 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def orders_medallion(spark: SparkSession, base: str, root: str, customers: Callable[[SparkSession], DataFrame],
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Three checkpointed steps: raw orders to bronze, enriched distinct orders to silver, daily totals to gold.
+    """Three checkpointed steps: raw orders to bronze, distinct orders to silver, daily totals to gold.
 
     Silver drops repeated orders with streaming deduplication (its state holds one entry
-    per distinct order) and joins the customer table as it stands in each micro-batch.
-    Gold is recomputed from silver and overwritten after each micro-batch.
+    per distinct order). Customers are joined when gold is written, at the end of each run:
+    names are then current, and an order may arrive before its customer.
     """
     from lakeworks.functions.time import utc_date_from_seconds
-    from lakeworks.plans.orders import gold_daily_customer
     orders = table_stream(spark, base, "shop_orders", max_files_per_trigger=max_files_per_trigger)
     run_available(orders, f"{root}/_ckpt_bronze", fmt="parquet", path=f"{root}/bronze")
 
@@ -109,20 +108,19 @@ def orders_medallion(spark: SparkSession, base: str, root: str, customers: Calla
                 .withColumn("__row", row_hash).dropDuplicates(["order_id", "__row"]).drop("__row")
                 .withColumn("order_date", utc_date_from_seconds("order_timestamp")))
 
-    def enrich(batch: DataFrame, cust: DataFrame) -> DataFrame:
-        return batch.join(cust.select("customer_id", "name"), "customer_id")
-    run_available(distinct, f"{root}/_ckpt_silver", fresh_dimension_sink(customers, enrich, f"{root}/silver"))
+    run_available(distinct, f"{root}/_ckpt_silver", fmt="parquet", path=f"{root}/silver")
 
-    silver_schema = spark.read.parquet(f"{root}/silver").schema
-    silver = spark.readStream.schema(silver_schema).parquet(f"{root}/silver")
+    silver = spark.readStream.schema(distinct.schema).parquet(f"{root}/silver")
+    daily = silver.groupBy("customer_id", "order_date").agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"))
 
-    def overwrite_gold(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/gold")
-    gold = gold_daily_customer(silver.drop("batch_id"))
-    run_available(gold, f"{root}/_ckpt_gold", overwrite_gold, output_mode="complete")
-    if not exists(spark, f"{root}/gold"):
+    def overwrite_daily(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/daily")
+    run_available(daily, f"{root}/_ckpt_gold", overwrite_daily, output_mode="complete")
+    if not exists(spark, f"{root}/daily"):
         return spark.createDataFrame([], "customer_id BIGINT, name STRING, order_date DATE, orders BIGINT, units BIGINT")
-    return spark.read.parquet(f"{root}/gold").select("customer_id", "name", "order_date", "orders", "units")
+    (spark.read.parquet(f"{root}/daily").join(customers(spark).select("customer_id", "name"), "customer_id")
+     .select("customer_id", "name", "order_date", "orders", "units").write.mode("overwrite").parquet(f"{root}/gold"))
+    return spark.read.parquet(f"{root}/gold")
 
 
 # ---------------------------------------------------------------- keyed upserts per micro-batch

@@ -27,6 +27,29 @@ def test_second_run_changes_nothing(spark, base, tmp_path, job, folder):
     assert first and rows(job(spark, base, **{folder: str(tmp_path)})) == first
 
 
+def land(spark, base, table, folder, part) -> None:
+    """Add a part of a table to a landed copy of it."""
+    spark.read.parquet(f"{base}/{table}.parquet").filter(part).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+def test_readings_landed_in_two_drops(spark, base, tmp_path):
+    data, state = f"{tmp_path}/data", f"{tmp_path}/state"
+    land(spark, base, "device_registry", data, "true")
+    for part in ("offset % 2 = 0", "offset % 2 = 1"):
+        land(spark, base, "tracker_log", data, part)
+        found = rows(tracker.workout_bpm(spark, data, state))
+    assert found == rows(tracker.workout_bpm(spark, base))
+
+
+def test_daily_orders_show_the_current_name(spark, base, tmp_path):
+    data, state = f"{tmp_path}/data", f"{tmp_path}/state"
+    for part in ("timestamp % 2 = 0", "timestamp % 2 = 1"):
+        land(spark, base, "customer_cdc", data, part)
+        land(spark, base, "shop_orders", data, part.replace("timestamp", "order_timestamp"))
+        found = rows(orders.orders_daily_customer(spark, data, state))
+    assert found == rows(orders.orders_daily_customer(spark, base))
+
+
 def test_each_restore_adds_a_version(spark, base, tmp_path):
     at_30 = rows(customers.snapshot_restore(spark, base, 30, str(tmp_path)))
     at_40 = rows(customers.snapshot_restore(spark, base, 40, str(tmp_path)))
