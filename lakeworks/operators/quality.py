@@ -70,10 +70,6 @@ def failed_rule_names(rules: list[Rule]) -> Column:
     return F.sort_array(F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def quarantine_flag(rules: list[Rule]) -> Column:
-    return ~all_pass(rules)
-
-
 def apply_expectations(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Drop rows breaking a 'drop' rule; 'warn' rules keep rows; 'fail' rules raise first."""
     fail_rules = [r for r in rules if r.action == "fail"]

@@ -176,7 +176,7 @@ def sessions(workouts: DataFrame) -> DataFrame:
                         & F.col("time").isNotNull() & F.col("action").isin("start", "stop"))
     is_start = F.col("action") == "start"
     agg = (w.groupBy("user_id", "session_id")
-           .agg(F.min(F.when(is_start, F.struct("time", "workout_id"))).alias("s"),
+           .agg(F.min(F.when(is_start, F.struct("time", F.col("workout_id").isNull().alias("unknown"), "workout_id"))).alias("s"),
                 F.min(F.when(~is_start, F.col("time"))).alias("end_time")))
     return (agg.filter(F.col("s").isNotNull())
             .select("user_id", "session_id", F.col("s.workout_id").alias("workout_id"),
