@@ -13,7 +13,9 @@ from lakeworks.llm import language_id, quality, queries, simhash
 from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
-LEAST_SURE = 0.3  # language score below which no language fits; the lowest score possible is 0.25
+# Language score below which no language fits. Most texts in a language without labelled documents lie
+# below it, if that is no close relative of a known one, and about one in a thousand others.
+LEAST_SURE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ class Model:
         profile = trigram_profile(text)
         family, first = self._vote("", profile)
         lang, second = self._vote(family, profile)
-        return lang, first * second
+        # The only language of its family is no second choice: it is as sure as the family.
+        return lang, first * (second if len(self.classes[family]) > 1 else first)
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model | None:

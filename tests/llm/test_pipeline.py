@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pytest
 
 
 def test_stages_drop_junk_and_copies_and_keep_clean_documents(spark, tmp_path):
@@ -19,3 +20,16 @@ def test_stages_drop_junk_and_copies_and_keep_clean_documents(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()
     kept = {r["doc_id"] for r in found}
     assert len(kept) == 60 and len(kept & {4, 100, 101, 102}) == 1 and kept - {100, 101, 102} >= set(range(60)) - {4}
+
+
+@pytest.mark.parametrize("known", [["en", "fr"], ["en", "de", "fr", "es"]])
+def test_texts_in_an_unknown_language_go_and_clean_ones_stay(spark, known):
+    rng = random.Random(4)
+    words = {"en": "the of and with water from over house through", "de": "der und mit dem wasser über das haus durch",
+             "fr": "le de et avec eau depuis sur maison dans", "es": "el de y con agua desde sobre casa por",
+             "ru": "и в не на что он с как это вода дом", "ar": "في من على إلى عن مع هذا التي الماء البيت", "zh": "的 一是不 了人我 在有他 这中大 来上"}
+    rows = [(lang, " ".join(rng.choices(words[lang].split(), k=60)), lang) for lang in known for _ in range(40)]
+    rows += [(lang, " ".join(rng.choices(words[lang].split(), k=60)), None) for lang in [*known, "ru", "ar", "zh"] for _ in range(10)]
+    docs = spark.createDataFrame(rows, "name string, text string, lang string")
+    left = corpus_pipeline.keep_known_language(spark, docs, "").groupBy("name").count().collect()
+    assert dict(map(tuple, left)) == dict.fromkeys(known, 50)
