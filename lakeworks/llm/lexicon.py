@@ -7,8 +7,10 @@ is one flat file that every worker maps into memory. Words that it lacks are mer
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,10 @@ from lakeworks.llm.frequency import most_frequent
 from lakeworks.llm.word_encoding import WordEncoder
 from lakeworks.session import scratch_path, stored
 
-WORDS = 150_000   # most frequent words that are compiled, at most
-SLICE = 500       # documents encoded at once
+WORDS = 150_000     # most frequent words that are compiled, at most
+LONGEST = 64        # bytes of a word up to which it may be among them
+OCTETS = 1_500_000  # bytes of all of them, at most: the automaton has no more nodes than that
+SLICE = 500         # documents encoded at once
 
 
 class Node:
@@ -139,22 +143,24 @@ class LexiconEncoder(WordEncoder):
 
 
 def frequent_words(docs: DataFrame, text: str, limit: int) -> list[bytes]:
-    """The most frequent words of a corpus, at most ``limit``.
+    """The most frequent words of a corpus, at most ``limit`` and ``OCTETS`` bytes.
 
     A word that a batch of texts has only once is not sent on to be counted: it can't be among the
-    frequent ones, and the lexicon decides about speed only, never about ids.
+    frequent ones, and the lexicon decides about speed only, never about ids. Nor is a long one, such
+    as a whole clause of a text without spaces.
     """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             seen = Counter()
             for value in part["text"]:
                 seen.update(value.split())
-            several = [(w, n) for w, n in seen.items() if n > 1]
+            several = [(w, n) for w, n in seen.items() if n > 1 and len(w) <= LONGEST]
             yield pd.DataFrame(several, columns=["word", "n"])
 
     counted = docs.select(F.col(f"`{text}`").cast("binary").alias("text")).dropna().mapInPandas(count, "word binary, n long")
     total = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    return most_frequent(total, "n", limit)["word"].to_pylist()
+    words = most_frequent(total, "n", limit).sort_by([("n", "descending")])["word"].to_pylist()
+    return words[:bisect_right(list(accumulate(map(len, words))), OCTETS)]
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", limit: int = WORDS) -> str:

@@ -226,6 +226,12 @@ def test_round_trip_through_the_lexicon(docs, none, texts):
     assert lexicon.round_trip(none, WORD_MODEL, lexicon.build_lexicon(none, WORD_MODEL)).count() == 0
 
 
+def test_lexicon_has_no_long_words_and_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "OCTETS", 12)
+    texts = ["often " * 9 + "rarer " * 5 + "rare " * 2 + ("水" * 30 + " ") * 20] * 3
+    assert lexicon.frequent_words(spark.createDataFrame([(t,) for t in texts], "text string"), "text", 100) == [b"often", b"rarer"]
+
+
 def test_transducer_is_minimal_and_finds_its_words_only():
     words = sorted(b"tap taps top tops star stars a ab abc sing xing".split())
     transducer = lexicon.Transducer(lexicon.compiled({w: bytes([i, 0, 0, 0]) * (i % 3) for i, w in enumerate(words)}))
