@@ -39,7 +39,8 @@ def texts() -> list[tuple[int | None, str | None]]:
     rows += [(200, None), (201, ""), (202, " \n\t "), (203, "word"), (204, "one two\nthree  four "), (None, copy), (None, None)]
     rows += [(300, sentence(rng, 9000)), (300, "again"), (301, "same row"), (301, "same row")]
     rows += [(302, "a b c d e f g a b c d e x\na line\na line\n\n"), (303, "x " * 300), (304, "$$$ ### |||"), (305, "\0 \x1c \x85")]
-    return rows + [(306, "Released under the MIT License. mit license"), (307, "Licensed under the GNU General Public License v3 mit")]
+    return rows + [(306, "Released under the MIT License. mit license"), (307, "Licensed under the GNU General Public License v3 mit"),
+                   *[(308, f"Under the Apache License. {end}") for end in "\x85\u2028\u2029"]]
 
 
 @pytest.fixture(scope="module")
