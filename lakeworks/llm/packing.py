@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lakeworks.llm.word_encoding import WordEncoder
+from lakeworks.session import stored
 
 GROUP_BYTES = 8 << 20  # text that is packed together, about: some 700 sequences of 4,096 tokens
 SLICE = 300             # documents encoded at once
@@ -71,7 +72,7 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, text: str, capacity: int, end: int) -> DataFrame:
-    """Each document's ids and the id ``end``, cut into pieces: (``row``, ``piece``, ``start``, ``ids``)."""
+    """Each document's ids and the id ``end``, cut into pieces and stored: (``row``, ``piece``, ``start``, ``ids``)."""
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(WordEncoder(tokenizer_file))
     closing, step = end.to_bytes(4, "little"), 4 * capacity
@@ -95,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str, capacity: int,
     schema = StructType([*[StructField(f"c{i}", c.dataType) for i, c in enumerate(columns)],
                          StructField("piece", LongType()), StructField("start", LongType()), StructField("ids", BinaryType())])
     row = F.struct(*[F.col(f"c{i}").alias(c.name) for i, c in enumerate(columns)])
-    return rows.mapInPandas(cut, schema).select(row.alias("row"), "piece", "start", "ids")
+    return stored(rows.mapInPandas(cut, schema), "pieces").select(row.alias("row"), "piece", "start", "ids")
 
 
 def pack(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = 4096, end: int = 1) -> DataFrame:
@@ -107,14 +108,15 @@ def pack(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int
     sequence are cut. A null text counts as empty and still has its end; repeated rows are packed
     each; an empty table gives no rows.
 
-    Pieces are dealt evenly into groups by a hash, and each group is packed on its own, longest
+    Pieces are dealt evenly into groups by a hash of their number, copies like others, and each group is packed on its own, longest
     piece first: a task's memory stays bounded, at the price of one part-filled sequence a group.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
     pieces = token_pieces(docs, tokenizer_file, text, capacity, end)
+    # Stored pieces keep their number, which tells repeated rows apart.
     pieces = pieces.withColumn("length", (F.octet_length("ids") / 4).cast("bigint")).withColumn(
-        "group", F.pmod(F.xxhash64(F.to_json("row"), "piece", "ids"), F.lit(groups)))
+        "group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("length", ascending=False, kind="stable")

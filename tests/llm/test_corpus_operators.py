@@ -184,6 +184,14 @@ def test_packing_is_exact_and_tight(docs, none, texts):
     assert packing.pack(none, WORD_MODEL).count() == 0
 
 
+def test_repeated_rows_are_packed_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 1_000)
+    rows = spark.createDataFrame([(1, "the same row again")] * 600, "doc_id long, text string")
+    for docs in (rows, rows.select("text")):
+        groups = Counter(r[0] >> 32 for r in packing.pack(docs, WORD_MODEL, capacity=64).select("sequence_id").collect())
+        assert sum(groups.values()) == 600 and max(groups.values()) < 150
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = random.Random(4)
     for _ in range(200):
