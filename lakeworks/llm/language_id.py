@@ -85,15 +85,16 @@ class Model:
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model | None:
     """Fit on a sample of the rows with a text and a language; None if there is no such row.
 
-    The sample takes about ``SAMPLE_PER_LANGUAGE`` rows of each language, or all that there are,
-    picked by a hash of the text.
+    The sample takes about ``SAMPLE_PER_LANGUAGE`` different texts of each language, or all that
+    there are, picked by a hash of the text. Copies count once.
     """
     rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).dropna()
-    share = {r["lang"]: min(1.0, SAMPLE_PER_LANGUAGE / r["n"]) for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    different = rows.select("lang", F.xxhash64("text")).distinct()
+    share = {r["lang"]: min(1.0, SAMPLE_PER_LANGUAGE / r["n"]) for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not share:
         return None
     limits = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limits[F.col("lang")] * 1_000_000)
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limits[F.col("lang")] * 1_000_000).distinct()
     families = F.create_map(*[F.lit(x) for name in share for x in (name, family_of(name))])
     sample = (chosen.select("lang", families[F.col("lang")].alias("family"), array_to_vector(_profiles("text")).alias("features"))
               .checkpoint())

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -115,6 +116,19 @@ def test_languages_are_told_apart_on_held_out_texts(spark, docs, none):
     assert language_id.fit(none) is None
 
 
+def test_copies_count_once_among_the_texts_to_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 20)
+    seen = []
+    monkeypatch.setattr(language_id.LinearSVC, "fit", lambda self, pair: seen.append(pair.groupBy("lang").count().collect()) or Machine())
+    rows = [(f"copied text {i}", "en") for i in range(5) for _ in range(200)] + [(f"texte {i}", "fr") for i in range(15)]
+    language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert [dict(map(tuple, x)) for x in seen] == [{"en": 5, "fr": 15}]
+
+
+class Machine:
+    coefficients, intercept = DenseVector([0.0] * language_id.BINS), 0.0
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
