@@ -119,8 +119,8 @@ def link_embeddings(vectors: DataFrame, id: str = "vec_id", embedding: str = "em
 
     Returns the id column, ``n_links`` (other vectors linked directly) and ``component`` (smallest id
     that links lead to, its own included), one row per row of ``vectors``. No pair below ``least`` is
-    linked; a pair at just this cosine is found with a probability of about 99 %, closer ones more
-    surely. Equal vectors are compared as one and count each. Vectors that are null, empty or zero,
+    linked. A pair at a cosine of just 0.9 is found with a probability of about 99 % at 64 dimensions,
+    98 % at 256, 96 % at 768 and 94 % at 1,536; closer ones more surely. Equal vectors are compared as one and count each. Vectors that are null, empty or zero,
     or hold a null or a number that is not finite, have no links, nor have vectors of different length.
     """
     kind = "<f4" if vectors.schema[embedding].dataType.elementType.typeName() == "float" else "<f8"
