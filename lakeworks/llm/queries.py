@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import embedding_links, language_id, lexicon, licenses, packing, quality, sharding, simhash, token_counts, url_reputation
+from lakeworks.llm import (embedding_links, filter_audit, language_id, lexicon, licenses, packing, personal_data, quality, sharding,
+                           simhash, token_counts, url_reputation, vector_codes)
+from lakeworks.llm.totals import with_total
 from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
@@ -111,3 +113,30 @@ def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     found = embedding_links.link_embeddings(read_table(spark, base, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
                         F.coalesce(F.col("vec_id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Sixteen-byte code of every embedding with its error, and the error of all that share its label."""
+    vectors = read_table(spark, base, "embeddings")
+    books = vector_codes.learn(vectors)
+    entries = ",".join(str(x) for book in books for x in book.entries.ravel().tolist())
+    rows = vectors.filter(vector_codes.usable("embedding")).select("vec_id", "label", vector_codes.encoded("embedding", books).alias("found"))
+    rows = stored(rows.select("vec_id", "label", F.lower(F.hex("found.code")).alias("code"), "found.error"), "vector-codes")
+    return with_total(rows, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What five filters remove from each source of the documents, in every order of applying them."""
+    return filter_audit.audit(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a checksum of the fixed patterns' places, and all places."""
+    found = personal_data.find_personal_data(read_table(spark, base, "documents"))
+    fixed = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data.BASE],
+        F.sha2(places(fixed), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
