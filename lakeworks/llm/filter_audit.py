@@ -124,26 +124,28 @@ class Batches:
 def range_starts(texts: DataFrame, ranges: int, size: int) -> list[bytes]:
     """Beginnings of texts that cut the corpus (column ``text``, ``size`` bytes) into about equal ranges.
 
-    Each is just long enough to tell two neighbouring texts of a sample apart, however long a
-    beginning they share. The sample decides how the work is dealt, never about results.
+    Each is just long enough to tell two neighbouring texts of a sample apart; where texts share a
+    long passage, the shortest beginning nearby is taken. The sample decides how the work is dealt,
+    never about results.
     """
     def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last, near, found = None, [], []
         for batch in batches:
-            found = []
             for text in batch.column(0).to_pylist():
                 if last is not None:
-                    found.append(text[:shared_length(last, text) + 1])
+                    near.append(text[:shared_length(last, text) + 1])
+                if len(near) == SAMPLED:
+                    found.append(min(near, key=len))
+                    near = []
                 last = text
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["start"])
+        yield pa.RecordBatch.from_arrays([pa.array(found + [min(near, key=len)] if near else found, pa.binary())], ["start"])
 
     if ranges < 2:
         return []
     # Long texts are drawn more often, as they fill a range sooner; copies are drawn together and count once.
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.octet_length("text") * (SAMPLED * ranges / size * (1 << 40))
-    starts = texts.filter(drawn).distinct().sort("text").mapInArrow(cuts, "start binary").toArrow()["start"].to_pylist()
-    starts = sorted(set(starts))
-    return sorted({starts[i * len(starts) // ranges] for i in range(1, ranges)}) if starts else []
+    starts = texts.filter(drawn).distinct().sort("text").mapInArrow(cuts, "start binary").toArrow()
+    return sorted(set(starts["start"].to_pylist()))
 
 
 def failed_filters(docs: DataFrame, id: str = "doc_id", text: str = "text", part: str = "source",
@@ -160,8 +162,8 @@ def failed_filters(docs: DataFrame, id: str = "doc_id", text: str = "text", part
     texts = docs.select(F.col(f"`{id}`").alias("id"), F.coalesce(F.col(f"`{part}`").cast("string"), F.lit("")).alias("part"),
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, math.ceil(size / RANGE_BYTES))
-    starts = docs.sparkSession.sparkContext.broadcast(range_starts(texts.select("text"), ranges, size))
+    starts = docs.sparkSession.sparkContext.broadcast(range_starts(texts.select("text"), math.ceil(size / RANGE_BYTES), size))
+    ranges = len(starts.value) + 1
     kinds = {"part": pa.string(), "mask": pa.int32(), "rows": pa.int64()}
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,7 +75,7 @@ def test_ranges_begin_with_the_shortest_text_that_tells_neighbours_apart(spark):
     same = "the same long passage at the beginning of every text " * 20
     texts = spark.createDataFrame([(f"{same}{i:04d}",) for i in range(800)] * 2, "text string").selectExpr("cast(text as binary) text")
     starts = filter_audit.range_starts(texts, 5, 1600 * (len(same) + 4))
-    assert 2 <= len(starts) <= 4 and all(same.encode() in s and len(s) <= len(same) + 4 for s in starts)
+    assert 3 <= len(starts) <= 16 and all(same.encode() in s and len(s) <= len(same) + 3 for s in starts)
 
 
 def test_an_empty_table_has_no_rows(spark):
