@@ -55,10 +55,8 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     ASCII, after lower-casing. A null text has no words. Repeated rows give repeated results.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    trimmed = F.regexp_replace(F.lower(content), fr"^{BETWEEN_WORDS}|{BETWEEN_WORDS}\z", "")
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.xxhash64(content, F.length(content)).alias("content"),
-                       F.when(trimmed == "", F.array().cast("array<string>"))
-                       .otherwise(F.split(trimmed, BETWEEN_WORDS)).alias("words"))
+                       F.array_remove(F.split(F.lower(content), BETWEEN_WORDS), "").alias("words"))
     # Each text also sends a row of its own, so that texts without a match stay.
     word, own = F.col("words"), F.lit(-1)
     pairs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))),
