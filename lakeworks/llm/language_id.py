@@ -57,12 +57,15 @@ def _profiles(texts: pd.Series) -> pd.Series:
 
 
 class Model:
-    """The machines of each decision: class pairs with their weights and intercepts."""
+    """The machines of each decision: class pairs with their weights and intercepts.
 
-    def __init__(self, machines: dict[str, list[tuple[str, str, np.ndarray, float]]], classes: dict[str, list[str]]):
+    The decision between families has the key None, which no family or language can have.
+    """
+
+    def __init__(self, machines: dict[str | None, list[tuple[str, str, np.ndarray, float]]], classes: dict[str | None, list[str]]):
         self.machines, self.classes = machines, classes
 
-    def _vote(self, decision: str, profile: np.ndarray) -> tuple[str, float]:
+    def _vote(self, decision: str | None, profile: np.ndarray) -> tuple[str, float]:
         """The class with most pairwise wins, and how sure its closest comparison is (0.5 to 1)."""
         classes = self.classes[decision]
         wins, sure = dict.fromkeys(classes, 0.0), dict.fromkeys(classes, 1.0)
@@ -76,7 +79,7 @@ class Model:
 
     def predict(self, text: str) -> tuple[str, float]:
         profile = trigram_profile(text)
-        family, first = self._vote("", profile)
+        family, first = self._vote(None, profile)
         lang, second = self._vote(family, profile)
         # The only language of its family is no second choice: it is as sure as the family.
         return lang, first * (second if len(self.classes[family]) > 1 else first)
@@ -98,15 +101,15 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model |
     families = F.create_map(*[F.lit(x) for name in share for x in (name, family_of(name))])
     sample = (chosen.select("lang", families[F.col("lang")].alias("family"), array_to_vector(_profiles("text")).alias("features"))
               .checkpoint())
-    classes = {"": sorted({family_of(x) for x in share})}
-    classes |= {f: sorted(x for x in share if family_of(x) == f) for f in classes[""]}
+    classes = {None: sorted({family_of(x) for x in share})}
+    classes |= {f: sorted(x for x in share if family_of(x) == f) for f in classes[None]}
 
     def machine(kind: str, a: str, b: str) -> tuple[str, str, np.ndarray, float]:
         pair = sample.filter(F.col(kind).isin(a, b)).withColumn("label", (F.col(kind) == a).cast("double"))
         found = LinearSVC(maxIter=30, regParam=1e-4, standardization=False).fit(pair)
         return a, b, found.coefficients.toArray(), found.intercept
 
-    return Model({d: [machine("lang" if d else "family", a, b) for a, b in combinations(names, 2)]
+    return Model({d: [machine("family" if d is None else "lang", a, b) for a, b in combinations(names, 2)]
                   for d, names in classes.items()}, classes)
 
 
