@@ -11,7 +11,9 @@ from string import punctuation
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000  # words whose ids an encoder keeps before it drops those not in use
+REMEMBERED = 64 << 20  # bytes of words and their ids that an encoder keeps before it drops those not in use
+ENTRY = 150            # bytes that each of them takes beside its own
+LONGEST = 64           # bytes of a word up to which it is remembered; longer ones rarely come again
 
 PLAIN_BELOW = "\u0250"  # Latin letters up to here are composed already and lower-case one by one
 DOTTED_I = "\u0130"     # except this one
@@ -38,36 +40,43 @@ class WordEncoder:
         self.tokenizer: Tokenizer | None = None
         self.known: dict[bytes, bytes] = {}
         self.marks: dict[bytes, bytes] = {}
+        self.passing: list[bytes] = []  # long words of the last texts
+        self.held = 0
 
     def _whole(self, words: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _letters(self, word: bytes) -> bytes:
+        """Ids of a lower-case word of composed Latin letters, which need no normalising."""
+        plain = word.decode() if word.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes()
+
     def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids by word. Latin letters need no normalising, so they go straight to the merges."""
+        """Ids by word. Capitals and marks around a word of Latin letters don't change its merges."""
         if self.tokenizer is None:
             self.tokenizer = Tokenizer.from_file(self.tokenizer_file)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
-        found, others, merge = {}, [], self.tokenizer.model.tokenize
+        found, others, known, marks = {}, [], self.known, self.marks
         ends = punctuation.encode()
         for word in words:
-            letters = word.rstrip(ends)
-            plain = letters.decode()
-            if plain.isalpha() and max(plain) < PLAIN_BELOW and DOTTED_I not in plain:
-                mark = word[len(letters):]
-                if mark not in self.marks:
-                    self.marks[mark] = self._whole([mark])[0]
-                plain = plain.lower()
-                bare = plain.encode()
-                ids = self.known.get(bare) or found.get(bare)
-                if ids is None:  # capitals and marks around a word don't change its merges
-                    if not plain.isascii():
-                        plain = bare.decode("latin-1").translate(BYTE_LETTERS)
-                    ids = found[bare] = array("I", [t.id for t in merge(plain)]).tobytes()
-                found[word] = ids + self.marks[mark]
-            else:
-                others.append(word)
+            bare = word.lower().rstrip(ends)
+            if not bare.isalpha():  # not of ASCII letters alone
+                plain = bare.decode()
+                if not (plain.isalpha() and max(plain) < PLAIN_BELOW and DOTTED_I not in plain):
+                    others.append(word)
+                    continue
+                bare = plain.lower().encode()
+            ids = known.get(bare) or found.get(bare)
+            if ids is None:
+                ids = found[bare] = self._letters(bare)
+            mark = word[len(bare):]
+            if mark:
+                if mark not in marks:
+                    marks[mark] = self._whole([mark])[0]
+                ids += marks[mark]
+            found[word] = ids
         found.update(zip(others, self._whole(others)))
         return found
 
@@ -75,10 +84,17 @@ class WordEncoder:
         """Each text's runs without ASCII white space; afterwards ``known`` has the ids of them all."""
         words = [t.split() for t in texts]
         here = set().union(*words)
-        if len(self.known) > REMEMBERED:
+        for word in self.passing:
+            del self.known[word]
+        if self.held > REMEMBERED:
             self.known = {w: self.known[w] for w in here & self.known.keys()}
+            self.held = sum(map(len, self.known)) + sum(map(len, self.known.values())) + ENTRY * len(self.known)
             self.marks.clear()
-        self.known.update(self.encode(here - self.known.keys()))
+        found = self.encode(here - self.known.keys())
+        self.passing = [w for w in found if len(w) > LONGEST]
+        self.held += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY * len(found)
+        self.held -= sum(len(w) + len(found[w]) + ENTRY for w in self.passing)
+        self.known.update(found)
         return words
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
