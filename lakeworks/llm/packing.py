@@ -13,8 +13,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from lakeworks.llm.word_encoding import WordEncoder
 from lakeworks.session import stored
 
-GROUP_BYTES = 8 << 20  # text that is packed together, about: some 700 sequences of 4,096 tokens
-SLICE = 300             # documents encoded at once
+GROUP_TOKENS = 3_000_000  # tokens that are packed together, about: some 700 sequences of 4,096
+SLICE = 300               # documents encoded at once
 
 
 class OpenBins:
@@ -71,8 +71,12 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, text: str, capacity: int, end: int) -> DataFrame:
-    """Each document's ids and the id ``end``, cut into pieces and stored: (``row``, ``piece``, ``start``, ``ids``)."""
+def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = 4096, end: int = 1) -> DataFrame:
+    """Each document's ids and the id ``end``, cut into pieces: (``row``, ``piece``, ``start``, ``length``, ``ids``).
+
+    ``row`` holds the document's other columns, if it has any; ``ids`` are little-endian unsigned 32-bit. Only texts
+    longer than ``capacity`` are cut. A null text counts as empty and still has its end.
+    """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(WordEncoder(tokenizer_file))
     closing, step = end.to_bytes(4, "little"), 4 * capacity
@@ -96,27 +100,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str, capacity: int,
     schema = StructType([*[StructField(f"c{i}", c.dataType) for i, c in enumerate(columns)],
                          StructField("piece", LongType()), StructField("start", LongType()), StructField("ids", BinaryType())])
     row = F.struct(*[F.col(f"c{i}").alias(c.name) for i, c in enumerate(columns)])
-    return stored(rows.mapInPandas(cut, schema), "pieces").select(row.alias("row"), "piece", "start", "ids")
+    return rows.mapInPandas(cut, schema).select(
+        *[row.alias("row")] * bool(columns), "piece", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), "ids")
 
 
-def pack(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = 4096, end: int = 1) -> DataFrame:
-    """Pack whole texts into sequences of at most ``capacity`` tokens, each text closed by ``end``.
+def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Pack pieces of a ``length`` up to ``capacity`` into sequences; other columns are handed on.
 
-    Returns one row per piece: the document's other columns as struct ``row``, ``piece`` (from 0),
-    ``start`` (tokens of the document before it), ``ids`` (little-endian unsigned 32-bit),
-    ``length``, ``sequence_id`` and ``offset`` (the piece's place there). Only texts longer than a
-    sequence are cut. A null text counts as empty and still has its end; repeated rows are packed
-    each; an empty table gives no rows.
+    Adds ``sequence_id`` and ``offset``, the piece's place there. Repeated rows are packed each; an
+    empty table gives no rows. All columns go through a shuffle: leave out token ids that only the
+    caller's next step needs, or replace them by a number.
 
-    Pieces are dealt evenly into groups by a hash of their number, copies like others, and each group is packed on its own, longest
-    piece first: a task's memory stays bounded, at the price of one part-filled sequence a group.
+    Pieces are dealt evenly into groups by a hash of their number, copies like others, and each
+    group is packed on its own, longest piece first: a task's memory stays bounded, at the price of
+    one part-filled sequence a group.
     """
-    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
-    groups = max(1, math.ceil(size / GROUP_BYTES))
-    pieces = token_pieces(docs, tokenizer_file, text, capacity, end)
+    pieces = stored(pieces, "pieces")
+    groups = max(1, math.ceil((pieces.agg(F.sum("length")).first()[0] or 0) / GROUP_TOKENS))
     # Stored pieces keep their number, which tells repeated rows apart.
-    pieces = pieces.withColumn("length", (F.octet_length("ids") / 4).cast("bigint")).withColumn(
-        "group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    pieces = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("length", ascending=False, kind="stable")

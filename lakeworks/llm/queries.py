@@ -60,9 +60,9 @@ def packed_documents(spark: SparkSession, base: str, tokenizers: str | None = No
 
 def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The places of the pieces, by document, with a checksum of their ids."""
-    found = packing.pack(docs, f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-    return found.select("row.doc_id", F.col("piece").cast("int").alias("piece"), "start", "length",
-                        F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(docs, f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return packing.pack(pieces.select("row.doc_id", F.col("piece").cast("int").alias("piece"), "start", "length",
+                                      F.crc32("ids").alias("ids_crc32")))
 
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]

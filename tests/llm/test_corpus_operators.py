@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakeworks.llm import (components, embedding_links, language_id, lexicon, licenses, packing, quality, sharding, simhash,
-                           token_counts, url_reputation)
+                           token_counts, url_reputation, word_encoding)
 
 WORD_MODEL = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 PIECE_MODEL = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
@@ -116,6 +117,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark, docs, none):
     assert language_id.fit(none) is None
 
 
+def test_an_empty_language_label_is_one_of_the_languages(spark):
+    words = {"": "1a 2b 3c", "en": "the of and", "fr": "le de et"}
+    rng = random.Random(2)
+    rows = [(" ".join(rng.choices(w.split(), k=20)), x) for x, w in words.items() for _ in range(20)]
+    known = spark.createDataFrame(rows, "text string, lang string")
+    found = known.select("lang", language_id.identified(language_id.fit(known), F.col("text")).alias("f")).collect()
+    assert all(r["f"]["lang"] == r["lang"] for r in found)
+
+
 def test_copies_count_once_among_the_texts_to_learn_from(spark, monkeypatch):
     monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 20)
     seen = []
@@ -182,7 +192,7 @@ def test_components_of_chains_and_stars(spark):
 
 def test_packing_is_exact_and_tight(docs, none, texts):
     model = Tokenizer.from_file(WORD_MODEL)
-    found = packing.pack(docs, WORD_MODEL, capacity=64).collect()
+    found = packing.pack(packing.token_pieces(docs, WORD_MODEL, capacity=64), 64).collect()
     wanted = []
     for i, t in texts:
         ids = [*model.encode(t or "", add_special_tokens=False).ids, 1]
@@ -195,17 +205,28 @@ def test_packing_is_exact_and_tight(docs, none, texts):
         ends = np.cumsum([n for _, n in sorted(places)]).tolist()
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
     assert len(sequences) <= 1.05 * sum(r["length"] for r in found) / 64 + 1
-    assert packing.pack(none, WORD_MODEL).count() == 0
+    assert packing.pack(packing.token_pieces(none, WORD_MODEL)).count() == 0
 
 
 def test_repeated_rows_are_packed_in_many_groups(spark, monkeypatch):
-    monkeypatch.setattr(packing, "GROUP_BYTES", 1_000)
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 300)
     rows = spark.createDataFrame([(1, "the same row again")] * 600, "doc_id long, text string")
     for docs in (rows, rows.select("text")):
-        groups = Counter(r[0] >> 32 for r in packing.pack(docs, WORD_MODEL, capacity=64).select("sequence_id").collect())
+        groups = Counter(r[0] >> 32 for r in packing.pack(packing.token_pieces(docs, WORD_MODEL, capacity=64), 64).select("sequence_id").collect())
         assert sum(groups.values()) == 600 and max(groups.values()) < 150
 
 
+def test_remembered_words_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(word_encoding, "REMEMBERED", 100_000)
+    rng, model = random.Random(7), Tokenizer.from_file(WORD_MODEL)
+    encoder = word_encoding.WordEncoder(WORD_MODEL)
+    for _ in range(30):  # lines without a space beside short words
+        texts = [f"{''.join(rng.choices('abcdefgh', k=3000))} {sentence(rng, 20)} {rng.random()}" for _ in range(20)]
+        assert encoder.ids([t.encode() for t in texts]) == [np.array(model.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        short = sum(len(w) + len(x) for w, x in encoder.known.items() if len(w) <= word_encoding.LONGEST)
+        assert short < 120_000 and sum(len(w) > word_encoding.LONGEST for w in encoder.known) <= 40
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = random.Random(4)
     for _ in range(200):
@@ -276,6 +297,13 @@ def test_license_places(docs, none, texts):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_a_long_run_of_symbols_takes_no_longer_than_words(spark):
+    text = "mit" + " -" * 1_000_000 + "license" + "=" * 1_000_000
+    start = time.monotonic()
+    found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found["n_words"] == 2 and found["places"][0]["start"] == 0 and time.monotonic() - start < 20
+
+
 def test_license_statement_with_a_changed_word(spark):
     text = ("Intro. Permission is hereby kindly granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files")
