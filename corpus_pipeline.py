@@ -37,8 +37,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     rows = simhash.with_fingerprint(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
     # Stored rows keep their number, which tells repeated documents apart.
     rows = stored(rows.select("row", "fingerprint", F.monotonically_increasing_id().alias("number")), "fingerprints")
-    first = simhash.clusters(rows.select("fingerprint", "number"), "number").filter("number = component")
-    return rows.join(first.select("number"), "number", "left_semi").select("row.*")
+    # Few documents go. Their numbers are stored, so that Spark sees whether it can spare the texts a shuffle.
+    others = stored(simhash.clusters(rows.select("fingerprint", "number"), "number").filter("number != component").select("number"), "copies")
+    return rows.join(others, "number", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
