@@ -26,6 +26,7 @@ from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
 from lakeworks.session import checkpoint_root, scratch_path
 from lakeworks.sources.tables import read_table, spread_for_cpu
+from lakeworks.streaming.runner import run_available, table_stream
 
 # Topic-to-schema configuration of the message bodies: field name and type, in order.
 # Epoch seconds are read as decimals so they keep every digit until they are truncated
@@ -288,13 +289,17 @@ def device_heartrate_average(spark: SparkSession, base: str) -> DataFrame:
                                         F.count(F.lit(1)).alias("readings"))
 
 
-def bpm_silver(spark: SparkSession, base: str, run_log: str | None = None) -> DataFrame:
-    """Validated, flagged readings deduplicated on (device_id, time); rule counts go to the run log."""
+def bpm_silver(spark: SparkSession, base: str, run_log: str | None = None, target: str | None = None) -> DataFrame:
+    """Validated, flagged readings streamed into a table, one per (device_id, time); a 30-second watermark
+    bounds the state. Rule counts go to the run log."""
     from lakeworks.operators.quality import append_rule_counts, new_run_id
     bpm = bpm_rows(_log(spark, base))
     append_rule_counts(bpm_rule_counts(bpm), run_log or scratch_path(spark, "run_log"), new_run_id(),
                        "bpm_silver", ["tracker_log"])
-    return bpm_silver_rows(bpm)
+    target = target or scratch_path(spark, "bpm_silver")
+    silver = bpm_silver_rows(bpm_rows(table_stream(spark, base, "tracker_log")))
+    run_available(silver, f"{target}_ckpt", path=target)
+    return spark.read.schema(silver.schema).parquet(target)
 
 
 def bpm_quarantine(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -347,7 +352,6 @@ def workout_bpm(spark: SparkSession, base: str, out_dir: str | None = None) -> D
     Readings are streamed into a table as they land and matched when the result is asked for, as a
     session may be completed, and a reading sent again, long after a reading has arrived.
     """
-    from lakeworks.streaming.runner import run_available, table_stream
     out_dir = out_dir or scratch_path(spark, "workout_bpm")
     readings = bpm_rows(table_stream(spark, base, "tracker_log")).select("device_id", "time", "heartrate")
     run_available(readings, f"{out_dir}/_ckpt", fmt="parquet", path=f"{out_dir}/readings")
@@ -448,20 +452,31 @@ def erasure_propagate(spark: SparkSession, base: str, out_dir: str | None = None
     return close_requests(requests, requests)
 
 
-def user_info_payload_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """One envelope per distinct profile payload: the earliest delivery (timestamp, offset, partition)."""
-    log = _log(spark, base).filter(F.col("topic") == "user_info")
-    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
-    first = (log.groupBy("value")
-             .agg(F.min_by(F.struct(*cols), F.struct("timestamp", "offset", "partition")).alias("r")))
-    return first.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+def user_info_payload_dedup(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One envelope per distinct profile payload: the earliest delivery (timestamp, offset, partition).
+
+    Messages are read as a stream whose state holds every payload seen. Each micro-batch adds the
+    payloads that it changes to the target; of those written several times the earliest counts.
+    """
+    from lakeworks.streaming.joins import earliest_deliveries
+    from lakeworks.streaming.pipelines import change_log_sink, read_batches
+    target = target or scratch_path(spark, "user_info_payloads")
+    messages = table_stream(spark, base, "tracker_log").filter(F.col("topic") == "user_info")
+    run_available(earliest_deliveries(messages), f"{target}_ckpt", change_log_sink(target), output_mode="update")
+    return earliest_deliveries(read_batches(spark, target)).select(*messages.columns)
+
+
+def stream_progress_report(spark: SparkSession, base: str, target: str | None = None, interval: str = "1 second") -> DataFrame:
+    """Progress of the bronze ingest per micro-batch, started at a fixed interval until all messages are read."""
+    from lakeworks.streaming.pipelines import ingest_log_timed
+    target = target or scratch_path(spark, "tracker_bronze_timed")
+    return ingest_log_timed(spark, base, "tracker_log", read_table(spark, base, "calendar_parts"), target, interval)
 
 
 def workout_device_enrich(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Streamed workout messages joined to every device registered to the user; the registry
     is read again for each micro-batch and unmatched messages are not retried."""
     from lakeworks.streaming.pipelines import fresh_dimension_sink, read_batches
-    from lakeworks.streaming.runner import run_available, table_stream
     out_dir = out_dir or scratch_path(spark, "workout_devices")
 
     def registry(s: SparkSession) -> DataFrame:

@@ -32,6 +32,11 @@ def pair_sessions_stream(workouts: DataFrame, how: str = "inner", max_session: s
                          "start_time", "end_time", F.col("end_time").isNull().alias("in_progress"))
 
 
-def dedupe_payloads_stream(messages: DataFrame, payload: str = "value") -> DataFrame:
-    """Drop repeated payloads (not just repeated deliveries); the state holds every payload seen."""
-    return messages.dropDuplicates([payload])
+def earliest_deliveries(messages: DataFrame, payload: str = "value", order: tuple[str, ...] = ("timestamp", "offset", "partition")) -> DataFrame:
+    """One message per distinct payload: the first by ``order``, whenever it arrives.
+
+    On a stream the state holds one message for every payload ever seen, and an earlier delivery that
+    arrives later replaces it. Run it in update mode: the latest row of a payload then is the right one.
+    """
+    first = messages.groupBy(payload).agg(F.min_by(F.struct(*messages.columns), F.struct(*order)).alias("first"))
+    return first.select("first.*")

@@ -12,6 +12,8 @@ lose nor repeat rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 
 from lakeworks.operators import cdc
 from lakeworks.sources.files import exists
-from lakeworks.streaming.runner import run_available, table_stream
+from lakeworks.streaming.runner import run_available, run_timed, table_stream
 
 # ---------------------------------------------------------------- bronze ingestion of the log
 
@@ -42,6 +44,31 @@ def ingest_log(spark: SparkSession, landing_dir: str, table: str, calendar: Data
                   partition_by=["topic", "week_part"])
 
 
+PROGRESS_SCHEMA = "batch_id BIGINT, started TIMESTAMP, duration_ms BIGINT, input_rows BIGINT"
+
+
+def ingest_log_timed(spark: SparkSession, landing_dir: str, table: str, calendar: DataFrame, target: str, interval: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed log files into bronze, one micro-batch per ``interval``, and return the progress table.
+
+    Each micro-batch stores when it began, how long it took and how many rows it read before the
+    stream counts it as done. One that is repeated after a restart writes its files and its progress
+    again, so both hold every row once, and numbering goes on where it stopped.
+    """
+    from lakeworks.plans.tracker import bronze_rows
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        started, clock = time.time(), time.monotonic()
+        (bronze_rows(batch, calendar).write.mode("overwrite").partitionBy("topic", "week_part").parquet(f"{target}/rows/batch_id={batch_id}"))
+        rows = batch.count()  # from the files' footers
+        done = (batch_id, dt.datetime.fromtimestamp(started, dt.timezone.utc), round(1000 * (time.monotonic() - clock)), rows)
+        spark.createDataFrame([done], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/progress/part={batch_id}")
+    run_timed(table_stream(spark, landing_dir, table, ENVELOPE_SCHEMA, max_files_per_trigger), f"{target}/_ckpt", sink, interval)
+    if not exists(spark, f"{target}/progress"):
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{target}/progress").filter("input_rows > 0")
+
+
 def read_bronze(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).parquet(target).select(*BRONZE_SCHEMA.fieldNames())
 

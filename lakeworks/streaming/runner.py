@@ -54,3 +54,12 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | None = None,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_timed(df: DataFrame, checkpoint: str, sink: Callable, interval: str) -> None:
+    """Start a micro-batch every ``interval`` until everything available is processed, then stop."""
+    query = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(processingTime=interval).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

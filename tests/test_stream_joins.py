@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from conftest import rows_of_spark
+from conftest import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
 from lakeworks.plans import documents, tracker
 from lakeworks.sources.tables import read_table
-from lakeworks.streaming.joins import dedupe_payloads_stream, pair_sessions_stream
+from lakeworks.streaming.joins import pair_sessions_stream
 from lakeworks.streaming.runner import run_available, table_stream
 
 
@@ -47,12 +47,14 @@ def test_left_pairs_emit_open_sessions_after_the_watermark(spark, odd, tmp_path)
     assert got.filter("NOT in_progress").count() > 0
 
 
-def test_payload_dedup_keeps_one_row_per_payload(spark, odd, tmp_path):
-    msgs = table_stream(spark, odd, "tracker_log").filter(F.col("topic") == "user_info")
-    out = str(tmp_path / "dedup")
-    run_available(dedupe_payloads_stream(msgs), str(tmp_path / "ckpt"), fmt="parquet", path=out)
-    want = read_table(spark, odd, "tracker_log").filter("topic = 'user_info'").select("value").distinct().count()
-    assert spark.read.parquet(out).count() == want
+def test_the_earliest_delivery_of_a_payload_wins_even_if_it_arrives_last(spark, odd, tmp_path):
+    log = read_table(spark, odd, "tracker_log")
+    landing, target = tmp_path / "landing" / "tracker_log.parquet", str(tmp_path / "payloads")
+    middle = log.selectExpr("percentile_approx(timestamp, 0.5) m").first()["m"]
+    for part in (F.col("timestamp") > middle, F.col("timestamp") <= middle):  # later messages land first
+        log.filter(part).write.mode("append").parquet(str(landing))
+        found = tracker.user_info_payload_dedup(spark, str(tmp_path / "landing"), target)
+    assert_same_rows(found, odd, tracker.USER_INFO_PAYLOAD_DEDUP_SQL)
 
 
 def test_chunker_is_callable_from_sql(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.plans import customers, tracker
 from lakeworks.sources.tables import read_table
-from lakeworks.streaming.pipelines import apply_changes_stream, current_from_log, ingest_log, read_bronze
+from lakeworks.streaming.pipelines import apply_changes_stream, current_from_log, ingest_log, ingest_log_timed, read_bronze
 from lakeworks.streaming.runner import table_stream
 
 
@@ -121,3 +121,16 @@ def test_enrichment_reads_the_registry_anew_and_does_not_retry(spark, odd, tmp_p
                     .filter(F.col("user_id") == user).select("offset").distinct())
     assert got.count() > 0
     assert got.join(late_offsets, "offset", "left_anti").count() == 0
+
+
+def test_progress_of_a_timed_ingest_goes_on_after_a_restart(spark, odd, tmp_path):
+    log = read_table(spark, odd, "tracker_log")
+    landing = str(tmp_path / "landing")
+    for n in (3, 0, 2):
+        if n:
+            log.repartition(n).write.mode("append").parquet(f"{landing}/tracker_log.parquet")
+        found = ingest_log_timed(spark, landing, "tracker_log", read_table(spark, odd, "calendar_parts"), str(tmp_path / "bronze"),
+                                 "200 milliseconds", max_files_per_trigger=1).orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in found] == [0, 1, 2, 3, 4]
+    assert sum(r["input_rows"] for r in found) == 2 * log.count() == spark.read.parquet(f"{tmp_path}/bronze/rows").count()
+    assert [r["started"] for r in found] == sorted(r["started"] for r in found) and all(r["duration_ms"] >= 0 for r in found)
