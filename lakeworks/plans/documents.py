@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lakeworks.functions.text import chunk_words, clean_text, split_words, tokens, word_count
 from lakeworks.operators.keys import assign_surrogate_keys
+from lakeworks.operators.text_index import inverted_index, search
 from lakeworks.operators.vectors import topk_cosine, usable
 from lakeworks.session import scratch_path, ship_by_value, stored
 from lakeworks.sources.files import exists, publish_load, read_published
@@ -260,6 +261,36 @@ def answer_evaluate(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
                     F.when(F.col("context").isNotNull(), relevance).alias("context_relevance"))
 
 
+# ---------------------------------------------------------------- support pages
+
+def retrieval_evaluate(spark: SparkSession, base: str, k: int = TOP_K, report: str | None = None) -> DataFrame:
+    """Support articles found for each question by its text, and the place of the one known to be relevant.
+
+    A question is judged if its relevant article exists. The hit rate and the mean reciprocal rank over
+    all judged questions are written to ``report``.
+    """
+    articles = read_table(spark, base, "support_articles").groupBy("article_id").agg(F.min(F.struct("title", "body")).alias("page"))
+    # A word of the title counts twice: it says what the page is about.
+    index = inverted_index(articles.withColumn("text", F.concat_ws(" ", "page.title", "page.title", "page.body")), "article_id", "text")
+    asked = (read_table(spark, base, "support_questions").filter("question IS NOT NULL")
+             .groupBy("question_id").agg(F.min(F.struct("question", "article_id")).alias("q")).select("question_id", "q.*"))
+    known = articles.select("article_id", F.lit(True).alias("judged"))
+    place = F.nullif(F.array_position("found", F.col("article_id")), F.lit(0)).cast("int")
+    found = (asked.join(search(asked, index, "question_id", "question", k), "question_id").join(known, "article_id", "left")
+             .select("question_id", F.col("found").alias("retrieved"), F.when(F.col("judged"), place).alias("found_rank"),
+                     F.when(F.col("judged"), F.coalesce(1 / place, F.lit(0.0))).alias("reciprocal_rank")))
+    found = stored(found, "retrieved-articles")
+    retrieval_quality(found).write.mode("overwrite").parquet(report or scratch_path(spark, "retrieval_report"))
+    return found
+
+
+def retrieval_quality(found: DataFrame) -> DataFrame:
+    """Judged questions, the share whose relevant article was found, and the mean reciprocal rank."""
+    judged = found.filter("reciprocal_rank IS NOT NULL")
+    return judged.agg(F.count("*").alias("judged"), F.avg(F.col("found_rank").isNotNull().cast("int")).alias("hit_rate"),
+                      F.avg("reciprocal_rank").alias("mean_reciprocal_rank"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 DOC_CLEAN_SQL = r"""
