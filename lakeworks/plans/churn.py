@@ -503,16 +503,27 @@ def record_answers(answers: DataFrame, path: str) -> DataFrame:
     return answers.sparkSession.read.parquet(path).filter(F.col("run_id") == run).drop("run_id")
 
 
+def saved_forest(spark: SparkSession, base: str, model_dir: str) -> tuple[Encoder, PipelineModel]:
+    """The forest of ``model_dir`` with the encoder that it was trained on; trained first if there is none.
+
+    The encoder is saved last: where it is, the forest is complete.
+    """
+    if not exists(spark, f"{model_dir}/encoder/_SUCCESS"):
+        prep = Prepared(spark, base)
+        train_forest(prep, f"{model_dir}/model")
+        prep.encoder.save(spark, f"{model_dir}/encoder")
+    return Encoder.load(spark, f"{model_dir}/encoder"), PipelineModel.load(f"{model_dir}/model")
+
+
 def churn_score_batch(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
-    """Every customer scored with the saved forest; predictions appended to a scored table.
+    """Every customer scored with the saved forest and its encoder; predictions appended to a scored table.
 
-    A forest is trained only if ``model_dir`` has none. Returns this run's predictions.
+    A forest is trained only if ``model_dir`` has none, so customers keep their answers when others
+    are added. Returns this run's predictions.
     """
     model_dir = model_dir or scratch_path(spark, "churn_forest")
-    prep = Prepared(spark, base)
-    saved = f"{model_dir}/model"
-    model = PipelineModel.load(saved) if exists(spark, saved) else train_forest(prep, saved)
-    scored = scored_customers(model, prep.encoded)
+    encoder, model = saved_forest(spark, base, model_dir)
+    scored = scored_customers(model, encode(clean(_raw(spark, base), drop=[])[0], encoder))
     return record_answers(scored.withColumn("scored_at", F.current_timestamp()), f"{model_dir}/scored").drop("scored_at")
 
 
@@ -538,32 +549,29 @@ def churn_score_with_lookup(spark: SparkSession, base: str) -> DataFrame:
                          F.when(prob.isNull(), F.lit(None)).when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
-def score_raw(spark: SparkSession, raw: DataFrame, encoder: Encoder, model: PipelineModel,
-              drop: list[str]) -> DataFrame:
-    """Raw records -> cleaned with the fitted column choice -> encoded -> scored."""
+def score_raw(spark: SparkSession, raw: DataFrame, encoder: Encoder, model: PipelineModel) -> DataFrame:
+    """Raw records -> cleaned -> encoded, which leaves out the columns that were sparse in training -> scored."""
     typed = raw.select(*[F.col(c).try_cast("double").alias(c) if c in NUMERIC else F.col(c) for c in raw.columns])
-    cleaned, _ = clean(typed, drop=drop)
+    cleaned, _ = clean(typed, drop=[])
     p = model.transform(encode(cleaned, encoder)).select(KEY, p_yes().alias("probability_yes"))
     return p.select(KEY, "probability_yes",
                     F.when(F.col("probability_yes") > 0.5, "Yes").otherwise("No").alias("prediction"))
 
 
 def churn_score_raw(spark: SparkSession, base: str, out_dir: str | None = None, stream: bool = False) -> DataFrame:
-    """Raw records cleaned, encoded with the saved encoder and scored by the saved forest into a predictions table."""
+    """Raw records cleaned, encoded with the saved encoder and scored by the saved forest into a predictions table.
+
+    Encoder and forest are trained only if ``out_dir`` has none.
+    """
     out_dir = out_dir or scratch_path(spark, "churn_raw_scoring")
-    prep = Prepared(spark, base)
-    prep.encoder.save(spark, f"{out_dir}/encoder")
-    train_forest(prep, f"{out_dir}/model")
-    encoder = Encoder.load(spark, f"{out_dir}/encoder")
-    model = PipelineModel.load(f"{out_dir}/model")
-    drop = list(prep.dropped)
+    encoder, model = saved_forest(spark, base, out_dir)
     if not stream:
-        score_raw(spark, _raw(spark, base), encoder, model, drop).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+        score_raw(spark, _raw(spark, base), encoder, model).write.mode("overwrite").parquet(f"{out_dir}/predictions")
     else:
         from lakeworks.streaming.runner import run_available, table_stream
 
         def sink(batch: DataFrame, batch_id: int) -> None:
-            scored = score_raw(spark, batch, encoder, model, drop)
+            scored = score_raw(spark, batch, encoder, model)
             scored.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch={batch_id}")
         run_available(table_stream(spark, base, "subscribers"), f"{out_dir}/_ckpt", sink)
     # A record that arrives again in a later micro-batch has the same answer.
