@@ -20,6 +20,7 @@ from lakeworks.streaming.runner import run_available
 
 KEYS = ["customer_id"]
 VALUE_COLS = ["name", "email", "address", "city", "state", "zip_code", "timestamp"]
+HISTORY_COLS = ["customer_id", *hist.META_COLS, *VALUE_COLS]
 # Start of the version clock: version v holds the changes with timestamp < HISTORY_EPOCH + (v + 1) days.
 HISTORY_EPOCH = 1714608000
 DAY = 86_400
@@ -67,6 +68,23 @@ def history_rows(clean: DataFrame) -> DataFrame:
                                     F.col("operation") == "DELETE", VALUE_COLS)
 
 
+def later_history_rows(clean: DataFrame, stored: DataFrame, restores: list[int]) -> DataFrame:
+    """Change rows of the feed's days after those in a stored history, as changes to its latest state.
+
+    Each restore has taken a version number, so the days after it are numbered higher by one. A change
+    that arrives after its day was stored doesn't enter the history any more.
+    """
+    latest = hist.last_version(stored)
+    fed = hist.last_version(stored.filter(~F.col("_commit_version").isin(restores)))
+    last_day, shift = fed - sum(r < fed for r in restores), len(restores)
+    state = hist.snapshot_as_of(stored, KEYS, latest).select(*KEYS, *VALUE_COLS, F.lit("NEW").alias("operation"), F.lit(latest).alias("version"))
+    days = clean.filter(version_of() > last_day).select(*KEYS, *VALUE_COLS, "operation", (version_of() + shift).alias("version"))
+    rows = hist.history_from_events(state.unionByName(days), KEYS, "timestamp", F.col("version"), commit_time(),
+                                    F.col("operation") == "DELETE", VALUE_COLS)
+    return rows.filter(F.col("_commit_version") > latest).withColumn(
+        "_commit_timestamp", F.col("_commit_timestamp") - F.make_dt_interval(days=F.lit(shift)))
+
+
 def _history(spark: SparkSession, base: str) -> DataFrame:
     return history_rows(clean_feed(_feed(spark, base)))
 
@@ -131,11 +149,16 @@ def customers_scd2(spark: SparkSession, base: str) -> DataFrame:
                        F.col("valid_to").cast("long").alias("valid_to"))
 
 
-def store_versions(history: DataFrame, path: str) -> None:
-    """Append the versions that the history table at ``path`` does not have yet."""
-    spark = history.sparkSession
+def store_versions(clean: DataFrame, path: str, restores: list[int] | None = None) -> None:
+    """Append the versions of a validated feed that the history table at ``path`` does not have yet.
+
+    ``restores`` are the version numbers that were given to restores and not to a day of the feed.
+    """
+    spark = clean.sparkSession
     if exists(spark, f"{path}/_SUCCESS"):
-        history = history.filter(F.col("_commit_version") > hist.last_version(spark.read.parquet(path)))
+        history = later_history_rows(clean, spark.read.parquet(path), restores or [])
+    else:
+        history = history_rows(clean)
     history.write.mode("append").partitionBy("_commit_version").parquet(path)
 
 
@@ -143,10 +166,9 @@ def customer_history(spark: SparkSession, base: str, history_dir: str | None = N
     """Change rows of the customer table, one version per day of the feed, written by one job
     into a history table partitioned by version and read back."""
     history_dir = history_dir or scratch_path(spark, "customer_history")
-    h = _history(spark, base)
-    store_versions(h, history_dir)
+    store_versions(clean_feed(_feed(spark, base)), history_dir)
     stored = spark.read.parquet(history_dir)
-    return stored.withColumn("_commit_version", F.col("_commit_version").cast("long")).select(*h.columns)
+    return stored.withColumn("_commit_version", F.col("_commit_version").cast("long")).select(*HISTORY_COLS)
 
 
 def snapshot_as_of(spark: SparkSession, base: str, version: int = 45) -> DataFrame:
@@ -180,23 +202,35 @@ def history_retention(spark: SparkSession, base: str, retention_days: int = 7, d
 
 
 def snapshot_restore(spark: SparkSession, base: str, version: int = 30, history_dir: str | None = None) -> DataFrame:
-    """Restore the table to ``version`` by appending a RESTORE version to the stored history."""
+    """Restore the table to ``version`` by appending a RESTORE version to the stored history.
+
+    Days of the feed that arrive later follow that version and change the restored table.
+    """
     history_dir = history_dir or scratch_path(spark, "customer_history")
-    store_versions(_history(spark, base), f"{history_dir}/changes")
+    bring_up_to_date(spark, base, history_dir)
     stored = spark.read.parquet(f"{history_dir}/changes")
     latest = hist.last_version(stored)
     now = hist.snapshot_as_of(stored, KEYS, latest).select(*KEYS, *VALUE_COLS)
     then = hist.snapshot_as_of(stored, KEYS, version).select(*KEYS, *VALUE_COLS)
     restore = (hist.diff_snapshots(now, then, KEYS, latest + 1, images=False)
                .withColumn("_commit_timestamp", F.current_timestamp()))
-    restore.select(*stored.columns).write.mode("append").partitionBy("_commit_version").parquet(f"{history_dir}/changes")
     spark.createDataFrame([(latest + 1, "RESTORE", f"restored to version {version}")],
                           "version BIGINT, operation STRING, note STRING") \
         .write.mode("append").parquet(f"{history_dir}/commits")
+    restore.select(*stored.columns).write.mode("append").partitionBy("_commit_version").parquet(f"{history_dir}/changes")
     after = spark.read.parquet(f"{history_dir}/changes")
     return hist.snapshot_as_of(after, KEYS, latest + 1).select(*KEYS, *VALUE_COLS)
 
 
+def bring_up_to_date(spark: SparkSession, base: str, history_dir: str) -> DataFrame:
+    """Add the feed's new days to a stored history that may have restores, and return the current table."""
+    commits = f"{history_dir}/commits"
+    restores = [r["version"] for r in spark.read.parquet(commits).distinct().collect()] if exists(spark, commits) else []
+    store_versions(clean_feed(_feed(spark, base)), f"{history_dir}/changes", sorted(set(restores)))
+    stored = spark.read.parquet(f"{history_dir}/changes")
+    return hist.snapshot_as_of(stored, KEYS, hist.last_version(stored)).select(*KEYS, *VALUE_COLS)
+
+
 def table_sync(spark: SparkSession, base: str, start: int = 30, copy_dir: str | None = None) -> DataFrame:
     """Independent copy brought up to date by applying history since the copy's recorded version."""
     copy_dir = copy_dir or scratch_path(spark, "customer_copy")
@@ -256,14 +290,13 @@ def customer_change_stream(spark: SparkSession, base: str, start_version: int =
                            history_dir: str | None = None) -> DataFrame:
     """Stream the stored history from a starting version into a sink; a restart continues where it stopped."""
     history_dir = history_dir or scratch_path(spark, "customer_history_stream")
-    h = _history(spark, base)
-    store_versions(h, f"{history_dir}/changes")
+    store_versions(clean_feed(_feed(spark, base)), f"{history_dir}/changes")
     schema = spark.read.parquet(f"{history_dir}/changes").schema
     stream = (spark.readStream.schema(schema).parquet(f"{history_dir}/changes")
               .filter(F.col("_commit_version") >= start_version))
     run_available(stream, f"{history_dir}/ckpt", fmt="parquet", path=f"{history_dir}/consumed")
     consumed = spark.read.schema(schema).parquet(f"{history_dir}/consumed")
-    return consumed.withColumn("_commit_version", F.col("_commit_version").cast("long")).select(*h.columns)
+    return consumed.withColumn("_commit_version", F.col("_commit_version").cast("long")).select(*HISTORY_COLS)
 
 
 # Operation codes of a database transaction log: delete, insert, before and after image of an update.
