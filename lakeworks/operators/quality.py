@@ -110,6 +110,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("failed_records", T.LongType()),
     T.StructField("inputs", T.ArrayType(T.StringType())),
     T.StructField("user", T.StringType()),
+    T.StructField("action", T.StringType()),
 ])
 
 
@@ -118,9 +119,13 @@ def new_run_id() -> str:
 
 
 def append_rule_counts(counts: DataFrame, log_path: str, run_id: str, dataset: str,
-                       inputs: list[str], user: str = "pipeline",
-                       run_time: _dt.datetime | None = None) -> None:
-    """Append one run's rule counts, with its inputs, to the run-log table at ``log_path``."""
+                       inputs: list[str], user: str | None = None, run_time: _dt.datetime | None = None,
+                       action: str = "validate") -> None:
+    """Append one run's rule counts to the run-log table at ``log_path``.
+
+    The log also names the run's inputs, what it did with the data set, and who ran it: the session's
+    user, unless another is given.
+    """
     when = run_time or _dt.datetime.now(_dt.timezone.utc)
     (counts.select(
         F.lit(run_id).alias("run_id"),
@@ -131,7 +136,8 @@ def append_rule_counts(counts: DataFrame, log_path: str, run_id: str, dataset: s
         F.col("passed_records").cast("long"),
         F.col("failed_records").cast("long"),
         F.array(*[F.lit(i) for i in inputs]).alias("inputs"),
-        F.lit(user).alias("user"))
+        F.lit(user or counts.sparkSession.sparkContext.sparkUser()).alias("user"),
+        F.lit(action).alias("action"))
      .write.mode("append").parquet(log_path))
 
 

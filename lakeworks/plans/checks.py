@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.operators.quality import (
-    append_rule_counts,
-    latest_rule_counts,
-    new_run_id,
-    read_run_log,
-)
+from lakeworks.operators.quality import latest_rule_counts, read_run_log
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table
 
@@ -128,7 +120,11 @@ def constraint_violations(df: DataFrame, constraints=TRIP_CONSTRAINTS) -> DataFr
 
 
 def write_with_constraints(df: DataFrame, path: str, constraints=TRIP_CONSTRAINTS, mode: str = "append") -> None:
-    """Write ``df`` only if no row breaks a constraint; otherwise raise and write nothing."""
+    """Write ``df`` only if no row breaks a constraint; otherwise raise and write nothing.
+
+    Constraints that were declared on the stored table count as well as those given.
+    """
+    constraints = [*constraints, *(c for c in declared_constraints(df.sparkSession, path) if c not in constraints)]
     bad = [r for r in constraint_violations(df, constraints).collect() if r["violations"] > 0]
     if bad:
         raise ConstraintViolation(", ".join(f"{r['constraint_name']}: {r['violations']}" for r in bad))
@@ -181,35 +177,33 @@ def table_column_stats(spark: SparkSession, base: str) -> DataFrame:
     return column_stats(read_table(spark, base, "taxi_trips"), TRIP_NUMERIC_COLS)
 
 
-def _validation_runs(spark: SparkSession, base: str, log_path: str) -> None:
-    """Run the rule counts of the validating jobs, appending each run to the run log."""
+def validating_jobs(spark: SparkSession, base: str, log_path: str) -> None:
+    """Run the jobs that validate their input; each appends its rule counts to the run log."""
     from lakeworks.plans import customers, taxi, tracker
-    when = _dt.datetime.now(_dt.timezone.utc)
-    log = read_table(spark, base, "tracker_log")
-    append_rule_counts(tracker.bpm_rule_counts(tracker.bpm_rows(log)), log_path, new_run_id(),
-                       "bpm_silver", ["tracker_log"], run_time=when)
-    append_rule_counts(customers.feed_rule_counts(read_table(spark, base, "customer_cdc")), log_path,
-                       new_run_id(), "customer_cdc_clean", ["customer_cdc"], run_time=when)
-    append_rule_counts(taxi.silver_rule_counts(read_table(spark, base, "taxi_trips")), log_path,
-                       new_run_id(), "taxi_trips_silver", ["taxi_trips"], run_time=when)
+    tracker.bpm_silver(spark, base, log_path)
+    customers.customer_cdc_clean(spark, base, log_path)
+    taxi.taxi_trips_silver(spark, base, run_log=log_path)
+
+
+def _run_log(spark: SparkSession, base: str, log_path: str | None) -> DataFrame:
+    """The log at ``log_path``; without a path, that of validating jobs run for it."""
+    if log_path is None:
+        log_path = scratch_path(spark, "run_log")
+        validating_jobs(spark, base, log_path)
+    return read_run_log(spark, log_path)
 
 
 def quality_report(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
     """Passed and failed records per dataset and rule of the latest validating run, from the run log."""
-    log_path = log_path or scratch_path(spark, "run_log")
-    _validation_runs(spark, base, log_path)
-    return latest_rule_counts(read_run_log(spark, log_path))
+    return latest_rule_counts(_run_log(spark, base, log_path))
 
 
 def lineage_audit_report(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
-    """Input-to-output dataset edges and the acting user of each logged run."""
-    log_path = log_path or scratch_path(spark, "run_log")
-    _validation_runs(spark, base, log_path)
-    runs = (read_run_log(spark, log_path)
-            .groupBy("run_id", "run_time", "dataset", "user").agg(F.first("inputs").alias("inputs")))
+    """Input-to-output dataset edges of each logged run, with who ran it and what it did."""
+    runs = (_run_log(spark, base, log_path)
+            .groupBy("run_id", "run_time", "dataset", "user", "action").agg(F.first("inputs").alias("inputs")))
     return runs.select("run_id", "run_time", F.explode("inputs").alias("input_dataset"),
-                       F.col("dataset").alias("output_dataset"), "user",
-                       F.lit("update").alias("action"))
+                       F.col("dataset").alias("output_dataset"), "user", "action")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

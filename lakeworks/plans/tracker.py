@@ -25,6 +25,7 @@ from lakeworks.operators.joins import asof_join_bucketed, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
 from lakeworks.session import checkpoint_root, scratch_path
+from lakeworks.sources.files import exists
 from lakeworks.sources.tables import read_table, spread_for_cpu
 from lakeworks.streaming.runner import run_available, table_stream
 
@@ -295,7 +296,7 @@ def bpm_silver(spark: SparkSession, base: str, run_log: str | None = None, targe
     from lakeworks.operators.quality import append_rule_counts, new_run_id
     bpm = bpm_rows(_log(spark, base))
     append_rule_counts(bpm_rule_counts(bpm), run_log or scratch_path(spark, "run_log"), new_run_id(),
-                       "bpm_silver", ["tracker_log"])
+                       "bpm_silver", ["tracker_log"], action="append")
     target = target or scratch_path(spark, "bpm_silver")
     silver = bpm_silver_rows(bpm_rows(table_stream(spark, base, "tracker_log")))
     run_available(silver, f"{target}_ckpt", path=target)
@@ -309,15 +310,19 @@ def bpm_quarantine(spark: SparkSession, base: str, target: str | None = None) ->
     return spark.read.parquet(target)
 
 
-def rule_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(TRACKER_RULES, "name STRING, condition STRING, tag STRING, topic STRING")
+def rule_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rules stored at ``path``, which begins with the usual ones if there is no table yet."""
+    if not exists(spark, path):
+        rules = spark.createDataFrame(TRACKER_RULES, "name STRING, condition STRING, tag STRING, topic STRING")
+        rules.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def tracker_rule_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Every parsed row of the three topics with the names of the stored rules it breaks."""
+def tracker_rule_quarantine(spark: SparkSession, base: str, rules_dir: str | None = None) -> DataFrame:
+    """Every parsed row of the three topics with the names of the rules it breaks, read from the rule table."""
     from lakeworks.operators.quality import rules_from_table
     log = _log(spark, base)
-    rules = rule_table(spark)
+    rules = rule_table(spark, rules_dir or scratch_path(spark, "tracker_rules"))
     parts = []
     for topic, rows in (("bpm", bpm_rows(log)), ("workout", workout_rows(log)),
                         ("user_info", user_info_rows(log, with_partition=True))):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same_rows, rows_of_spark, rows_of_sql
 
 from lakeworks.plans import checks, orders, taxi
@@ -79,10 +80,17 @@ def test_adding_a_constraint_checks_existing_rows(spark, sf001, tmp_path):
     with pytest.raises(checks.ConstraintViolation):
         checks.add_constraint(spark, path, ("passengers_positive", "check", "passenger_count > 0"))
     assert checks.declared_constraints(spark, path) == declared
-
-
-def test_lineage_has_an_edge_per_validated_dataset(spark, sf001, tmp_path):
-    edges = checks.lineage_audit_report(spark, sf001, log_path=str(tmp_path / "log"))
-    got = {(r["input_dataset"], r["output_dataset"]) for r in edges.collect()}
-    assert got == {("tracker_log", "bpm_silver"), ("customer_cdc", "customer_cdc_clean"),
-                   ("taxi_trips", "taxi_trips_silver")}
+    with pytest.raises(checks.ConstraintViolation):  # a declared constraint holds for every later write
+        checks.write_with_constraints(spark.read.parquet(path).limit(1).withColumn("VendorID", F.lit(None).cast("long")), path, [])
+
+
+def test_reports_read_the_run_log_and_add_nothing(spark, sf001, tmp_path):
+    log = str(tmp_path / "log")
+    checks.validating_jobs(spark, sf001, log)
+    written = spark.read.parquet(log).count()
+    edges = checks.lineage_audit_report(spark, sf001, log_path=log).collect()
+    assert {(r["input_dataset"], r["output_dataset"], r["action"]) for r in edges} == {
+        ("tracker_log", "bpm_silver", "append"), ("customer_cdc", "customer_cdc_clean", "validate"),
+        ("taxi_trips", "taxi_trips_silver", "overwrite")}
+    assert {r["user"] for r in edges} == {spark.sparkContext.sparkUser()}
+    assert checks.quality_report(spark, sf001, log).count() == written == spark.read.parquet(log).count()

@@ -58,6 +58,45 @@ def test_each_restore_adds_a_version(spark, base, tmp_path):
     assert len({r[0] for r in commits}) == 2
 
 
+def test_days_after_a_restore_change_the_restored_table(spark, base, tmp_path):
+    data, history = f"{tmp_path}/data", f"{tmp_path}/history"
+    day = customers.HISTORY_EPOCH + 80 * customers.DAY
+    land(spark, base, "customer_cdc", data, f"timestamp < {day}")
+    restored = {r["customer_id"]: r for r in customers.snapshot_restore(spark, data, 30, history).collect()}
+    feed = spark.read.parquet(f"{data}/customer_cdc.parquet")
+    # Made-up changes of the next day: a new customer, a known one, and one that leaves.
+    known, leaving = sorted(restored)[:2]
+    new = [(-5, "NEW", "New Person", "new@example.com"), (known, "UPDATE", "Other Name", "other@example.com"), (leaving, "DELETE", None, None)]
+    rows = spark.createDataFrame([(i, op, day + 60, name, mail, "1 Road", "Town", "CA", "1") for i, op, name, mail in new],
+                                 "customer_id long, operation string, timestamp long, name string, email string, address string, "
+                                 "city string, state string, zip_code string")
+    rows.select(*feed.columns).write.mode("append").parquet(f"{data}/customer_cdc.parquet")
+    found = {r["customer_id"]: r for r in customers.bring_up_to_date(spark, data, history).collect()}
+    assert found.keys() == restored.keys() - {leaving} | {-5}
+    assert found[-5]["name"] == "New Person" and found[known]["name"] == "Other Name"
+    assert all(found[i] == restored[i] for i in restored.keys() - {known, leaving})
+    versions = spark.read.parquet(f"{history}/changes").groupBy("_commit_version").agg({"_change_type": "collect_set"}).collect()
+    assert sorted(dict(map(tuple, versions))[max(r[0] for r in versions)]) == ["delete", "insert", "update"]
+
+
+@pytest.mark.parametrize(("job", "folder"), [(churn.churn_score_batch, "model_dir"), (churn.churn_score_raw, "out_dir")])
+def test_customers_keep_their_scores_when_others_land(spark, base, tmp_path, job, folder):
+    data, state = f"{tmp_path}/data", {folder: f"{tmp_path}/state"}
+    land(spark, base, "subscribers", data, "crc32(customerID) % 3 > 0")
+    first = {r["customerID"]: r["probability_yes"] for r in job(spark, data, **state).collect()}
+    land(spark, base, "subscribers", data, "crc32(customerID) % 3 = 0")
+    second = {r["customerID"]: r["probability_yes"] for r in job(spark, data, **state).collect()}
+    assert len(second) > len(first) and first.items() <= second.items()
+
+
+def test_rules_come_from_the_stored_table(spark, base, tmp_path):
+    rules = tracker.rule_table(spark, f"{tmp_path}/usual").filter("topic != 'bpm'").collect()
+    stricter = [*rules, ("no_reading", "device_id IS NULL AND device_id IS NOT NULL", "validity", "bpm")]
+    spark.createDataFrame(stricter, "name STRING, condition STRING, tag STRING, topic STRING").write.parquet(f"{tmp_path}/rules")
+    found = tracker.tracker_rule_quarantine(spark, base, f"{tmp_path}/rules").filter("topic = 'bpm'")
+    assert {tuple(r["failed_rules"]) for r in found.collect()} == {("no_reading",)}
+
+
 def test_no_allowed_state_shows_no_customer(spark, base):
     assert customers.customer_safe_extract(spark, base, allowed_states=[]).count() == 0
     assert customers.customer_safe_extract(spark, base).count() > 0
