@@ -37,6 +37,7 @@ from lakeworks.operators.features import (
     text_columns,
 )
 from lakeworks.operators.merge import assert_unique_keys
+from lakeworks.operators.quantiles import exact_quantiles
 from lakeworks.session import checkpoint_root, scratch_path
 from lakeworks.sources.files import exists
 from lakeworks.sources.tables import read_table
@@ -161,11 +162,12 @@ def churn_profile_summary(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
     long = raw.select(TARGET, *NUMERIC).unpivot([TARGET], NUMERIC, "column_name", "value")
     grouped = long.select("column_name", "value", F.explode(F.array(F.lit("all"), F.col(TARGET))).alias("group"))
-    return (grouped.groupBy("column_name", "group")
-            .agg(F.count("value").alias("count"), F.avg("value").alias("mean"),
-                 F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-                 F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.5).alias("median"),
-                 F.percentile("value", 0.75).alias("q3"), F.max("value").alias("max")))
+    summary = grouped.groupBy("column_name", "group").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = exact_quantiles(grouped, ["column_name", "group"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return summary.join(quartiles, ["column_name", "group"], "left").select(
+        "column_name", "group", "count", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
 def churn_profile_frequencies(spark: SparkSession, base: str) -> DataFrame:
