@@ -23,6 +23,7 @@ from lakeworks.session import stored
 
 RANGE_BYTES = 32 << 20  # text in one trie, about
 SAMPLED = 16            # texts for each range whose order decides where the ranges begin
+DEALT_BY = 256          # bytes of a text by which the sample is dealt
 SENT = 4 << 20          # bytes of text in one batch, about
 
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -144,7 +145,9 @@ def range_starts(texts: DataFrame, ranges: int, size: int) -> list[bytes]:
         return []
     # Long texts are drawn more often, as they fill a range sooner; copies are drawn together and count once.
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.octet_length("text") * (SAMPLED * ranges / size * (1 << 40))
-    starts = texts.filter(drawn).distinct().sort("text").mapInArrow(cuts, "start binary").toArrow()
+    # Spark sends a part of what it ranges by to the driver, so that must be short.
+    drawn = texts.filter(drawn).distinct().repartitionByRange(F.substring("text", 1, DEALT_BY)).sortWithinPartitions("text")
+    starts = drawn.mapInArrow(cuts, "start binary").toArrow()
     return sorted(set(starts["start"].to_pylist()))
 
 
