@@ -2,8 +2,11 @@
 
 Queries and candidates are hashed into blocks. Each (query block, candidate block) pair is
 one group scored inside a task with a dense matrix product; the group emits only its best
-``k`` candidates per query, and a per-query window merges the blocks. All pairs are
-scored, as an exact answer requires, but none is ever materialised as a row.
+``k`` candidates per query, and a per-query window merges the blocks. No pair is ever
+materialised as a row.
+
+``topk_cosine`` scores all pairs. ``topk_clustered`` gives the same answer and leaves out groups of
+candidates that cannot hold one of a query's best: it pays where vectors form clusters.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.session import checkpoint_root, ship_by_value
+from lakeworks.session import checkpoint_root, ship_by_value, stored
 
 TOPK_SCHEMA = "query_id long, vec_id long, score double"
 
@@ -81,3 +84,84 @@ def topk_cosine(queries: DataFrame, candidates: DataFrame, k: int = 5, block_row
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("vec_id"))
     return (partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+
+
+CENTRES = 1_024  # clusters of the candidates, at most: their centres are broadcast
+
+
+def _near_centres(centres: np.ndarray, radii: np.ndarray | None = None):
+    """Angles to the centres: the nearest centre and its angle, or all centres that may hold a better candidate."""
+    def angles(vectors: pd.Series) -> np.ndarray:
+        rows = np.stack(vectors.to_numpy()).astype(np.float64)
+        return np.arccos(np.clip(rows / np.linalg.norm(rows, axis=1, keepdims=True) @ centres.T, -1, 1))
+
+    @F.pandas_udf("centre int, angle double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        found = angles(vectors)
+        return pd.DataFrame({"centre": found.argmin(axis=1).astype(np.int32), "angle": found.min(axis=1)})
+
+    @F.pandas_udf("array<int>")
+    def others(vectors: pd.Series, own: pd.Series, worst: pd.Series) -> pd.Series:
+        # A candidate is at least as far from the query as the centre is, less the cluster's radius.
+        reach = np.arccos(np.clip(worst.to_numpy(np.float64), -1, 1)) + 1e-6
+        open_ = angles(vectors) - radii <= reach[:, None]
+        open_[np.arange(len(own)), own.to_numpy(np.int64)] = False
+        return pd.Series([np.flatnonzero(row).astype(np.int32) for row in open_])
+    return nearest if radii is None else others
+
+
+def topk_clustered(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 1024,
+                   exclude_self: bool = False) -> DataFrame:
+    """The result of ``topk_cosine`` for vectors of one length, by way of clusters of candidates.
+
+    Some candidates serve as centres, and every vector belongs to the nearest one. A query first meets
+    the cluster at its own centre. The worst of the ``k`` found there bounds how far a better one can be,
+    and only clusters within that distance are searched as well. A large cluster is cut into blocks.
+    """
+    queries, candidates = stored(queries, "queries"), stored(candidates, "candidates")
+    count = candidates.count()
+    rows = candidates.orderBy(F.xxhash64("id"), "id").limit(min(CENTRES, math.ceil(count / block_rows))).collect()
+    if not rows:
+        return topk_cosine(queries, candidates, k, block_rows, exclude_self)
+    centres = np.array([r["vec"] for r in rows])
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    nearest = _near_centres(centres)
+    members = stored(candidates.select("id", "vec", nearest("vec").alias("near")).select("id", "vec", "near.*"), "clusters")
+    sizes = {r["centre"]: r for r in members.groupBy("centre").agg(F.max("angle").alias("radius"), F.count("*").alias("n")).collect()}
+    radii = np.array([sizes[c]["radius"] if c in sizes else -np.inf for c in range(len(centres))])
+    blocks = F.array(*[F.lit(math.ceil(sizes[c]["n"] / block_rows) if c in sizes else 0) for c in range(len(centres))])
+
+    def search(asked: DataFrame) -> DataFrame:
+        """The best of each (query, centre) in ``asked``: every block of the centre meets the queries, block by block."""
+        of = F.get(blocks, F.col("centre"))
+        asked = asked.withColumn("block", F.explode(F.sequence(F.lit(1), of))).filter("block > 0")
+        share = F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(queries.count() / block_rows))))
+        asked = asked.select("centre", "block", share.alias("part"), F.lit(0).alias("role"), "id", "vec")
+        parts = asked.select("centre", "block", "part").distinct()
+        there = members.withColumn("block", (F.pmod(F.xxhash64("id"), of) + 1).cast("int")).join(parts, ["centre", "block"])
+        both = asked.unionByName(there.select("centre", "block", "part", F.lit(1).alias("role"), "id", "vec"))
+        return both.groupBy("centre", "block", "part").applyInPandas(_score_block(k, exclude_self), TOPK_SCHEMA)
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("vec_id"))
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+    homes = stored(queries.select("id", "vec", nearest("vec")["centre"].alias("centre")), "query-centres")
+    first = stored(search(homes), "first-hits")
+    worst = best(first).groupBy(F.col("query_id").alias("id")).agg(
+        F.when(F.count("*") == k, F.min("score")).otherwise(-1.0).alias("worst"))
+    further = _near_centres(centres, radii)
+    left = homes.join(worst, "id", "left").select("id", "vec", F.explode(
+        further("vec", "centre", F.coalesce("worst", F.lit(-1.0)))).alias("centre"))
+    return best(first.unionByName(search(left))).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+FEW_BLOCKS = 8  # with fewer blocks of candidates there is little to leave out
+
+
+def topk(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 1024, exclude_self: bool = False) -> DataFrame:
+    """Best ``k`` candidates per query: by clusters if there are many candidates of one length, else all pairs."""
+    size = candidates.agg(F.count("*").alias("rows"), F.min("dim").alias("low"), F.max("dim").alias("high")).first()
+    many = size["rows"] > FEW_BLOCKS * block_rows and size["low"] == size["high"]
+    queries = queries.filter(F.col("dim") == size["low"]) if many else queries
+    return (topk_clustered if many else topk_cosine)(queries, candidates, k, block_rows, exclude_self)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from lakeworks.functions.text import chunk_words, clean_text, split_words, tokens, word_count
 from lakeworks.operators.keys import assign_surrogate_keys
 from lakeworks.operators.text_index import inverted_index, search
-from lakeworks.operators.vectors import topk_cosine, usable
+from lakeworks.operators.vectors import topk, topk_cosine, usable
 from lakeworks.session import scratch_path, ship_by_value, stored
 from lakeworks.sources.files import exists, publish_load, read_published
 from lakeworks.sources.tables import read_table
@@ -160,7 +160,7 @@ def vector_sync(spark: SparkSession, base: str, index_dir: str | None = None) ->
 def vector_topk(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """For every stored vector, its k most cosine-similar other vectors."""
     vecs = usable(read_table(spark, base, "embeddings"), "vec_id", "embedding")
-    return topk_cosine(vecs, vecs, k, exclude_self=True)
+    return topk(vecs, vecs, k, exclude_self=True)
 
 
 def _search(spark: SparkSession, base: str, k: int, encoder=None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -170,7 +170,7 @@ def _search(spark: SparkSession, base: str, k: int, encoder=None) -> tuple[DataF
     ch_ids = stored(assign_surrogate_keys(ch, ["doc_id", "chunk_no"], "cid"), "chunks")
     q_emb = usable(embed(qs, "text", encoder), "item_id", "embedding")
     c_emb = usable(embed(ch_ids, "chunk_text", encoder), "cid", "embedding")
-    hits = topk_cosine(q_emb, c_emb, k)
+    hits = topk(q_emb, c_emb, k)
     return hits, qs, ch_ids
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from lakeworks.operators import cdc
 from lakeworks.sources.files import exists
+from lakeworks.sources.parts import PartedTable
 from lakeworks.streaming.runner import run_available, run_timed, table_stream
 
 # ---------------------------------------------------------------- bronze ingestion of the log
@@ -137,15 +138,18 @@ def orders_medallion(spark: SparkSession, base: str, root: str, customers: Calla
 
     run_available(distinct, f"{root}/_ckpt_silver", fmt="parquet", path=f"{root}/silver")
 
-    silver = spark.readStream.schema(distinct.schema).parquet(f"{root}/silver")
-    daily = silver.groupBy("customer_id", "order_date").agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"))
+    daily, keys = PartedTable(spark, f"{root}/daily", "order_date"), ["customer_id", "order_date"]
 
-    def overwrite_daily(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/daily")
-    run_available(daily, f"{root}/_ckpt_gold", overwrite_daily, output_mode="complete")
-    if not exists(spark, f"{root}/daily"):
+    def added_up(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy(*keys).agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:  # rewrites only the days that the new orders fall on
+        totals = batch.groupBy(*keys).agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"))
+        daily.merge(totals, added_up, step=("silver", batch_id))
+    run_available(spark.readStream.schema(distinct.schema).parquet(f"{root}/silver"), f"{root}/_ckpt_gold", add)
+    if not daily.folders():
         return spark.createDataFrame([], "customer_id BIGINT, name STRING, order_date DATE, orders BIGINT, units BIGINT")
-    (spark.read.parquet(f"{root}/daily").join(customers(spark).select("customer_id", "name"), "customer_id")
+    (daily.read().join(customers(spark).select("customer_id", "name"), "customer_id")
      .select("customer_id", "name", "order_date", "orders", "units").write.mode("overwrite").parquet(f"{root}/gold"))
     return spark.read.parquet(f"{root}/gold")
 
