@@ -66,13 +66,14 @@ class PartedTable:
         number = state["merges"] + 1
         # The changes are stored by part as well, which tells the touched parts and computes them once.
         changes, target = f"changes={number}", f"version={number}"
-        rows.write.mode("overwrite").partitionBy(self.column).parquet(f"{self.path}/{changes}")
+        place = [self.column, *(order or [])]  # by range, so that a task writes few parts and a large part has several tasks
+        rows.repartitionByRange(*place).write.mode("overwrite").partitionBy(self.column).parquet(f"{self.path}/{changes}")
         touched = self._names(f"{self.path}/{changes}")
         if touched:
             new = self._read(rows.schema, [f"{changes}/{n}" for n in touched])
             if combine:
                 new = combine(self._read(rows.schema, [state["folders"][n] for n in touched if n in state["folders"]]), new)
-            (new.select(*rows.columns).repartitionByRange(self.column, *(order or [])).sortWithinPartitions(self.column, *(order or []))
+            (new.select(*rows.columns).repartitionByRange(*place).sortWithinPartitions(*place)
              .write.mode("overwrite").option("maxRecordsPerFile", 1_000_000).partitionBy(self.column).parquet(f"{self.path}/{target}"))
             for name in touched:
                 state["folders"].pop(name, None)
