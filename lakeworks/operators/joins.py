@@ -109,3 +109,20 @@ def asof_join_bucketed(left: DataFrame, right: DataFrame, key: str, left_time: s
     fallback = timeline.withColumn("__prev", F.last("__last", ignorenulls=True).over(earlier)).drop("__last")
     out = lefts.join(fallback, [key, "__b"], "left").withColumn("__r", F.coalesce("__r", "__prev"))
     return out.select(*lcols, *[F.col(f"__r.{c}").alias(c) for c in right_cols])
+
+
+def running_totals(rows: DataFrame, keys: list[str], order: list[str], values: list[str], bucket: Column) -> DataFrame:
+    """Replace each of ``values`` by its sum over the key's rows up to this one, nulls counting as 0.
+
+    ``bucket`` rises with ``order``. Rows are only put in order within a bucket; what came before it is
+    the sum of one summary row per earlier bucket, so a key may hold a large part of all rows.
+    """
+    others = [c for c in rows.columns if c not in values and c not in keys]
+    rows = rows.withColumn("__b", bucket)
+    here = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    earlier = rows.groupBy(*keys, "__b").agg(*[F.sum(v).alias(v) for v in values]).select(
+        *keys, "__b", *[F.coalesce(F.sum(v).over(before), zero).alias(f"__{v}") for v in values])
+    return rows.join(earlier, [*keys, "__b"]).select(
+        *keys, *others, *[(F.coalesce(F.sum(v).over(here), zero) + F.col(f"__{v}")).alias(v) for v in values])
