@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.time import utc_date_from_seconds
+from lakeworks.functions.time import utc_date, utc_date_from_seconds
 from lakeworks.operators.keys import add_new_members
 from lakeworks.operators.merge import Clause, merge_clauses, merge_insert_only
+from lakeworks.operators.schema import Migration, append_generated, migrate_table
 from lakeworks.plans.customers import CUSTOMERS_SCD1_SQL as _CUSTOMERS
 from lakeworks.plans.customers import clean_feed, current_rows
 from lakeworks.session import scratch_path
@@ -87,6 +88,20 @@ def city_sales(spark: SparkSession, base: str) -> DataFrame:
                  F.count_distinct("it.item_id").alias("product_count")))
 
 
+def migrate_orders(spark: SparkSession, table_dir: str) -> None:
+    """Bring a stored order table to real times, a true or false wish for updates, and a derived order date."""
+    wants = F.when(F.col("notifications") == "Y", True).when(F.col("notifications") == "N", False)
+    migrate_table(spark, table_dir, Migration(
+        rename={"order_timestamp": "ordered_at", "notifications": "wants_updates"},
+        convert={"order_timestamp": F.timestamp_seconds("order_timestamp"), "notifications": wants},
+        add={"order_date": utc_date_from_seconds("order_timestamp")}))
+
+
+def append_orders(spark: SparkSession, orders: DataFrame, table_dir: str) -> None:
+    """Append to a migrated order table. An order date is derived, and refused with all rows if it is another."""
+    append_generated(spark, orders, table_dir, {"order_date": utc_date("ordered_at")})
+
+
 def latest_status(rows: DataFrame) -> DataFrame:
     rank = F.array_position(F.array(*[F.lit(s) for s in STATUS_ORDER]), F.col("status"))
     return (rows.groupBy("order_id")
