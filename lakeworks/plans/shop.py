@@ -54,15 +54,15 @@ def shop_item_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def item_revenue_by_product(spark: SparkSession, base: str) -> DataFrame:
     """Units, revenue and distinct purchases per catalogue product, joined on the nested item id."""
-    ev = _events(spark, base).filter(F.col("event_name") == "finalize").distinct()
-    lines = ev.select(F.xxhash64(*ev.columns).alias("__h"), F.struct(*ev.columns).alias("__ev"),
-                      F.explode("items").alias("it"))
-    products = read_table(spark, base, "products").select("item_id", "name", "category")
-    joined = lines.join(products, F.col("it.item_id") == products["item_id"])
-    return (joined.groupBy("item_id", "name", "category")
-            .agg(F.sum("it.quantity").alias("units"),
-                 F.sum("it.item_revenue_in_usd").alias("revenue"),
-                 F.count_distinct("__h", "__ev").alias("purchases")))
+    purchases = _events(spark, base).filter(F.col("event_name") == "finalize").distinct()
+    lines = purchases.select(F.posexplode("items").alias("pos", "it"), F.col("items.item_id").alias("ids"))
+    # A purchase counts at the first line of a product, so purchases need not be told apart again.
+    first = F.array_position("ids", F.col("it.item_id")) == F.col("pos") + 1
+    products = read_table(spark, base, "products").groupBy("item_id", "name", "category").agg(F.count("*").alias("rows"))
+    joined = lines.select("it", first.alias("first")).join(products, F.col("it.item_id") == products["item_id"])
+    return joined.groupBy("item_id", "name", "category").agg(
+        F.sum(F.col("it.quantity") * F.col("rows")).alias("units"), F.sum(F.col("it.item_revenue_in_usd") * F.col("rows")).alias("revenue"),
+        F.count_if("first").alias("purchases"))
 
 
 def clickpaths(spark: SparkSession, base: str) -> DataFrame:

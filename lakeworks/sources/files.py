@@ -35,8 +35,8 @@ def canonical_col(c: F.Column) -> F.Column:
     return F.regexp_replace(F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), r"^file:/+", "/")
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str | None = None) -> list[str]:
-    """Data files under ``folder`` (recursive), skipping hidden and marker files."""
+def list_files(spark: SparkSession, folder: str, suffix: str | None = None, hidden: bool = False) -> list[str]:
+    """Data files under ``folder`` (recursive), skipping hidden and marker files unless ``hidden``."""
     jpath, fs = _fs(spark, folder)
     if not fs.exists(jpath):
         return []
@@ -45,7 +45,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str | None = None) -> l
     while it.hasNext():
         p = it.next().getPath()
         name = p.getName()
-        if name.startswith(("_", ".")) or (suffix and not name.endswith(suffix)):
+        if (name.startswith(("_", ".")) and not hidden) or (suffix and not name.endswith(suffix)):
             continue
         out.append(canonical(p.toString()))
     return sorted(out)

@@ -1,8 +1,8 @@
 """Incremental pipelines: each step is a checkpointed stream over the files of the step before.
 
 - bronze ingestion of the multiplexed log with a declared envelope schema;
-- change application per micro-batch into an append-only change log, folded on read, so
-  delete markers stay and a late change can never revive a deleted key;
+- change application per micro-batch into an append-only change log, folded with its delete
+  markers, so that a late change can never revive a deleted key;
 - bronze, silver and gold order tables, each its own query and checkpoint;
 - stream-to-table joins that re-read the newest dimension in every micro-batch.
 
@@ -13,7 +13,9 @@ lose nor repeat rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators import cdc
-from lakeworks.sources.files import exists
+from lakeworks.sources.files import exists, list_files, point_to, pointed_to
 from lakeworks.sources.parts import PartedTable
 from lakeworks.streaming.runner import run_available, run_timed, table_stream
 
@@ -85,9 +87,28 @@ def change_log_sink(log_dir: str) -> Callable[[DataFrame, int], None]:
 
 def current_from_log(spark: SparkSession, log_dir: str, keys: list[str], order: list[str],
                      is_delete: Column, drop_cols: list[str] | None = None) -> DataFrame:
-    """The current table: the change log folded by sequence, delete markers included while folding."""
-    changes = spark.read.parquet(log_dir).drop("batch_id")
-    return cdc.scd1(changes, keys, order, is_delete, drop_cols)
+    """The current table: the latest change of each key by sequence, without keys whose latest is a delete.
+
+    The latest changes, delete markers included, are kept beside the log. A later call only adds the
+    micro-batches written since, and never reads the older ones again.
+    """
+    folded = f"{log_dir}_folded"
+    state = json.loads(pointed_to(spark, folded)) if exists(spark, f"{folded}/_current") else {"upto": -1}
+    new = [b for b in _batches(spark, log_dir) if b > state["upto"]]
+    if new:
+        changes = spark.read.parquet(*[f"{log_dir}/batch_id={b}" for b in new])
+        if "folder" in state:
+            changes = changes.unionByName(spark.read.parquet(state["folder"]))
+        state = {"upto": max(new), "folder": f"{folded}/{uuid.uuid4().hex[:12]}"}
+        cdc.latest_per_key(changes, keys, order).write.parquet(state["folder"])
+        point_to(spark, folded, json.dumps(state))
+    latest = spark.read.parquet(state["folder"])
+    return latest.filter(~F.coalesce(is_delete, F.lit(False))).drop(*(drop_cols or []))
+
+
+def _batches(spark: SparkSession, log_dir: str) -> list[int]:
+    """Numbers of the micro-batches that are completely written."""
+    return [int(f.split("batch_id=")[1].split("/")[0]) for f in list_files(spark, log_dir, "_SUCCESS", hidden=True)]
 
 
 def apply_changes_stream(spark: SparkSession, changes: DataFrame, log_dir: str, checkpoint: str) -> None:

@@ -134,3 +134,13 @@ def test_progress_of_a_timed_ingest_goes_on_after_a_restart(spark, odd, tmp_path
     assert [r["batch_id"] for r in found] == [0, 1, 2, 3, 4]
     assert sum(r["input_rows"] for r in found) == 2 * log.count() == spark.read.parquet(f"{tmp_path}/bronze/rows").count()
     assert [r["started"] for r in found] == sorted(r["started"] for r in found) and all(r["duration_ms"] >= 0 for r in found)
+
+
+def test_later_batches_are_added_to_the_latest_changes(spark, tmp_path):
+    log = str(tmp_path / "changes")
+    land = lambda batch, *rows: spark.createDataFrame(list(rows), "id int, at int, gone boolean").write.parquet(f"{log}/batch_id={batch}")
+    current = lambda: rows_of_spark(current_from_log(spark, log, ["id"], ["at"], F.col("gone"), ["gone"]))
+    land(0, (1, 5, False), (2, 5, True), (3, 5, False))
+    assert current() == current() == [(1, 5), (3, 5)]
+    land(1, (2, 4, False), (3, 6, True), (1, 3, False), (4, 1, None))
+    assert current() == [(1, 5), (4, 1)]
