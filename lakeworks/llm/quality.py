@@ -25,7 +25,8 @@ WINDOW = 5
 FEATURES = {"word_length": 0.1, "symbols": 0.04, "capitals": 0.08, "repeats": 0.1, "line_repeats": 0.12}
 
 CORE_SHARE = 0.75     # part of a group that its estimate rests on
-STEPS = 3             # concentration steps
+STEPS = 12            # concentration steps at most; they end when no group's estimate tightens any more
+SETTLED = 0.01        # least fall of a covariance's log determinant, halved, that is worth another step
 PRIOR_ROWS = 30       # weight of the pooled estimate in each group's own
 REJECT_BEYOND = 0.999999  # chi-square probability of the distance
 
@@ -100,14 +101,14 @@ def _distance(x: Column, centre: Column, root: Column) -> Column:
 
 
 def _estimate(core: DataFrame, group: list[str]) -> DataFrame:
-    """Per group: the centre, and the inverse Cholesky factor of the covariance, of the given rows."""
+    """Per group, which includes ``start``: the centre, and the inverse Cholesky factor of the covariance, of the given rows."""
     p, x = len(FEATURES), F.col("x")
     pairs = [(i, j) for i in range(p) for j in range(i + 1)]
     sums = [F.sum(x[i]).alias(f"s{i}") for i in range(p)] + [F.sum(x[i] * x[j]).alias(f"q{i}{j}") for i, j in pairs]
     own = core.groupBy(*group).agg(F.count("*").cast("double").alias("n"), *sums)
     names = ["n", *[f"s{i}" for i in range(p)], *[f"q{i}{j}" for i, j in pairs]]
-    pool = own.agg(*[F.sum(c).alias(f"all_{c}") for c in names])
-    both = own.crossJoin(F.broadcast(pool))  # one row
+    pool = own.groupBy("start").agg(*[F.sum(c).alias(f"all_{c}") for c in names])
+    both = own.join(F.broadcast(pool), "start")  # one row for each start
     weigh = lambda c: F.col(c) + PRIOR_ROWS * F.col(f"all_{c}") / F.col("all_n")
     both = both.select(*group, *[(weigh(c) / (F.col("n") + PRIOR_ROWS)).alias(c) for c in names[1:]])
     floors = list(FEATURES.values())
@@ -125,23 +126,36 @@ def _estimate(core: DataFrame, group: list[str]) -> DataFrame:
 def estimates(rows: DataFrame, group: list[str]) -> DataFrame:
     """Minimum-covariance-determinant estimates of ``x`` per group, with the distances' ``scale``.
 
-    Starts from medians and quartiles and then concentrates: each step keeps the nearest part of
-    a group and estimates again from it. Quantiles and moments are merged map-side, so the size
-    of a group does not matter.
+    There are two starts: medians with quartile distances, which know no correlation, and the covariance
+    after far rows are drawn towards the medians. Each concentrates: a step keeps the nearest part of a
+    group and estimates again from it, until the determinants no longer fall. The start with the least
+    determinant wins. Quantiles and moments are merged map-side, so the size of a group does not matter.
     """
     p, x = len(FEATURES), F.col("x")
     quartiles = rows.groupBy(*group).agg(*[F.percentile_approx(x[i], [0.25, 0.5, 0.75]).alias(f"p{i}") for i in range(p)])
     spread = [F.greatest((F.col(f"p{i}")[2] - F.col(f"p{i}")[0]) / 1.349, F.lit(floor))
               for i, floor in enumerate(FEATURES.values())]
     diagonal = [1 / spread[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)]
-    found = quartiles.select(*group, F.array(*[F.col(f"p{i}")[1] for i in range(p)]).alias("centre"),
-                             F.array(*diagonal).alias("root"))
-    for _ in range(STEPS):
-        # A step's few rows are stored, or the next step would repeat all steps before it.
-        far = rows.join(stored(found, "estimates"), group).withColumn("d", _distance(x, F.col("centre"), F.col("root")))
-        cut = far.groupBy(*group).agg(F.percentile_approx("d", CORE_SHARE).alias("cut"))
-        found = _estimate(far.join(cut, group).filter("d <= cut"), group)
-    found = stored(found, "estimates")
+    centre, root, keys = F.col("centre"), F.col("root"), [*group, "start"]
+    # A step's few rows are stored, so that they are broadcast and the next step does not repeat all steps before it.
+    first = stored(quartiles.select(*group, F.lit(0).alias("start"), F.array(*[F.col(f"p{i}")[1] for i in range(p)]).alias("centre"),
+                                    F.array(*diagonal).alias("root")), "estimates")
+    beyond = F.sqrt(F.greatest(_distance(x, centre, root) / p, F.lit(1.0)))
+    drawn = rows.join(first, group).select(*group, F.lit(1).alias("start"), F.array(
+        *[centre[i] + (x[i] - centre[i]) / beyond for i in range(p)]).alias("x"))
+    found, size = first.unionByName(_estimate(drawn, keys)), -reduce(add, [F.log(root[i * p + i]) for i in range(p)])
+    last = None
+    for step in range(STEPS):
+        found = stored(found.select(*keys, "centre", "root", size.alias("size")), "estimates")
+        if step > 1:
+            fall = found.join(last.select(*keys, F.col("size").alias("before")), keys).agg(F.max(F.col("before") - F.col("size"))).first()[0]
+            if fall is None or fall < SETTLED:
+                break
+        far = rows.join(found, group).withColumn("d", _distance(x, centre, root))
+        cut = stored(far.groupBy(*keys).agg(F.percentile_approx("d", CORE_SHARE).alias("cut")), "cuts")
+        last, found = found, _estimate(far.join(cut, keys).filter("d <= cut"), keys)
+    best = found.groupBy(*group).agg(F.min_by(F.struct("centre", "root"), size).alias("best"))
+    found = stored(best.select(*group, "best.*"), "estimates")
     far = rows.join(found, group).withColumn("d", _distance(x, F.col("centre"), F.col("root")))
     middle = far.groupBy(*group).agg(F.percentile_approx("d", 0.5).alias("middle"))
     # A core is narrower than its group; the median distance puts that right.

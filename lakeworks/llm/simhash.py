@@ -1,7 +1,8 @@
 """Near duplicates by SimHash, compared with bit slices.
 
-Fingerprints that differ in at most r bits agree on two of r + 2 bands, so each pair of bands
-gives buckets in which all close pairs meet. A bucket's fingerprints are stored vertically, one
+Cut into r + k bands, fingerprints that differ in at most r bits agree on k bands or more, so each
+choice of k bands gives buckets in which all close pairs meet. The more fingerprints there are, the
+more bands must agree, which keeps the buckets small. A bucket's fingerprints are stored vertically, one
 integer per bit position: a single XOR then compares a bit of all rows with the rows a given
 distance ahead, and bitwise counters add up every distance at once.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ BITS = 64
 SEED = 42
 BLOCK = 2_048      # fingerprints of a bucket that are compared at once, against as many others
 SMALL = 16         # buckets of up to this size share one set of bit planes
+ENTRY = 500        # comparisons that cost as much as entering a fingerprint in one more bucket, about
 COUNTED = 1 << 16  # shingle hashes whose bits are counted at once
 
 
@@ -117,6 +120,13 @@ def _compare(radius: int):
     return links
 
 
+def agreeing_bands(count: int, radius: int) -> int:
+    """How many bands should agree, for the least work with ``count`` different fingerprints."""
+    def work(agree: int) -> float:
+        return comb(radius + agree, agree) * (ENTRY + count / 2 ** (BITS * agree / (radius + agree)))
+    return min(range(2, 6), key=work)
+
+
 def linked(prints: DataFrame, radius: int) -> DataFrame:
     """Component of each distinct ``fingerprint`` with a link: (``fingerprint``, ``component``).
 
@@ -124,10 +134,12 @@ def linked(prints: DataFrame, radius: int) -> DataFrame:
     of any size is cut into blocks, and each pair of blocks is a piece of work of its own. Only
     links that join clusters leave a block, never all pairs.
     """
-    bounds = [round(i * BITS / (radius + 2)) for i in range(radius + 3)]
-    masks = [sum(((1 << bounds[i + 1]) - (1 << bounds[i])) for i in pair) for pair in combinations(range(radius + 2), 2)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     distinct = prints.select("fingerprint").filter("fingerprint is not null").distinct().checkpoint()
+    agree = agreeing_bands(distinct.count(), radius)
+    bands = radius + agree
+    bounds = [round(i * BITS / bands) for i in range(bands + 1)]
+    masks = [sum(((1 << bounds[i + 1]) - (1 << bounds[i])) for i in some) for some in combinations(range(bands), agree)]
+    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     rows = distinct.select("fingerprint", F.posexplode(F.array(*[
         F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("bands", "key"))
     edges = in_buckets(rows, ["bands", "key"], "fingerprint", BLOCK).select("bucket", "fingerprint").mapInPandas(

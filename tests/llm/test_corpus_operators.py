@@ -347,3 +347,29 @@ def test_embedding_links(spark, monkeypatch):
     part = brute_components(list(range(len(vectors))), lambda a, b: linked[a, b])
     assert np.mean([found[i]["component"] == part[i] for i in part]) >= 0.98
     assert all(found[1000 + i][1:] == (0, 1000 + i) for i in range(len(odd)))
+
+
+def test_more_fingerprints_need_more_bands_and_lose_no_link(spark, monkeypatch):
+    assert [simhash.agreeing_bands(n, 4) for n in (0, 10**7, 10**10, 10**12)] == [2, 2, 3, 4]
+    rng = random.Random(4)
+    prints = [rng.getrandbits(63) for _ in range(20)]
+    prints = sorted({p ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 4))) for p in prints for _ in range(8)})
+    rows = spark.createDataFrame(list(enumerate(prints)), "id long, fingerprint long")
+    part = brute_components(prints, lambda a, b: (a ^ b).bit_count() <= 4)
+    monkeypatch.setattr(simhash, "agreeing_bands", lambda count, radius: 4)
+    found = simhash.clusters(rows, "id").select("fingerprint", "component").collect()
+    assert dict(map(tuple, found)) == {p: prints.index(part[p]) for p in prints}
+
+
+def test_estimates_find_the_tight_core_among_outliers(spark):
+    rng = np.random.default_rng(6)
+    spread = np.linalg.cholesky(np.eye(5) * 0.3 + 0.7)
+    core = rng.normal(size=(1500, 5)) @ spread.T + [3, 1, 0, -1, 2]
+    junk = rng.normal(size=(400, 5)) * 0.2 + [9, -6, 6, 5, -4]
+    rows = spark.createDataFrame([("en", x.tolist()) for x in np.concatenate([core, junk])], "language string, x array<double>").cache()
+    found = quality.estimates(rows, ["language"]).first()
+    assert np.abs(np.array(found["centre"]) - [3, 1, 0, -1, 2]).max() < 0.3
+    root = np.array(found["root"]).reshape(5, 5)
+    distance = lambda x: (((x - found["centre"]) @ root.T) ** 2).sum(axis=1) / found["scale"]
+    limit = quality.chi_square_quantile(quality.REJECT_BEYOND, 5)
+    assert (distance(junk) > limit).all() and (distance(core) <= limit).mean() > 0.999
