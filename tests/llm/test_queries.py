@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
-from test_corpus_operators import PIECE_MODEL, WORD_MODEL, brute_fingerprint
+from test_corpus_operators import PIECE_MODEL, WORD_MODEL, brute_fingerprint, text_statistics
 from tokenizers import Tokenizer
 
 from lakeworks.llm import queries
@@ -71,3 +71,16 @@ def test_round_trip(spark, base):
     found = rows(queries.document_round_trip(spark, base, os.path.dirname(WORD_MODEL)), "n_tokens", "ids_sha256", "decoded_sha256")
     ids = {i: model.encode(t or "", add_special_tokens=False).ids for i, t in TEXTS.items()}
     assert found == {i: (len(x), sha(octets(x)), sha(model.decode(x, skip_special_tokens=False).encode())) for i, x in ids.items()}
+
+
+def test_quality(spark, base):
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    found = rows(queries.document_quality(spark, base), *counts, "base_failed")
+    assert found == {i: (*s, s[0] < 10 or 100 * s[4] > 20 * s[0]) for i, t in TEXTS.items() for s in [text_statistics(t)]}
+
+
+def test_embedding_links(spark, tmp_path):
+    vectors = [(5, [1.0, 0.0, 0.0]), (3, [2.0, 0.1, 0.0]), (9, [0.0, 1.0, 0.0]), (4, [1.0, 0.0, 0.0]), (2, None), (7, [0.0, 0.0, 0.0])]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.near_duplicate_embeddings(spark, str(tmp_path)).select("vec_id", "n_links", "component_id", "kept").collect()
+    assert sorted(map(tuple, found)) == [(2, 0, 2, True), (3, 2, 3, True), (4, 2, 3, False), (5, 2, 3, False), (7, 0, 7, True), (9, 0, 9, True)]
