@@ -94,3 +94,9 @@ def test_reports_read_the_run_log_and_add_nothing(spark, sf001, tmp_path):
         ("taxi_trips", "taxi_trips_silver", "overwrite")}
     assert {r["user"] for r in edges} == {spark.sparkContext.sparkUser()}
     assert checks.quality_report(spark, sf001, log).count() == written == spark.read.parquet(log).count()
+
+
+def test_accepted_values_are_compared_exactly(spark, tmp_path):
+    spark.createDataFrame([(1, "placed"), (1, " PLACED"), (2, " PLACED"), (3, None), (None, "lost")], "order_id long, order_status string"
+                          ).write.parquet(f"{tmp_path}/order_status.parquet")
+    assert sorted(map(tuple, checks.check_accepted_values(spark, str(tmp_path)).collect())) == [(" PLACED", 2), ("lost", 1)]
