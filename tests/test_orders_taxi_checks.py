@@ -100,3 +100,9 @@ def test_accepted_values_are_compared_exactly(spark, tmp_path):
     spark.createDataFrame([(1, "placed"), (1, " PLACED"), (2, " PLACED"), (3, None), (None, "lost")], "order_id long, order_status string"
                           ).write.parquet(f"{tmp_path}/order_status.parquet")
     assert sorted(map(tuple, checks.check_accepted_values(spark, str(tmp_path)).collect())) == [(" PLACED", 2), ("lost", 1)]
+
+
+def test_statuses_without_an_order_are_counted(spark, tmp_path):
+    spark.createDataFrame([(1,), (None,)], "order_id long").write.parquet(f"{tmp_path}/shop_orders.parquet")
+    spark.createDataFrame([(1,), (2,), (2,), (None,)], "order_id long").write.parquet(f"{tmp_path}/order_status.parquet")
+    assert checks.check_relationships(spark, str(tmp_path)).collect() == [(2, 2)]
