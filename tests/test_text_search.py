@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.operators import text_index
 from lakeworks.plans import documents
@@ -54,3 +55,11 @@ def test_relevant_support_pages_are_found(spark, request, tmp_path, which):
         assert r["reciprocal_rank"] == (1 / r["found_rank"] if r["found_rank"] else r["reciprocal_rank"] and 0.0)
     report = spark.read.parquet(str(tmp_path / "report")).first()
     assert report["judged"] == sum(r["reciprocal_rank"] is not None for r in rows) and report["hit_rate"] >= 0.8
+
+
+def test_texts_with_only_common_words_are_left_out(spark):
+    texts = spark.createDataFrame([(i, f"clean strap{i % 3} model{i // 6}") for i in range(300)], "id long, text string")
+    index = text_index.inverted_index(texts, "id", "text")
+    words = spark.createDataFrame([(1, "strap1"), (1, "model7")], "query long, term string")
+    words = words.join(index.groupBy("term").agg(F.max("weight").alias("most")), "term")
+    assert {r["id"] for r in text_index.promising(words, index, 5).collect()} == set(range(42, 48))
