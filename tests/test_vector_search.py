@@ -38,3 +38,20 @@ def test_clustered_search_is_exact_and_skips_most_pairs(spark, monkeypatch, spre
     monkeypatch.undo()
     none = table.filter("false")
     assert vectors.topk_clustered(none, none).count() == 0 and vectors.topk_clustered(none, table).count() == 0
+
+
+def test_vectors_without_clusters_are_not_sent_to_many(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(600, 16))
+    table = vectors.usable(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "i long, v array<double>"), "i", "v")
+    sent = spark.sparkContext.accumulator(0)
+    score = vectors._score_block
+
+    def counted(k, exclude_self):
+        def run(group):
+            sent.add(len(group))
+            return score(k, exclude_self)(group)
+        return run
+    monkeypatch.setattr(vectors, "_score_block", counted)
+    monkeypatch.setattr(vectors, "PROBES", 25, raising=False)
+    assert vectors.topk(table, table, 4, block_rows=25, exclude_self=True).count() == 4 * 600
+    assert sent.value < 3 * 600
