@@ -53,17 +53,26 @@ class PartedTable:
         return self._state()["done"].get(source, -1)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-              step: tuple[str, int] | None = None, order: list[str] | None = None) -> None:
+              step: tuple[str, int] | None = None, order: list[str] | None = None, as_they_come: bool = False) -> None:
         """Replace the parts that ``rows`` touch by ``combine(their rows so far, rows)``, or else by ``rows``.
 
         ``combine`` must keep rows in their part. A ``step`` (source, number) is merged once: one
         that is not above the last of its source, as after a restart, changes nothing. Written rows
         are sorted by ``order`` over the files of a part, and a large part gets several files.
+        Rows that replace parts can also be written ``as_they_come``, without moving them first.
         """
         state = self._state()
         if step and step[1] <= state["done"].get(step[0], -1):
             return
         number = state["merges"] + 1
+        if as_they_come:
+            if combine or order:
+                raise ValueError("rows that are combined or ordered can't be written as they come")
+            folder = f"version={number}"
+            rows.write.mode("overwrite").option("maxRecordsPerFile", 1_000_000).partitionBy(self.column).parquet(f"{self.path}/{folder}")
+            state["folders"].update({n: f"{folder}/{n}" for n in self._names(f"{self.path}/{folder}")})
+            self._point(state, number, rows, step)
+            return
         # The changes are stored by part as well, which tells the touched parts and computes them once.
         changes, target = f"changes={number}", f"version={number}"
         place = [self.column, *(order or [])]  # by range, so that a task writes few parts and a large part has several tasks
@@ -78,6 +87,9 @@ class PartedTable:
             for name in touched:
                 state["folders"].pop(name, None)
             state["folders"].update({n: f"{target}/{n}" for n in self._names(f"{self.path}/{target}")})
+        self._point(state, number, rows, step)
+
+    def _point(self, state: dict, number: int, rows: DataFrame, step: tuple[str, int] | None) -> None:
         state.update(merges=number, schema=json.loads(rows.schema.json()))
         if step:
             state["done"][step[0]] = step[1]
