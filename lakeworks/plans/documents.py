@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -67,10 +68,23 @@ def register_sql_udfs(spark: SparkSession) -> None:
     spark.udf.register("chunk_document", chunk_udf)
 
 
+CHUNKED_AT_ONCE = 100  # documents whose chunks a Python worker holds
+
+
+def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, CHUNKED_AT_ONCE):
+            docs = batch.slice(start, CHUNKED_AT_ONCE)
+            found = [(i, c) for i, parts in enumerate(_chunk_series(docs.column("clean_text").to_pandas())) for c in parts]
+            columns = [pa.array([c[f.name] for _, c in found], t) for f, t in zip(CHUNK_TYPE.elementType, (pa.int32(), pa.string(), pa.int32()))]
+            ids = docs.column("doc_id").take(pa.array([i for i, _ in found], pa.int32()))
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", *CHUNK_TYPE.elementType.names])
+
+
 def chunks(clean: DataFrame) -> DataFrame:
-    """One row per chunk; the packing runs per document inside Arrow batches."""
-    return (clean.select("doc_id", F.explode(chunk_udf("clean_text")).alias("c"))
-            .select("doc_id", "c.chunk_no", "c.chunk_text", "c.n_words"))
+    """One row per chunk; the packing runs per document, for a few documents at a time."""
+    schema = T.StructType([clean.schema["doc_id"], *CHUNK_TYPE.elementType.fields])
+    return clean.select("doc_id", "clean_text").mapInArrow(_chunk_rows, schema)
 
 
 def with_chunk_id(ch: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import assert_same_rows
 
@@ -100,3 +101,11 @@ def test_answer_scores_are_shares(spark, sf001):
                      "OR context_relevance < 0 OR context_relevance > 1").count() == 0
     conv = spark.read.parquet(f"{sf001}/conversations.parquet")
     assert ev.select("conv_id", "turn").distinct().count() == ev.count() <= conv.count()
+
+
+def test_chunks_are_made_for_a_few_documents_at_a_time():
+    texts = ["One sentence. Another one."] * 950 + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(952)), "clean_text": texts})
+    out = list(docs._chunk_rows(iter([batch])))
+    assert max(b.num_rows for b in out) <= docs.CHUNKED_AT_ONCE
+    assert [i for b in out for i in b.column("doc_id").to_pylist()][:950] == list(range(950))
