@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.schema import GeneratedColumnMismatch
 from lakeworks.plans import fares, orders
-from lakeworks.sources.files import publish_load, read_published
+from lakeworks.sources.files import only_files, publish_load, read_published, scan_binary
 from lakeworks.sources.pages import read_pages, sync_pages, unreadable_pages
 
 
@@ -61,6 +61,32 @@ def test_pages_follow_their_folder(spark, tmp_path):
     assert sync_pages(spark, str(folder), table).count() == 0 == read_pages(spark, table).count()
 
 
+def test_work_of_a_sync_is_not_split_by_file(spark, tmp_path):
+    folder, files = tmp_path / "pages", 200
+    folder.mkdir()
+    for i in range(files):
+        (folder / f"{i}.txt").write_text(f"page {i}")
+    sc = spark.sparkContext
+    sc.setJobGroup("many-pages", "sync of many small files")
+    try:
+        assert sync_pages(spark, str(folder), str(tmp_path / "table")).count() == files
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    seen = sc.statusTracker()
+    stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup("many-pages") for s in seen.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) < files
+
+
+def test_only_named_files_are_opened(spark, tmp_path):
+    for name in ("a b.txt", "it's {1}+[2].txt", "other.txt"):
+        (tmp_path / name).write_text(name)
+    files = scan_binary(spark, str(tmp_path), "*.txt")
+    uris = files.filter("path not like '%other.txt'").select("_metadata.file_path").localCheckpoint()
+    (tmp_path / "other.txt").unlink()  # opening it would fail
+    found = only_files(files, uris).select(F.col("content").cast("string")).collect()
+    assert {r[0] for r in found} == {"a b.txt", "it's {1}+[2].txt"}
+
+
 def test_orders_are_migrated_where_they_are_stored(spark, odd, tmp_path):
     table, old = str(tmp_path / "orders"), spark.read.parquet(f"{odd}/shop_orders.parquet")
     publish_load(spark, old, table)
