@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.features import drop_rare_categories, drop_sparse_rows, fill_by_type, one_hot, robust_scale
 from lakeworks.operators.merge import delete_where, update_where
 from lakeworks.operators.schema import GeneratedColumnMismatch, Migration, migrate, with_generated
+from lakeworks.plans import taxi
 from lakeworks.sources.files import export_files, overwrite_partitions, register_external, scan_binary
 
 
@@ -65,7 +66,6 @@ def test_feature_transforms(spark):
 
 def test_zorder_rewrite_keeps_rows_and_clusters(spark, sf001, tmp_path):
     from lakeworks.operators.layout import zorder_key
-    from lakeworks.plans import taxi
     silver = taxi.silver_rows(taxi._trips(spark, sf001))
     table = str(tmp_path / "t")
     taxi.write_silver(silver, f"{table}/v-initial")
@@ -77,3 +77,10 @@ def test_zorder_rewrite_keeps_rows_and_clusters(spark, sf001, tmp_path):
     keys = zorder_key(spark.createDataFrame([(1, 1), (1, 2), (200, 200)], "a INT, b INT"), ["a", "b"])
     z = [r["__z"] for r in keys.orderBy("a", "b").collect()]
     assert z[0] <= z[1] < z[2]
+
+
+def test_rows_of_a_rewritten_file_are_bounded(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(taxi, "FILE_ROWS", 1000)
+    rewritten = taxi.taxi_layout_rewrite(spark, sf001, table_dir=str(tmp_path))
+    sizes = [r["count"] for r in rewritten.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 2 * 1000
