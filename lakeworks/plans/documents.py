@@ -116,6 +116,11 @@ def embed(df: DataFrame, text_col: str, encoder=None) -> DataFrame:
     return hashed_embedding(df, text_col) if encoder is None else embed_with(df, text_col, encoder)
 
 
+def searchable(df: DataFrame, id: str, text: str, encoder=None) -> DataFrame:
+    """Usable vectors of texts, stored first: Spark would encode a text again for each condition on its vector."""
+    return usable(stored(embed(df.select(id, text), text, encoder).select(id, "embedding"), "text-vectors"), id, "embedding")
+
+
 def _chunk_table(spark: SparkSession, base: str) -> DataFrame:
     return with_chunk_id(chunks(cleaned(_docs(spark, base))))
 
@@ -179,12 +184,10 @@ def vector_topk(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
 
 def _search(spark: SparkSession, base: str, k: int, encoder=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     qs = read_table(spark, base, "benchmark")
-    ch = _chunk_table(spark, base).select("chunk_id", "doc_id", "chunk_no", "chunk_text")
-    # Unique ids, no hash collisions. The chunks are read again for each step of the search.
-    ch_ids = stored(assign_surrogate_keys(ch, ["doc_id", "chunk_no"], "cid"), "chunks")
-    q_emb = usable(embed(qs, "text", encoder), "item_id", "embedding")
-    c_emb = usable(embed(ch_ids, "chunk_text", encoder), "cid", "embedding")
-    hits = topk(q_emb, c_emb, k)
+    # Numbering reads the chunks twice, and each step of the search reads the numbered ones again.
+    ch = stored(_chunk_table(spark, base).select("chunk_id", "doc_id", "chunk_no", "chunk_text"), "chunks")
+    ch_ids = stored(assign_surrogate_keys(ch, ["doc_id", "chunk_no"], "cid"), "numbered-chunks")  # unique, no hash collisions
+    hits = topk(searchable(qs, "item_id", "text", encoder), searchable(ch_ids, "cid", "chunk_text", encoder), k)
     return hits, qs, ch_ids
 
 
@@ -258,10 +261,9 @@ def answer_evaluate(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     pairs = (conv.withColumn("next_role", F.lead("role").over(w)).withColumn("next_text", F.lead("text").over(w))
              .filter((F.col("role") == "user") & (F.col("next_role") == "assistant"))
              .select("conv_id", "turn", F.col("text").alias("question"), F.col("next_text").alias("answer")))
-    pairs = assign_surrogate_keys(pairs, ["conv_id", "turn", "question", "answer"], "qid")
+    pairs = stored(assign_surrogate_keys(pairs, ["conv_id", "turn", "question", "answer"], "qid"), "questions")
     bench = read_table(spark, base, "benchmark")
-    hits = topk_cosine(usable(hashed_embedding(pairs, "question"), "qid", "embedding"),
-                       usable(hashed_embedding(bench, "text"), "item_id", "embedding"), k)
+    hits = topk_cosine(searchable(pairs, "qid", "question"), searchable(bench, "item_id", "text"), k)
     ctx = (hits.join(bench, hits["vec_id"] == bench["item_id"])
            .groupBy("query_id")
            .agg(F.min_by("text", "rank").alias("reference"),

@@ -109,3 +109,10 @@ def test_chunks_are_made_for_a_few_documents_at_a_time():
     out = list(docs._chunk_rows(iter([batch])))
     assert max(b.num_rows for b in out) <= docs.CHUNKED_AT_ONCE
     assert [i for b in out for i in b.column("doc_id").to_pylist()][:950] == list(range(950))
+
+
+def test_texts_are_not_encoded_again_by_the_search(spark):
+    texts = spark.createDataFrame([(1, "one two two"), (2, ""), (3, None)], "id long, text string")
+    found = docs.searchable(texts, "id", "text")
+    assert "UDF" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r["id"], r["dim"], sum(r["vec"])) for r in found.collect()] == [(1, docs.EMBED_DIMS, 3.0)]
