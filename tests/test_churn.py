@@ -98,3 +98,22 @@ def test_search_trials_are_distinct_and_recorded(spark, sf001, tmp_path):
     assert len(set(depths)) == 5
     assert all(d is None or 5 <= d <= 50 for d in depths)
     assert spark.read.parquet(runs).filter("experiment = 'churn_tune_search'").count() == 5
+
+
+def test_search_keeps_tree_nodes_and_prepared_rows_and_scores_as_plain_trees(spark, sf001, tmp_path, monkeypatch, capsys):
+    fit, seen = churn.CrossValidator.fit, []
+
+    def spy(cv, rows):
+        seen.append((cv, rows))
+        return fit(cv, rows)
+
+    monkeypatch.setattr(churn.CrossValidator, "fit", spy)
+    trials = churn.churn_tune_search(spark, sf001, runs_path=str(tmp_path / "runs"), budget=2).collect()
+    (cv, rows), = seen
+    tree = cv.getEstimator().getStages()[-1]
+    assert tree.getCacheNodeIds()
+    capsys.readouterr()
+    rows.explain()
+    assert "Join" not in capsys.readouterr().out  # the folds read prepared rows and do not prepare them again
+    tree.setCacheNodeIds(False)
+    assert [r["f1"] for r in trials] == pytest.approx(fit(cv, rows).avgMetrics, abs=1e-12)
