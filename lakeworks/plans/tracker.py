Search the log for erasure requests only once

Symptom: erasure_propagate searched the whole message log for delete events five times in one run: to resolve the subjects, twice to check the merge and twice to close the requests.
Evidence: over 1.63 million log rows (0.04 GB) it read 21.0 million rows in all and shuffled 174 MB; 8.2 million of the rows were the same log read for the same requests. The erased tables were also shuffled, as Spark did not know that the list of subjects is short.
Fix: the requests, the resolved subjects and their devices are stored once and read from there. Spark knows the size of stored rows and broadcasts them only below its usual threshold.
Effect: at 1 GB of input CPU 1137 -> 982 s, shuffle 1.98 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.27 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 209 -> 209 MB; at 6 GB of input CPU 4900 -> 4310 s, shuffle 17.06 -> 8.96 GB, spill 0.00 -> 0.00 GB, read 19.98 -> 13.91 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 627 -> 627 MB; with hot keys, at 1 GB of input CPU 991 -> 866 s, shuffle 1.98 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.27 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 209 -> 209 MB.

@@ -24,7 +24,7 @@ from lakeworks.operators import cdc
 from lakeworks.operators.joins import asof_join_bucketed, interval_join
 from lakeworks.operators.privacy import DEFAULT_SALT, age_band, pseudonym
 from lakeworks.operators.quality import Rule, all_pass, failed_rule_names, keep_passing, rule_counts
-from lakeworks.session import checkpoint_root, scratch_path
+from lakeworks.session import scratch_path, stored
 from lakeworks.sources.files import exists
 from lakeworks.sources.tables import read_table, spread_for_cpu
 from lakeworks.streaming.runner import run_available, table_stream
@@ -438,7 +438,8 @@ def erasure_propagate(spark: SparkSession, base: str, out_dir: str | None = None
     """
     out_dir = out_dir or scratch_path(spark, "erased")
     stored_dir = scratch_path(spark, "erasure_inputs")
-    requests = erasure_request_rows(user_info_rows(_log(spark, base)))
+    # Read for resolving and for closing them, so the log is searched for deletes only once.
+    requests = stored(erasure_request_rows(user_info_rows(_log(spark, base))), "erasure_requests")
     tables = {}
     for name, df in erasure_dependents(spark, base).items():
         df.write.mode("overwrite").parquet(f"{stored_dir}/{name}")
@@ -447,10 +448,9 @@ def erasure_propagate(spark: SparkSession, base: str, out_dir: str | None = None
     for df in tables.values():
         ids = df.select("user_id")
         candidates = ids if candidates is None else candidates.unionByName(ids)
-    subjects = subjects_of(requests, candidates)
-    checkpoint_root(spark)
-    subjects = subjects.checkpoint()  # resolved once, before any lookup row is removed
-    devices = tables["user_pii_lookup"].join(subjects, "user_id", "left_semi").select("device_id").distinct()
+    # Resolved once, before any lookup row is removed.
+    subjects = stored(subjects_of(requests, candidates), "erasure_subjects")
+    devices = stored(tables["user_pii_lookup"].join(subjects, "user_id", "left_semi").select("device_id").distinct(), "erasure_devices")
     for name, df in erase_subjects(tables, subjects, devices).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     # Also those whose subject no table held.

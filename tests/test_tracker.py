@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from conftest import assert_same_rows, rows_of_spark, rows_of_sql
+from pyspark.sql import functions as F
 
 from lakeworks.plans import tracker
 
@@ -62,6 +65,39 @@ def test_erasure_removes_every_subject(spark, odd, tmp_path):
         assert not ({r[0] for r in left} & reqs), name
 
 
+def test_erasure_over_repeated_requests_and_devices_without_an_owner(spark, sf001, tmp_path):
+    data, out = f"{tmp_path}/data", f"{tmp_path}/out"
+    base = sf001.replace("sf0.01", "sf0.001")
+    log = spark.read.parquet(f"{base}/tracker_log.parquet")
+    deletes = log.filter("topic = 'user_info' AND string(value) LIKE '%delete%'")
+    # Made up for the test: a user whom no table holds, and a delete without a user.
+    unknown = spark.createDataFrame([('{"user_id": -7, "update_type": "delete", "timestamp": 1700000000}',),
+                                     ('{"user_id": null, "update_type": "delete", "timestamp": 1700000000}',)], "text string")
+    made = unknown.crossJoin(deletes.limit(1)).withColumn("value", F.col("text").cast("binary")).select(*log.columns)
+    log.unionAll(deletes).unionAll(made).write.parquet(f"{data}/tracker_log.parquet")
+    registry = spark.read.parquet(f"{base}/device_registry.parquet")
+    ownerless = registry.limit(1).withColumns({"device_id": F.lit(-1).cast("long"), "user_id": F.lit(None).cast("long")})
+    registry.unionAll(registry).unionAll(ownerless.select(*registry.columns)).write.parquet(f"{data}/device_registry.parquet")
+
+    closed = tracker.erasure_propagate(spark, data, out)
+    requests = {r["alt_id"]: r for r in tracker.erasure_requests(spark, data).collect()}
+    found = closed.collect()
+    assert len(found) == len(requests) > 1 and {r["status"] for r in found} == {"deleted"}
+    assert all((r["requested"], r["deadline"]) == (requests[r["alt_id"]]["requested"], requests[r["alt_id"]]["deadline"]) for r in found)
+    assert not [f for f in closed.inputFiles() if "tracker_log" in f]  # the log isn't searched for deletes again
+
+    for name, before in tracker.erasure_dependents(spark, data).items():
+        subjects = {r["device_id"] for r in registry.collect() if r["user_id"] is not None and pseudonym_of(r["user_id"]) in requests}
+        kept = [r for r in before.collect() if not (r["user_id"] is not None and pseudonym_of(r["user_id"]) in requests
+                                                    or "device_id" in before.columns and r["device_id"] in subjects)]
+        assert sorted(map(str, kept)) == sorted(map(str, spark.read.parquet(f"{out}/{name}").select(*before.columns).collect())), name
+    assert spark.read.parquet(f"{out}/user_pii_lookup").filter("user_id IS NULL AND device_id = -1").count() == 1
+
+
+def pseudonym_of(user: int) -> str:
+    return hashlib.sha256(f"{user}{tracker.DEFAULT_SALT}".encode()).hexdigest()
+
+
 def test_workouts_silver_keys(spark, odd):
     got = tracker.workouts_silver(spark, odd).select("user_id", "time")
     assert rows_of_spark(got) == rows_of_sql(odd, tracker.WORKOUTS_SILVER_KEYS_SQL)
