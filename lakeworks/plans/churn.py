Store cleaned subscribers once before fitting their encoding

Symptom: churn_encode_features shuffled 35 times the size of the table it reads.
Evidence: removing repeated subscribers shuffles whole rows, and it ran six times: to count missing values, for each of the four fits, and for the encoded result. Over 80,407 subscribers (1.8 MB) this wrote 63 MB of shuffle data, 10.3 MB each time.
Fix: the cleaned rows are stored once; the fits and the encoding read the stored columns that they need.
Effect: at 1 GB of input CPU 295 -> 247 s, shuffle 0.65 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 73 -> 71 MB; at 6 GB of input CPU 608 -> 455 s, shuffle 3.93 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.48 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 151 MB; with hot keys, at 1 GB of input CPU 283 -> 242 s, shuffle 0.65 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -38,7 +38,7 @@ from lakeworks.operators.features import (
 )
 from lakeworks.operators.merge import assert_unique_keys
 from lakeworks.operators.quantiles import exact_quantiles
-from lakeworks.session import checkpoint_root, scratch_path
+from lakeworks.session import checkpoint_root, scratch_path, stored
 from lakeworks.sources.files import exists
 from lakeworks.sources.tables import read_table
 
@@ -227,7 +227,8 @@ def dropped_columns(spark: SparkSession, base: str) -> dict:
 
 def churn_encode_features(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
     """Model-ready columns from a fitted, saved and reloaded encoding."""
-    cleaned, dropped = clean(_raw(spark, base))
+    # Every fit and the encoding read the cleaned rows: stored, so repeats are not searched for each time.
+    cleaned = stored(clean(_raw(spark, base))[0], "churn_cleaned")
     enc = fit_encoder(cleaned)
     path = f"{model_dir or scratch_path(spark, 'churn_encoder')}/encoder"
     enc.save(spark, path)

@@ -48,6 +48,22 @@ def test_encoder_round_trips_and_keeps_unseen_values(spark, sf001, tmp_path):
     assert out["gender_idx"] == float(len(enc.categories["gender"]))
 
 
+def test_encoding_reads_the_cleaned_rows_without_searching_repeats_again(spark, sf001, tmp_path):
+    raw = churn._raw(spark, sf001.replace("sf0.01", "sf0.001"))
+    # Made up for the test: every row comes twice, and there is a row without any value.
+    empty = raw.limit(1).select(*[churn.F.lit(None).cast(kind).alias(c) for c, kind in raw.dtypes])
+    for name, rows in (("once", raw.unionAll(empty)), ("twice", raw.unionAll(raw).unionAll(empty))):
+        rows.write.parquet(f"{tmp_path}/{name}/subscribers.parquet")
+    found = churn.churn_encode_features(spark, f"{tmp_path}/twice")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    cleaned, _ = churn.clean(churn._raw(spark, f"{tmp_path}/once"))
+    wanted = {r[churn.KEY]: r for r in churn.encode(cleaned, churn.fit_encoder(cleaned)).collect()}
+    rows = {r[churn.KEY]: r for r in found.collect()}
+    assert None in rows and rows.keys() == wanted.keys() and found.count() == cleaned.count()
+    assert all(rows[k].asDict() == pytest.approx(wanted[k].asDict()) for k in rows)
+
+
 def test_target_encoding_uses_training_rows_only(spark, sf001):
     te = churn.churn_target_encode(spark, sf001).toPandas().set_index("customerID")
     cleaned = churn.churn_clean_features(spark, sf001).toPandas().set_index("customerID")
