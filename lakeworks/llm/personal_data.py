Let pattern searches skip to characters that can begin personal data

Symptom: document_personal_data spent 94 % of its CPU time in Python, searching texts for patterns.
Evidence: of 218 ms a million characters, the search for names, phone and document numbers took 161 and that for IP addresses 39. Both patterns began with a condition on the character before, so the whole pattern was tried at every character.
Fix: these patterns now begin with the characters that a match can begin with, which a search skips to fast, and check what stands before them next. They find the same places.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 450 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1770 -> 731 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 241 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,17 +24,20 @@ from lakeworks.session import stored
 BASE = ["email", "ip", "card", "phone"]
 KINDS = [*BASE, "name", "number"]  # number: one of an identity document, such as a social security number
 
-# Each finds the same matches as a plain search would, but in time linear to the text's length.
+# Each finds the same matches as a plain search would, but in time linear to the text's length. A pattern begins with
+# the characters that a match begins with, as a search skips all others fast; what may not stand before is checked next.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+ADDRESS = re.compile(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}")
 DIGITS = re.compile(r"[0-9][0-9 -]{10,}")
 CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Places that only votes can settle: phone numbers without a country, document numbers, capitalised names.
-OPEN = re.compile(r"(?P<phone>(?<![\w+.-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-]))|(?P<number>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-                  r"|(?P<name>\b[A-Z][a-z]+(?: [A-Z][a-z]+){1,2}\b)")
+OPEN = re.compile(r"[A-Z(\d](?<!\w.)(?:"
+                  r"(?P<phone>(?<![+.-].)(?:(?<=\()\d{3}|(?<=\d)\d{2})\)?[ .-]\d{3}[ .-]\d{4}(?![\w-]))"
+                  r"|(?P<number>(?<!-.)(?<=\d)\d{2}-\d{2}-\d{4}(?![\w-]))"
+                  r"|(?P<name>(?<=[A-Z])[a-z]+(?: [A-Z][a-z]+){1,2}\b))")
 
 GIVEN_NAMES = frozenset("""
     Alexander Alice Amelia Andrew Anna Anne Anthony Barbara Benjamin Carlos Carmen Charles Charlotte Christopher Claire Daniel

@@ -48,6 +48,33 @@ def test_fixed_patterns_equal_a_plain_search():
         assert personal_data.base_spans(text) == plain_spans(text), text
 
 
+OPEN = {
+    "phone": r"(?<![\w+.-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+    "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "name": r"\b[A-Z][a-z]+(?: [A-Z][a-z]+){1,2}\b",
+}
+
+
+def test_open_places_equal_a_plain_search():
+    plain = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in OPEN.items()))
+    rng = random.Random(3)
+    pieces = ["555", "(555)", "(", ")", " ", ".", "-", "+", "1", "22", "0199", "555-0199", "123-45-6789", "Maria", "Ma", "M", "a", "_", "é", "É",
+              "\n", "٣", "٣٣٣", " Lopez", "555 555-0199", "123-45-", "Maria Lopez"]
+    found = set()
+    for _ in range(60_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 9)))
+        places = [(*m.span(), m.lastgroup) for m in plain.finditer(text)]
+        assert [(*m.span(), m.lastgroup) for m in personal_data.OPEN.finditer(text)] == places, text
+        found |= {(kind, text[a]) for a, _, kind in places}
+    assert found >= {("phone", "("), ("phone", "5"), ("phone", "٣"), ("number", "1"), ("name", "M")}
+
+
+def test_patterns_begin_with_the_characters_to_look_for():
+    """Behind a condition or an optional part, the search would try the whole pattern at every character."""
+    for pattern in (personal_data.DOMAIN, personal_data.ADDRESS, personal_data.DIGITS, personal_data.PHONE, personal_data.OPEN):
+        assert re.match(r"@|\\\+|\[[^\]]+\](?![*?])", pattern.pattern), pattern.pattern
+
+
 @pytest.mark.parametrize("text", ["a" * 500_000, "a@" * 250_000, "1" * 500_000, "1 " * 250_000, "1.2." * 125_000, "+1" * 250_000, "+1" + "(" * 500_000,
                                   "a@b" + "-" * 500_000, "Ab " * 170_000, "@a.b" * 125_000, "a@b.c " * 80_000, "name " * 100_000, "111-22-3333 " * 40_000])
 def test_long_runs_take_linear_time(text):
