Search texts for digits once for IP addresses and card numbers

Symptom: document_personal_data searched every text for digits twice, for IP addresses and for card numbers.
Evidence: each of the two searches took 9 ms a million characters, of 49 ms in all; nearly all of it went into passing over characters that are no digits.
Fix: one search finds the runs of digits, dots, spaces and dashes, and both patterns are sought only within these.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 450 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1770 -> 731 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 241 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -28,6 +28,7 @@ KINDS = [*BASE, "name", "number"]  # number: one of an identity document, such a
 # the characters that a match begins with, as a search skips all others fast; what may not stand before is checked next.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+NUMBERS = re.compile(r"[0-9][0-9 .-]{6,}")  # holds all IP addresses and card numbers, so texts are searched for digits once
 ADDRESS = re.compile(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}")
 DIGITS = re.compile(r"[0-9][0-9 -]{10,}")
 CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
@@ -76,15 +77,16 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
         if start < m.start():
             end = m.end()
             found.append((start, end, "email"))
-    for m in ADDRESS.finditer(text):
-        parts = [p.lstrip("0") for p in m.group().split(".")]
-        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
-            found.append((*m.span(), "ip"))
-    for run in DIGITS.finditer(text):
-        for m in CARD.finditer(text, *run.span()):
-            digits = m.group().replace(" ", "").replace("-", "") if len(m.group()) < 40 else ""
-            if 12 <= len(digits) <= 19 and passes_luhn(digits):
-                found.append((*m.span(), "card"))
+    for numbers in NUMBERS.finditer(text):
+        for m in ADDRESS.finditer(text, *numbers.span()):
+            parts = [p.lstrip("0") for p in m.group().split(".")]
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
+                found.append((*m.span(), "ip"))
+        for run in DIGITS.finditer(text, *numbers.span()):
+            for m in CARD.finditer(text, *run.span()):
+                digits = m.group().replace(" ", "").replace("-", "") if len(m.group()) < 40 else ""
+                if 12 <= len(digits) <= 19 and passes_luhn(digits):
+                    found.append((*m.span(), "card"))
     for m in PHONE.finditer(text):
         if 9 <= sum(map(str.isdigit, m.group())) <= 15:
             found.append((*m.span(), "phone"))
